@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.operators import filters, funnel, journey, revenue
-from funnelscope.sources.events import read_funnel_events, typed_events
+from funnelscope.operators import filters, formatting, funnel, journey, performance, revenue, scenario, velocity
+from funnelscope.sources.events import read_funnel_events, read_table, typed_events
 
 # Reporting time: deal status is judged as of this moment, so that reruns
 # over the same data give the same answer.
@@ -211,4 +211,103 @@ def quarterly_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.quarterly_discount_report(buyers(spark, data_dir))
 
 
+# Rankings and breakdowns ---------------------------------------------------
+
+
+def rep_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.rep_performance(buyers(spark, data_dir))
+
+
+def country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.country_performance(buyers(spark, data_dir))
+
+
+def top_countries(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return performance.top_countries(buyers(spark, data_dir), k)
+
+
+def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.channel_performance(all_time(spark, data_dir))
+
+
+def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.top_performers(all_time(spark, data_dir))
+
+
+def rep_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.rep_scorecard(all_time(spark, data_dir))
+
+
+def channel_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.channel_country_revenue(buyers(spark, data_dir))
+
+
+def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.segment_cube(all_time(spark, data_dir))
+
+
+def rep_revenue_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return formatting.rep_revenue_scaled(rep_performance(spark, data_dir))
+
+
+def format_rep_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return formatting.format_rep_report(rep_performance(spark, data_dir))
+
+
+# Velocity and buyer speed ----------------------------------------------------
+
+
+def velocity_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    return velocity.velocity_medians(buyers(spark, data_dir))
+
+
+def velocity_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return velocity.velocity_long(buyers(spark, data_dir))
+
+
+def velocity_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    return velocity.velocity_trim(buyers(spark, data_dir))
+
+
+def velocity_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return velocity.velocity_box_stats(buyers(spark, data_dir))
+
+
+def speed_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    seg = velocity.speed_segments(buyers(spark, data_dir))
+    return seg.select("customer_id", "total_funnel_hours", "speed_segment", "segment_order")
+
+
+def speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return velocity.speed_summary(buyers(spark, data_dir))
+
+
+def speed_insight(spark: SparkSession, data_dir: str) -> DataFrame:
+    return velocity.speed_insight(velocity.speed_summary(buyers(spark, data_dir)))
+
+
+def speed_segments_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = buyers(spark, data_dir).where(F.col("acquisition").isNotNull())
+    return velocity.speed_summary(b, by="acquisition")
+
+
+# What-if scenarios ---------------------------------------------------------------
+
+
+def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "scenarios")
+
+
+def scenario_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scenario.scenario_projection(all_time(spark, data_dir), scenarios(spark, data_dir))
+
+
+def scenario_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scenario.scenario_breakdown(scenario_projection(spark, data_dir))
+
+
+def scenario_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scenario.scenario_by_channel(all_time(spark, data_dir), scenarios(spark, data_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

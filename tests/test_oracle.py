@@ -6,6 +6,7 @@ import pytest
 
 from funnelscope.operators import journey_sql as J
 from funnelscope.operators import report_sql as R
+from funnelscope.operators import segment_sql as S
 from funnelscope.plans import jobs
 from tests.frames import differences, run_duck, spark_rows
 
@@ -35,6 +36,27 @@ PAIRS = {
     "discount_histogram": (jobs.discount_histogram, R.DISCOUNT_HISTOGRAM_SQL),
     "discount_impact": (jobs.discount_impact, R.DISCOUNT_IMPACT_SQL),
     "quarterly_discount_report": (jobs.quarterly_discount_report, R.QUARTERLY_DISCOUNT_REPORT_SQL),
+    "rep_performance": (jobs.rep_performance, S.REP_PERFORMANCE_SQL),
+    "country_performance": (jobs.country_performance, S.COUNTRY_PERFORMANCE_SQL),
+    "top_countries": (jobs.top_countries, S.TOP_COUNTRIES_SQL),
+    "channel_performance": (jobs.channel_performance, S.CHANNEL_PERFORMANCE_SQL),
+    "top_performers": (jobs.top_performers, S.TOP_PERFORMERS_SQL),
+    "rep_scorecard": (jobs.rep_scorecard, S.REP_SCORECARD_SQL),
+    "channel_country_revenue": (jobs.channel_country_revenue, S.CHANNEL_COUNTRY_REVENUE_SQL),
+    "segment_cube": (jobs.segment_cube, S.SEGMENT_CUBE_SQL),
+    "rep_revenue_scaled": (jobs.rep_revenue_scaled, S.REP_REVENUE_SCALED_SQL),
+    "format_rep_report": (jobs.format_rep_report, S.FORMAT_REP_REPORT_SQL),
+    "velocity_medians": (jobs.velocity_medians, S.VELOCITY_MEDIANS_SQL),
+    "velocity_long": (jobs.velocity_long, S.VELOCITY_LONG_SQL),
+    "velocity_trim": (jobs.velocity_trim, S.VELOCITY_TRIM_SQL),
+    "velocity_box_stats": (jobs.velocity_box_stats, S.VELOCITY_BOX_STATS_SQL),
+    "speed_segments": (jobs.speed_segments, S.SPEED_SEGMENTS_SQL),
+    "speed_summary": (jobs.speed_summary, S.SPEED_SUMMARY_SQL),
+    "speed_insight": (jobs.speed_insight, S.SPEED_INSIGHT_SQL),
+    "speed_segments_by_channel": (jobs.speed_segments_by_channel, S.SPEED_SEGMENTS_BY_CHANNEL_SQL),
+    "scenario_projection": (jobs.scenario_projection, S.SCENARIO_PROJECTION_SQL),
+    "scenario_breakdown": (jobs.scenario_breakdown, S.SCENARIO_BREAKDOWN_SQL),
+    "scenario_by_channel": (jobs.scenario_by_channel, S.SCENARIO_BY_CHANNEL_SQL),
 }
 
 
