@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.expressions import count_where, pct
+from funnelscope.functions.sizing import broadcast_if_small
 from funnelscope.operators.funnel import any_checkout, purchased, revenue_columns
 
 SCENARIO_PARAMETERS = ("conv_improve", "disc_reduce", "vel_improve")
@@ -58,12 +59,17 @@ def scenario_inputs(journeys: DataFrame, by=()) -> DataFrame:
 
 def project(inputs: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Apply every scenario to every row of C, S, R, D."""
+    return apply_scenario(inputs.crossJoin(scenarios))
+
+
+def apply_scenario(paired: DataFrame) -> DataFrame:
+    """Projection columns for rows that hold C, S, R, D and one scenario's parameters."""
     c, s, r, d = F.col("C"), F.col("S"), F.col("R"), F.col("D")
     conv, disc, vel = F.col("conv_improve"), F.col("disc_reduce"), F.col("vel_improve")
     current = pct(s, c)
     new_purchases = F.least(c, s + F.floor(c * conv / F.lit(100)).cast("bigint"))
     avg_deal = F.when(s > 0, r / s.cast("double")).otherwise(F.lit(0.0))
-    out = inputs.crossJoin(scenarios).withColumns(
+    out = paired.withColumns(
         {
             "current_rate": current,
             "improved_rate": F.least(current + conv.cast("double"), F.lit(100.0)),
@@ -100,7 +106,7 @@ def scenario_breakdown(projection: DataFrame) -> DataFrame:
 def scenario_by_channel(journeys: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Every valid scenario applied separately within each channel."""
     inputs = scenario_inputs(journeys.where(F.col("acquisition").isNotNull()), "acquisition")
-    return project(inputs, F.broadcast(valid_scenarios(scenarios))).select(
+    return project(inputs, broadcast_if_small(valid_scenarios(scenarios))).select(
         "acquisition",
         "scenario_id",
         "current_rate",

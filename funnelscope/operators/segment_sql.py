@@ -221,8 +221,12 @@ FROM ({journeys_sql}) j {where} {group}
 """
 
 
-def projection_sql(inputs_sql: str) -> str:
-    """Every valid scenario applied to every row of C, S, R, D."""
+def projection_sql(inputs_sql: str, join_on: str | None = None) -> str:
+    """Valid scenarios applied to rows of C, S, R, D: all pairs, or those equal in ``join_on``."""
+    pairing = f"JOIN ({VALID_SCENARIOS_SQL}) s ON s.{join_on} = i.{join_on}" if join_on else (
+        f"CROSS JOIN ({VALID_SCENARIOS_SQL}) s"
+    )
+    inputs_cols = f"i.* EXCLUDE ({join_on})" if join_on else "i.*"
     return f"""
 SELECT *, projected_revenue - R AS conversion_impact,
   projected_revenue - R + discount_impact + velocity_impact AS total_gain,
@@ -232,9 +236,9 @@ FROM (SELECT *, least(current_rate + CAST(conv AS DOUBLE), CAST(100 AS DOUBLE))
         CAST(new_purchases AS DOUBLE) * (CASE WHEN S > 0 THEN R / CAST(S AS DOUBLE) ELSE 0.0 END) AS projected_revenue,
         D * CAST(disc AS DOUBLE) / CAST(100 AS DOUBLE) AS discount_impact,
         R * CAST(vel AS DOUBLE) / CAST(100 AS DOUBLE) * CAST(0.5 AS DOUBLE) AS velocity_impact
-      FROM (SELECT i.*, s.*, {pct_sql('i.S', 'i.C')} AS current_rate,
+      FROM (SELECT {inputs_cols}, s.*, {pct_sql('i.S', 'i.C')} AS current_rate,
               least(i.C, i.S + CAST(floor(i.C * s.conv / 100) AS BIGINT)) AS new_purchases
-            FROM ({inputs_sql}) i CROSS JOIN ({VALID_SCENARIOS_SQL}) s) a) b
+            FROM ({inputs_sql}) i {pairing}) a) b
 """
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.operators import filters, formatting, funnel, journey, performance, revenue, scenario, velocity
+from funnelscope.operators import filters, formatting, funnel, journey, performance, revenue, scenario, summary, velocity
+from funnelscope.plans import requests as saved_requests
 from funnelscope.sources.events import read_funnel_events, read_table, typed_events
 
 # Reporting time: deal status is judged as of this moment, so that reruns
@@ -310,4 +311,25 @@ def scenario_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenario.scenario_by_channel(all_time(spark, data_dir), scenarios(spark, data_dir))
 
 
+# Summaries and saved requests --------------------------------------------------
+
+
+def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.executive_summary(all_time(spark, data_dir))
+
+
+def report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "report_requests")
+
+
+def dashboard_request_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_requests.dashboard_request_reports(report_requests(spark, data_dir), prepared(spark, data_dir))
+
+
+def request_scenario_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_requests.request_scenario_reports(
+        report_requests(spark, data_dir), prepared(spark, data_dir), scenarios(spark, data_dir)
+    )
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

@@ -6,7 +6,10 @@ import pytest
 
 from funnelscope.operators import journey_sql as J
 from funnelscope.operators import report_sql as R
+from funnelscope.operators import filters_sql as FS
 from funnelscope.operators import segment_sql as S
+from funnelscope.operators import summary_sql as SU
+from funnelscope.plans import requests_sql as RQ
 from funnelscope.plans import jobs
 from tests.frames import differences, run_duck, spark_rows
 
@@ -57,6 +60,18 @@ PAIRS = {
     "scenario_projection": (jobs.scenario_projection, S.SCENARIO_PROJECTION_SQL),
     "scenario_breakdown": (jobs.scenario_breakdown, S.SCENARIO_BREAKDOWN_SQL),
     "scenario_by_channel": (jobs.scenario_by_channel, S.SCENARIO_BY_CHANNEL_SQL),
+    "date_bounds": (jobs.date_bounds, FS.DATE_BOUNDS_SQL),
+    "date_preset_filter": (jobs.date_preset_filter, FS.DATE_PRESET_FILTER_SQL),
+    "date_custom_filter": (jobs.date_custom_filter, FS.DATE_CUSTOM_FILTER_SQL),
+    "segment_filter": (jobs.segment_filter, FS.SEGMENT_FILTER_SQL),
+    "purchasers": (jobs.purchasers, FS.PURCHASERS_REPORT_SQL),
+    "explore_projection": (jobs.explore_projection, FS.EXPLORE_PROJECTION_SQL),
+    "status_counts": (jobs.status_counts, FS.STATUS_COUNTS_SQL),
+    "dimension_values": (jobs.dimension_values, FS.DIMENSION_VALUES_SQL),
+    "record_counts": (jobs.record_counts, FS.RECORD_COUNTS_SQL),
+    "executive_summary": (jobs.executive_summary, SU.EXECUTIVE_SUMMARY_SQL),
+    "dashboard_request_reports": (jobs.dashboard_request_reports, RQ.DASHBOARD_REQUEST_REPORTS_SQL),
+    "request_scenario_reports": (jobs.request_scenario_reports, RQ.REQUEST_SCENARIO_REPORTS_SQL),
 }
 
 
