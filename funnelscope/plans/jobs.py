@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.operators import filters, formatting, funnel, journey, performance, revenue, scenario, summary, velocity
+from funnelscope.operators import approx, filters, formatting, funnel, journey, performance, revenue, scenario, summary, velocity
+from funnelscope.plans import export, incremental, prepare
 from funnelscope.plans import requests as saved_requests
+from funnelscope.session import new_work_folder
+from funnelscope.sources import csv_lines, quality
 from funnelscope.sources.events import read_funnel_events, read_table, typed_events
 
 # Reporting time: deal status is judged as of this moment, so that reruns
@@ -55,8 +58,10 @@ def customer_journey(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys(spark, data_dir)
 
 
-def prepare_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(spark, data_dir)
+def prepare_journeys(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The main job: write the prepared journey table (partitioned by month) and return it as stored."""
+    target = path or new_work_folder(spark, "prepared-journeys")
+    return prepare.build_prepared_journeys(spark, data_dir, REPORT_AS_OF, target)
 
 
 def order_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,4 +337,66 @@ def request_scenario_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Uploaded CSV exports ---------------------------------------------------------
+
+
+def ingest_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.ingest_event_csv(csv_lines.read_csv_lines(spark, data_dir))
+
+
+def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.csv_file_validation(csv_lines.read_csv_lines(spark, data_dir))
+
+
+def csv_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = ingest_event_csv(spark, data_dir)
+    return journey.customer_journey(csv_lines.csv_journey_events(typed))
+
+
+# Approximate reports and data quality ---------------------------------------------
+
+
+def approx_distinct_customers_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_channel(typed_funnel_events(spark, data_dir))
+
+
+def approx_high_discount_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_high_discount_threshold(journey.mask_prices(journeys(spark, data_dir)))
+
+
+def approx_speed_tertiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_speed_tertiles(buyers(spark, data_dir))
+
+
+def approx_velocity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_velocity_quantiles(buyers(spark, data_dir))
+
+
+def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_quality_audit(read_funnel_events(spark, data_dir, with_ingest_time=True))
+
+
+# Stored tables: export and incremental merge ---------------------------------------
+
+
+def export_report_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the all-time reports as Parquet and CSV under ``out`` (default: a fresh work folder)."""
+    root = out or new_work_folder(spark, "report-export")
+    stored = prepare.build_prepared_journeys(spark, data_dir, REPORT_AS_OF, f"{root}/_journeys")
+    return export.export_report_tables(spark, filters.all_time(stored), scenarios(spark, data_dir), root)
+
+
+def incremental_journey_merge(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, days_per_merge: int | None = None
+) -> DataFrame:
+    """Upsert the events into a stored journey table by ingest day and return the final table.
+
+    With an existing ``store_path`` the run resumes after the last merged day.
+    """
+    store = incremental.JourneyStore(spark, store_path or new_work_folder(spark, "journey-store"))
+    events = typed_events(read_funnel_events(spark, data_dir, with_ingest_time=True))
+    incremental.run_incremental(store, events, days_per_merge=days_per_merge)
+    return store.journeys()
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

@@ -10,6 +10,7 @@ from funnelscope.operators import filters_sql as FS
 from funnelscope.operators import segment_sql as S
 from funnelscope.operators import summary_sql as SU
 from funnelscope.plans import requests_sql as RQ
+from funnelscope.sources import quality_sql as Q
 from funnelscope.plans import jobs
 from tests.frames import differences, run_duck, spark_rows
 
@@ -72,6 +73,7 @@ PAIRS = {
     "executive_summary": (jobs.executive_summary, SU.EXECUTIVE_SUMMARY_SQL),
     "dashboard_request_reports": (jobs.dashboard_request_reports, RQ.DASHBOARD_REQUEST_REPORTS_SQL),
     "request_scenario_reports": (jobs.request_scenario_reports, RQ.REQUEST_SCENARIO_REPORTS_SQL),
+    "event_quality_audit": (jobs.event_quality_audit, Q.EVENT_QUALITY_AUDIT_SQL),
 }
 
 
