@@ -17,6 +17,7 @@ from funnelscope.plans import export, incremental, prepare
 from funnelscope.plans import requests as saved_requests
 from funnelscope.session import new_work_folder
 from funnelscope.sources import csv_lines, quality
+from funnelscope.streaming import funnel_streams
 from funnelscope.sources.events import read_funnel_events, read_table, typed_events
 
 # Reporting time: deal status is judged as of this moment, so that reruns
@@ -399,4 +400,36 @@ def incremental_journey_merge(
     return store.journeys()
 
 
+# Streaming ---------------------------------------------------------------------------
+#
+# Each run streams the folder's event file from the start into a fresh work
+# folder (checkpoint and output); pass ``work`` to resume an earlier run.
+
+
+def stream_dedup_events(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return funnel_streams.stream_dedup_events(spark, data_dir, work or new_work_folder(spark, "stream-dedup"))
+
+
+def stream_journey_state(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return funnel_streams.stream_journey_state(spark, data_dir, work or new_work_folder(spark, "stream-journeys"))
+
+
+def stream_status_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return funnel_streams.stream_status_counts(
+        spark, data_dir, work or new_work_folder(spark, "stream-status"), REPORT_AS_OF
+    )
+
+
+def stream_running_funnel(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return funnel_streams.stream_running_funnel(spark, data_dir, work or new_work_folder(spark, "stream-funnel"))
+
+
+def stream_hourly_stage_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return funnel_streams.stream_hourly_stage_counts(spark, data_dir, work or new_work_folder(spark, "stream-hourly"))
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    return funnel_streams.stream_late_arrivals(spark, data_dir, work or new_work_folder(spark, "stream-late"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

@@ -11,6 +11,7 @@ from funnelscope.operators import segment_sql as S
 from funnelscope.operators import summary_sql as SU
 from funnelscope.plans import requests_sql as RQ
 from funnelscope.sources import quality_sql as Q
+from funnelscope.streaming import streams_sql as ST
 from funnelscope.plans import jobs
 from tests.frames import differences, run_duck, spark_rows
 
@@ -74,6 +75,13 @@ PAIRS = {
     "dashboard_request_reports": (jobs.dashboard_request_reports, RQ.DASHBOARD_REQUEST_REPORTS_SQL),
     "request_scenario_reports": (jobs.request_scenario_reports, RQ.REQUEST_SCENARIO_REPORTS_SQL),
     "event_quality_audit": (jobs.event_quality_audit, Q.EVENT_QUALITY_AUDIT_SQL),
+    "incremental_journey_merge": (jobs.incremental_journey_merge, J.CUSTOMER_JOURNEY_REPORT_SQL),
+    "stream_dedup_events": (jobs.stream_dedup_events, ST.STREAM_DEDUP_EVENTS_SQL),
+    "stream_journey_state": (jobs.stream_journey_state, ST.STREAM_JOURNEY_STATE_SQL),
+    "stream_status_counts": (jobs.stream_status_counts, ST.STREAM_STATUS_COUNTS_SQL),
+    "stream_running_funnel": (jobs.stream_running_funnel, ST.STREAM_RUNNING_FUNNEL_SQL),
+    "stream_hourly_stage_counts": (jobs.stream_hourly_stage_counts, ST.STREAM_HOURLY_STAGE_COUNTS_SQL),
+    "stream_late_arrivals": (jobs.stream_late_arrivals, ST.STREAM_LATE_ARRIVALS_SQL),
 }
 
 
