@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.operators import approx, filters, formatting, funnel, journey, performance, revenue, scenario, summary, velocity
-from funnelscope.plans import export, incremental, prepare
+from funnelscope.plans import export, incremental, intent_model, prepare
 from funnelscope.plans import requests as saved_requests
 from funnelscope.session import new_work_folder
 from funnelscope.sources import csv_lines, quality
@@ -432,4 +432,12 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str, work: str | None =
     return funnel_streams.stream_late_arrivals(spark, data_dir, work or new_work_folder(spark, "stream-late"))
 
 
+# Purchase intent ---------------------------------------------------------------------
+
+
+def purchase_intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of recent carted journeys from a model fitted on earlier ones."""
+    return intent_model.purchase_intent_scores(prepared(spark, data_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
