@@ -24,20 +24,36 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed from both ends of a time text.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def parse_time_text(c: str | Column) -> Column:
     """Strict time rule: trimmed text in one of three ISO forms, a real date and time.
 
     Anything else (empty, day-first dates, impossible dates, notes) is null.
     """
-    text = F.regexp_replace(col_of(c).cast("string"), r"^\s+|\s+$", "")
+    text = F.btrim(col_of(c).cast("string"), F.lit(WHITE_SPACE))
     return F.when(
         text.rlike(TIME_TEXT_PATTERN), text.try_cast("timestamp_ntz")
     ).cast("timestamp_ntz")
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Signed elapsed microseconds from ``start`` to ``end``; null if either is null."""
-    return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
+    """Signed elapsed microseconds from ``start`` to ``end``; null if either is null.
+
+    Naive times are subtracted as plain interval arithmetic. (``timestamp_diff``
+    goes through the session time zone and is off by an hour for a time that
+    falls in a daylight-saving gap of that zone.)
+    """
+    seconds = (col_of(end) - col_of(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
+def plus_micros(naive: str | Column, micros: str | Column) -> Column:
+    """A naive time moved by a signed number of microseconds."""
+    seconds = col_of(micros).cast("decimal(20,0)") / F.lit(1_000_000)
+    return col_of(naive) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:

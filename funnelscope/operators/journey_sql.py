@@ -10,7 +10,7 @@ from __future__ import annotations
 
 AS_OF_SQL = "TIMESTAMP '2024-07-01 00:00:00'"
 
-_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_TRIM = "trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 _TIME_RULE = (
     "CASE WHEN regexp_full_match(" + _TRIM + r", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')"
     " THEN TRY_CAST(" + _TRIM + " AS TIMESTAMP) END"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelscope.functions.expressions import col_of
+from funnelscope.functions.expressions import col_of, micros_between, plus_micros
 
 # Stored layout of raw funnel events.
 RAW_EVENT_SCHEMA = T.StructType(
@@ -54,16 +54,16 @@ def event_stream(
     return reader.parquet(source_dir)
 
 
-def clock(naive: str | Column) -> Column:
+def clock(naive_time: str | Column) -> Column:
     """Zoned instant with the same microseconds since the epoch as the naive time."""
     epoch = F.lit(NTZ_EPOCH).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, col_of(naive)))
+    return F.timestamp_micros(micros_between(epoch, col_of(naive_time)))
 
 
 def naive(instant: str | Column) -> Column:
     """Inverse of ``clock``."""
     epoch = F.lit(NTZ_EPOCH).cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(instant)), epoch)
+    return plus_micros(epoch, F.unix_micros(col_of(instant)))
 
 
 def dedup_by_event(stream: DataFrame, delay: str = "1 day") -> DataFrame:
