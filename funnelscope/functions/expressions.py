@@ -104,7 +104,3 @@ def first_known(value: str | Column, order: str | Column = "event_seq") -> Colum
 def count_where(cond: Column) -> Column:
     return F.count_if(cond).cast("bigint")
 
-
-def exact_quantile(x: str | Column, q: float) -> Column:
-    """Linear-interpolation quantile of the non-null values (position q x (n-1))."""
-    return F.percentile(col_of(x), F.lit(q))

@@ -1,7 +1,7 @@
 """Filters, facets and counts over prepared journeys.
 
 Every filter is a lazy ``where``; filters that compare with a table-wide value
-(the latest order date) attach that value as a one-row broadcast aggregate.
+(the latest order date) read that value from a one-row scalar subquery.
 """
 
 from __future__ import annotations
@@ -67,17 +67,15 @@ def date_preset_filter(journeys: DataFrame, preset: str, bounds_from: DataFrame
     """Journeys whose order date lies in the preset window, both ends inclusive.
 
     The window ends at the latest order date of ``bounds_from`` (default: the
-    journeys themselves), keeping its time of day. Null dates never pass.
+    journeys themselves), keeping its time of day. Null dates never pass. The
+    bounds are one scalar subquery evaluated once.
     """
     if preset not in PRESET_DAYS and preset not in (ALL_TIME, YEAR_TO_DATE):
         raise ValueError(f"unknown date preset: {preset!r}")
-    bounds = date_bounds(journeys if bounds_from is None else bounds_from).select("min_date", "max_date")
-    start = preset_window_start(preset, F.col("max_date"), F.col("min_date"))
-    return (
-        journeys.crossJoin(F.broadcast(bounds))
-        .where(F.col("order_date").between(start, F.col("max_date")))
-        .drop("min_date", "max_date")
-    )
+    bounds = date_bounds(journeys if bounds_from is None else bounds_from)
+    pair = bounds.select(F.struct("min_date", "max_date").alias("b")).scalar()
+    start = preset_window_start(preset, pair["max_date"], pair["min_date"])
+    return journeys.where(F.col("order_date").between(start, pair["max_date"]))
 
 
 def date_custom_filter(journeys: DataFrame, start, end) -> DataFrame:

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.expressions import (
     MICROS_PER_HOUR,
-    exact_quantile,
     first_known,
     floor_days_between,
     hours_between,
     micros_between,
     round_half_even,
 )
+from funnelscope.functions.quantiles import exact_quantiles
 from funnelscope.sources.events import ATTRIBUTE_COLUMNS, PRICE_COLUMNS
 
 STAGE_TIME_COLUMNS = ("product_view_at", "add_to_cart_at", "checkout_at", "purchase_at")
@@ -182,21 +182,22 @@ def journey_pricing(journeys: DataFrame, uplift: float = 1.05) -> DataFrame:
 
 def discount_threshold(journeys: DataFrame, q: float = 0.9) -> DataFrame:
     """One row: the ``q`` quantile of positive (masked) discounts, 0 when none is positive."""
-    positive = F.when(F.col("discount") > 0, F.col("discount"))
-    return journeys.agg(
-        F.coalesce(exact_quantile(positive, q), F.lit(0.0)).alias("discount_threshold")
+    positive = journeys.select(F.when(F.col("discount") > 0, F.col("discount")).alias("positive_discount"))
+    return exact_quantiles(positive, "positive_discount", [q]).select(
+        F.coalesce(F.col("q0"), F.lit(0.0)).alias("discount_threshold")
     )
 
 
 def high_discount_flag(journeys: DataFrame, q: float = 0.9, threshold: DataFrame | None = None) -> DataFrame:
     """Flag discounts strictly above the threshold of all journeys; null discount is 0.
 
-    The threshold is a one-row aggregate attached by a broadcast join, so its
-    size is fixed whatever the data volume.
+    The threshold is a one-row aggregate attached as a scalar subquery: it is
+    computed once, travels as a single value, and is pruned from the plan of
+    any report that does not use the flag.
     """
-    thr = discount_threshold(journeys, q) if threshold is None else threshold
+    thr = (discount_threshold(journeys, q) if threshold is None else threshold).scalar()
     flag = F.when(F.col("discount") > F.col("discount_threshold"), F.lit(1)).otherwise(F.lit(0))
-    return journeys.crossJoin(F.broadcast(thr)).withColumn("high_discount_flag", flag.cast("bigint"))
+    return journeys.withColumn("discount_threshold", thr).withColumn("high_discount_flag", flag.cast("bigint"))
 
 
 def day_gaps(journeys: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from funnelscope.functions.expressions import (
     MONEY_SUM_TYPE,
     count_where,
-    exact_quantile,
     money_mean,
     money_sum,
     pct,
     round_half_even,
 )
+from funnelscope.functions.quantiles import exact_quantiles
 from funnelscope.operators.funnel import any_checkout, any_purchase, funnel_count_columns, purchased, revenue_columns, viewed
 from funnelscope.operators.journey import IN_PROGRESS, LOST, NEW, WON
 
@@ -129,10 +129,13 @@ def rep_scorecard(journeys: DataFrame) -> DataFrame:
             count_where(status == IN_PROGRESS).alias("in_progress"),
             count_where(status == NEW).alias("new"),
             revenue_columns()[0],
-            exact_quantile(F.when(any_purchase(), F.col("total_funnel_hours")), 0.5).alias("median_funnel_hours"),
         )
     )
-    return agg.withColumn("conversion_pct", pct("purchases", "views"))
+    buyers = journeys.where(F.col("sales_rep").isNotNull() & any_purchase())
+    medians = exact_quantiles(buyers, "total_funnel_hours", [0.5], "sales_rep").select(
+        "sales_rep", F.col("q0").alias("median_funnel_hours")
+    )
+    return agg.join(medians, "sales_rep", "left").withColumn("conversion_pct", pct("purchases", "views"))
 
 
 def channel_country_revenue(buyers: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.expressions import count_where, exact_quantile, pct
+from funnelscope.functions.expressions import count_where, pct
+from funnelscope.functions.quantiles import exact_quantiles
 from funnelscope.operators.filters import purchasers
 from funnelscope.operators.funnel import funnel_bottleneck, funnel_counts
 from funnelscope.operators.performance import top_performers
@@ -47,8 +48,10 @@ def executive_summary(journeys: DataFrame) -> DataFrame:
     )
     money = revenue_overview(journeys).select("revenue", "discount_rate_pct", "total_discount", "avg_deal")
     top = top_performers(journeys).drop("top_country_revenue")
-    speed = purchasers(journeys).agg(
-        F.coalesce(exact_quantile("total_funnel_hours", 0.5), F.lit(0.0)).alias("median_funnel_hours"),
-        count_where(F.col("high_discount_flag") == 1).alias("high_discount_deals"),
+    buyers = purchasers(journeys)
+    median = exact_quantiles(buyers, "total_funnel_hours", [0.5]).select(
+        F.coalesce(F.col("q0"), F.lit(0.0)).alias("median_funnel_hours")
     )
+    flagged = buyers.agg(count_where(F.col("high_discount_flag") == 1).alias("high_discount_deals"))
+    speed = median.crossJoin(flagged)
     return counts.crossJoin(bottleneck).crossJoin(money).crossJoin(top).crossJoin(speed).select(*SUMMARY_COLUMNS)

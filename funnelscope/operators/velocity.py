@@ -1,9 +1,10 @@
 """Funnel velocity: durations of purchasers, trimmed distributions, buyer-speed segments.
 
-Quantiles are exact with linear interpolation (position q x (n-1)). Bounds
-computed over a whole table (trim bounds, tertile edges) are one-row
-aggregates attached with a broadcast join; per-group bounds are joined back
-on the group key, whose number of distinct values is small.
+Quantiles are exact with linear interpolation (position q x (n-1)), computed
+by a distributed selection (``functions.quantiles``) that never holds a whole
+group in one task. Bounds over a whole table (trim bounds, tertile edges) are
+one-row results attached with a broadcast join; per-group bounds are joined
+back on the group key, whose number of distinct values is small.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.expressions import exact_quantile, money_mean, money_sum, round_half_even
+from funnelscope.functions.expressions import money_mean, money_sum, round_half_even
+from funnelscope.functions.quantiles import exact_quantiles
 
 # Step labels of the long table; the arrow is U+2192 without spaces.
 VELOCITY_STAGES = (
@@ -25,8 +27,12 @@ SPEED_SEGMENTS = (("Fast Buyers", 1), ("Medium Buyers", 2), ("Slow Buyers", 3))
 
 
 def velocity_medians(buyers: DataFrame) -> DataFrame:
-    """Median of each duration over purchasers, nulls skipped."""
-    return buyers.agg(*[exact_quantile(c, 0.5).alias(c) for c in DURATION_COLUMNS])
+    """Median of each duration over purchasers, nulls skipped; one row."""
+    stacked = buyers.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("duration"), F.col(c).alias("hours")) for c in DURATION_COLUMNS]))
+    ).select("col.*")
+    med = exact_quantiles(stacked, "hours", [0.5], by="duration")
+    return med.agg(*[F.max(F.when(F.col("duration") == c, F.col("q0"))).alias(c) for c in DURATION_COLUMNS])
 
 
 def velocity_long(buyers: DataFrame, keep=("customer_id",)) -> DataFrame:
@@ -38,27 +44,24 @@ def velocity_long(buyers: DataFrame, keep=("customer_id",)) -> DataFrame:
 def velocity_trim(buyers: DataFrame, lo: float = 0.05, hi: float = 0.95) -> DataFrame:
     """Long rows whose hours lie between the pooled ``lo`` and ``hi`` quantiles, inclusive."""
     long = velocity_long(buyers).where(F.col("hours").isNotNull())
-    bounds = long.agg(F.percentile("hours", F.array(F.lit(lo), F.lit(hi))).alias("_b"))
+    bounds = exact_quantiles(long, "hours", [lo, hi]).select(F.col("q0").alias("_lo"), F.col("q1").alias("_hi"))
     return (
         long.crossJoin(F.broadcast(bounds))
-        .where(F.col("hours").between(F.col("_b")[0], F.col("_b")[1]))
-        .drop("_b")
+        .where(F.col("hours").between(F.col("_lo"), F.col("_hi")))
+        .drop("_lo", "_hi")
     )
 
 
 def velocity_box_stats(buyers: DataFrame) -> DataFrame:
     """Per stage of the trimmed durations: count, quartiles, whiskers and outliers."""
     trimmed = velocity_trim(buyers)
-    quart = trimmed.groupBy("stage").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("hours", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    )
+    quart = exact_quantiles(trimmed, "hours", [0.25, 0.5, 0.75], by="stage")
     quart = quart.select(
         "stage",
         "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        F.col("q0").alias("q1"),
+        F.col("q1").alias("median"),
+        F.col("q2").alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     low_fence = F.col("q1") - F.lit(1.5) * F.col("iqr")
     high_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
@@ -84,33 +87,40 @@ def speed_segments(buyers: DataFrame, min_rows: int = 11, by=()) -> DataFrame:
     by = [by] if isinstance(by, str) else list(by)
     h = F.col("total_funnel_hours")
     g = buyers.groupBy(*by) if by else buyers.groupBy()
-    stats = g.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile(h, F.array(F.lit(1 / 3), F.lit(2 / 3))).alias("_e"),
-    ).where(F.col("_n") >= min_rows)
+    counts = g.agg(F.count(F.lit(1)).alias("_n"))
+    edges = exact_quantiles(buyers, "total_funnel_hours", [1 / 3, 2 / 3], by).select(
+        *by, F.col("q0").alias("_e1"), F.col("q1").alias("_e2")
+    )
+    stats = (counts.join(edges, by) if by else counts.crossJoin(edges)).where(F.col("_n") >= min_rows)
     joined = buyers.join(F.broadcast(stats), by, "inner") if by else buyers.crossJoin(F.broadcast(stats))
-    e1, e2 = F.col("_e")[0], F.col("_e")[1]
+    e1, e2 = F.col("_e1"), F.col("_e2")
     label = F.when(h <= e1, F.lit("Fast Buyers")).when(h <= e2, F.lit("Medium Buyers")).otherwise(F.lit("Slow Buyers"))
     order = F.when(h <= e1, F.lit(1)).when(h <= e2, F.lit(2)).otherwise(F.lit(3))
     return (
         joined.where(h.isNotNull())
         .withColumn("speed_segment", label)
         .withColumn("segment_order", order.cast("int"))
-        .drop("_n", "_e")
+        .drop("_n", "_e1", "_e2")
     )
 
 
 def speed_summary(buyers: DataFrame, min_rows: int = 11, by=()) -> DataFrame:
     """Per non-empty segment: mean deal, revenue, deals, median hours, mean discount rate."""
     by = [by] if isinstance(by, str) else list(by)
+    keys = by + ["speed_segment", "segment_order"]
     seg = speed_segments(buyers, min_rows, by)
-    return seg.groupBy(*by, "speed_segment", "segment_order").agg(
+    sums = seg.groupBy(*keys).agg(
         round_half_even(money_mean("final_price"), 2).alias("avg_deal_value"),
         round_half_even(money_sum("final_price"), 2).alias("revenue"),
         F.count("final_price").alias("purchases"),
-        round_half_even(exact_quantile("total_funnel_hours", 0.5), 2).alias("median_hours"),
         round_half_even(money_mean("discount_rate"), 2).alias("avg_discount_pct"),
     )
+    medians = exact_quantiles(seg, "total_funnel_hours", [0.5], keys).select(
+        *keys, round_half_even(F.col("q0"), 2).alias("median_hours")
+    )
+    return sums.join(medians, keys, "left").select(
+        *keys, "avg_deal_value", "revenue", "purchases", "median_hours", "avg_discount_pct"
+    )
 
 
 def speed_insight(summary: DataFrame, margin: float = 1.1) -> DataFrame:

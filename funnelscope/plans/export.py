@@ -38,10 +38,19 @@ def report_builders(scenarios: DataFrame) -> dict[str, Callable[[DataFrame], Dat
 
 
 def write_report(df: DataFrame, path: str, fmt: str) -> None:
-    """Replace the report at ``path``; CSV gets a header line. Reports are small: one file each."""
+    """Replace the report at ``path``; CSV gets a header line. Reports are small: one file each.
+
+    CSV text keeps its surrounding spaces (the writer would trim them by
+    default), so a value such as a rep name with a trailing space survives.
+    """
     writer = df.coalesce(1).write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        (
+            writer.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     elif fmt == "parquet":
         writer.parquet(path)
     else:

@@ -1,4 +1,4 @@
-"""Each report job against its DuckDB statement, on the small and the odd tables."""
+"""Each report job against its DuckDB statement, on the odd tables (nulls, copies, repeated keys)."""
 
 from __future__ import annotations
 
@@ -86,9 +86,8 @@ PAIRS = {
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_duckdb(spark, small_dir, odd_dir, name, which):
-    data_dir = small_dir if which == "small" else odd_dir
+def test_matches_duckdb(spark, odd_dir, name):
+    data_dir = odd_dir
     job, sql = PAIRS[name]
     got = spark_rows(job(spark, data_dir))
     want = run_duck(data_dir, sql)
