@@ -18,6 +18,10 @@ distributed steps:
 If a bracket ever misses its rank (it should not: the bracket margin is
 three times the summary's rank error), that group falls back to the band
 (min, max), which is still exact.
+
+When no group holds more than ``IN_MEMORY_GROUP_LIMIT`` values, Spark's own
+``percentile`` is used instead: same numbers, one pass, memory bounded by the
+checked group size.
 """
 
 from __future__ import annotations
@@ -25,9 +29,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelscope.session import checkpoint_dir
+
 # Summary accuracy of the brackets: rank error at most n / BRACKET_ACCURACY.
 BRACKET_ACCURACY = 20_000
 BRACKET_MARGIN = 3.0 / BRACKET_ACCURACY
+# Largest group answered by Spark's in-memory ``percentile`` (one hash-map
+# entry per distinct value, so its memory is bounded by this count).
+IN_MEMORY_GROUP_LIMIT = 1_000_000
 
 
 def interpolate(n: Column, q: float, lo_value: Column, hi_value: Column) -> Column:
@@ -49,8 +58,27 @@ def exact_quantiles(df: DataFrame, value: str, qs, by=(), prefix: str = "q") ->
     by = [by] if isinstance(by, str) else list(by)
     qs = [float(q) for q in qs]
     x = F.col(value)
-    values = df.select(*by, x.cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    # The (group, value) pairs are read several times below; they are written
+    # once to the shared checkpoint folder so that the work upstream of them
+    # (journey building, trimming) runs once, not once per read.
+    checkpoint_dir(df.sparkSession)
+    values = df.select(*by, x.cast("double").alias("_x")).where(F.col("_x").isNotNull()).checkpoint(eager=True)
+    sizes = values.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else values.agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= IN_MEMORY_GROUP_LIMIT:
+        return _in_memory_quantiles(values, qs, by, prefix)
+    return _selected_quantiles(values, qs, by, prefix)
+
+
+def _in_memory_quantiles(values: DataFrame, qs, by, prefix: str) -> DataFrame:
+    """Small groups: Spark's ``percentile`` in one aggregation."""
+    g = values.groupBy(*by) if by else values.groupBy()
+    agg = g.agg(F.count(F.lit(1)).alias("n"), F.percentile("_x", F.array(*[F.lit(q) for q in qs])).alias("_p"))
+    return agg.select(*by, "n", *[F.col("_p")[i].alias(f"{prefix}{i}") for i in range(len(qs))])
+
 
+def _selected_quantiles(values: DataFrame, qs, by, prefix: str) -> DataFrame:
+    """Large groups: brackets, counts and ranks inside a narrow band."""
     brackets = []
     for q in qs:
         brackets += [min(1.0, max(0.0, q - BRACKET_MARGIN)), min(1.0, max(0.0, q + BRACKET_MARGIN))]

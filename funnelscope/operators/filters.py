@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.operators.journey import as_timestamp
@@ -143,17 +143,15 @@ def status_counts(journeys: DataFrame) -> DataFrame:
 def dimension_values(journeys: DataFrame, dimensions=DIMENSION_COLUMNS) -> DataFrame:
     """Distinct non-null values of each dimension, ranked by code point within it.
 
-    Text is compared by its UTF-8 bytes, which orders exactly as code points.
+    Spark compares text by its UTF-8 bytes, which orders exactly as code points.
     """
-    from pyspark.sql import Window
-
     stacked = journeys.select(
         F.explode(
             F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions])
         ).alias("dv")
     ).select("dv.dimension", "dv.value")
     distinct = stacked.where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("dimension").orderBy(F.col("value").cast("binary"))
+    w = Window.partitionBy("dimension").orderBy(F.col("value"))
     return distinct.withColumn("position", F.row_number().over(w).cast("bigint"))
 
 

@@ -18,7 +18,7 @@ from funnelscope.plans import requests as saved_requests
 from funnelscope.session import new_work_folder
 from funnelscope.sources import csv_lines, quality
 from funnelscope.streaming import funnel_streams
-from funnelscope.sources.events import read_funnel_events, read_table, typed_events
+from funnelscope.sources.events import distinct_events, read_funnel_events, read_table, typed_events
 
 # Reporting time: deal status is judged as of this moment, so that reruns
 # over the same data give the same answer.
@@ -50,8 +50,6 @@ def buyers(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
 
 def typed_funnel_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw events with parsed times, one row per event number."""
-    from funnelscope.sources.events import distinct_events
-
     return distinct_events(read_funnel_events(spark, data_dir, with_ingest_time=True))
 
 
@@ -439,5 +437,3 @@ def purchase_intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of recent carted journeys from a model fitted on earlier ones."""
     return intent_model.purchase_intent_scores(prepared(spark, data_dir))
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

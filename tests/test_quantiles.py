@@ -34,7 +34,14 @@ def _got(df):
     return {r.g: (r.n, [r[f"q{i}"] for i in range(len(QS))]) for r in quantiles.exact_quantiles(df, "x", QS, "g").collect()}
 
 
-def test_matches_percentile(spark):
+@pytest.fixture(params=["in_memory", "selection"])
+def path(request, monkeypatch):
+    if request.param == "selection":
+        monkeypatch.setattr(quantiles, "IN_MEMORY_GROUP_LIMIT", 0)
+    return request.param
+
+
+def test_matches_percentile(spark, path):
     df = _values(spark)
     want = {g: v for g, v in _expected(df).items() if v[0] > 0}
     assert _got(df) == want
@@ -42,13 +49,14 @@ def test_matches_percentile(spark):
 
 def test_fallback_band_is_exact(spark, monkeypatch):
     df = _values(spark)
+    monkeypatch.setattr(quantiles, "IN_MEMORY_GROUP_LIMIT", 0)
     # Brackets on the wrong side of every rank force the (min, max) band.
     monkeypatch.setattr(quantiles, "BRACKET_MARGIN", -0.2)
     want = {g: v for g, v in _expected(df).items() if v[0] > 0}
     assert _got(df) == want
 
 
-def test_ungrouped_and_empty(spark):
+def test_ungrouped_and_empty(spark, path):
     df = _values(spark)
     one = quantiles.exact_quantiles(df.where("g = 0"), "x", [0.5]).first()
     assert one.q0 == df.where("g = 0").agg(F.percentile("x", F.lit(0.5))).first()[0]
@@ -57,7 +65,7 @@ def test_ungrouped_and_empty(spark):
 
 
 @pytest.mark.parametrize("q", [0.1, 0.5, 0.9])
-def test_interpolation_formula(spark, q):
+def test_interpolation_formula(spark, path, q):
     df = spark.createDataFrame([(float(v),) for v in (3, 1, 4, 1, 5, 9, 2, 6)], "x double")
     want = df.agg(F.percentile("x", F.lit(q))).first()[0]
     assert quantiles.exact_quantiles(df, "x", [q]).first().q0 == want
