@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.expressions import micros_between
 from funnelscope.operators.journey import as_timestamp
+from funnelscope.session import checkpoint_dir
 
 CATEGORICAL = ("acquisition", "country", "sales_rep")
 NUMERIC = (
@@ -39,8 +40,11 @@ NUMERIC = (
 )
 
 
-def intent_features(journeys: DataFrame) -> DataFrame:
-    """Pre-purchase features of each journey; missing numbers are 0 with an indicator."""
+def intent_features(journeys: DataFrame, *extra) -> DataFrame:
+    """Pre-purchase features of each journey; missing numbers are 0 with an indicator.
+
+    ``extra`` columns (such as the label) are carried along unchanged.
+    """
     view = F.col("product_view_at")
     age = micros_between("signup_date", "product_view_at") / F.lit(86_400_000_000.0)
     v2c, c2c = F.col("view_to_cart_hours"), F.col("cart_to_checkout_hours")
@@ -56,6 +60,7 @@ def intent_features(journeys: DataFrame) -> DataFrame:
         F.col("checkout_at").isNotNull().cast("double").alias("has_checkout"),
         F.coalesce(age, F.lit(0.0)).alias("signup_age_days"),
         age.isNotNull().cast("double").alias("has_signup_age"),
+        *extra,
     )
 
 
@@ -71,8 +76,7 @@ def intent_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
 
 def training_set(journeys: DataFrame, split_at) -> DataFrame:
     carted = journeys.where(F.col("add_to_cart_at").isNotNull() & (F.col("product_view_at") < as_timestamp(split_at)))
-    labels = carted.select("customer_id", F.col("purchase_at").isNotNull().cast("double").alias("label"))
-    return intent_features(carted).join(labels, "customer_id")
+    return intent_features(carted, F.col("purchase_at").isNotNull().cast("double").alias("label"))
 
 
 def scoring_set(journeys: DataFrame, start, end) -> DataFrame:
@@ -84,7 +88,9 @@ def scoring_set(journeys: DataFrame, start, end) -> DataFrame:
 
 
 def fit_intent_model(journeys: DataFrame, split_at="2024-04-01 00:00:00") -> PipelineModel:
-    return intent_pipeline().fit(training_set(journeys, split_at))
+    """Fit on a checkpointed training set: every pass of the fit reads it, not the raw events."""
+    checkpoint_dir(journeys.sparkSession)
+    return intent_pipeline().fit(training_set(journeys, split_at).checkpoint(eager=True))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
