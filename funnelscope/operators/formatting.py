@@ -37,6 +37,37 @@ def count_text(x: str | Column) -> Column:
     return F.coalesce(F.format_number(col_of(x).cast("bigint"), 0), F.lit(""))
 
 
+def percent_text(x: str | Column, decimals: int = 1) -> Column:
+    """'12.3%'; '' for null."""
+    return F.coalesce(F.concat(F.format_number(col_of(x).cast("double"), decimals), F.lit("%")), F.lit(""))
+
+
+def hours_text(x: str | Column, decimals: int = 1) -> Column:
+    """'3.5h'; '' for null."""
+    return F.coalesce(F.concat(F.format_number(col_of(x).cast("double"), decimals), F.lit("h")), F.lit(""))
+
+
+FORMATTERS = {
+    "money": lambda c: money_text(c, 0),
+    "money_cents": lambda c: money_text(c, 2),
+    "count": count_text,
+    "percent": percent_text,
+    "hours": hours_text,
+}
+
+
+def format_report(df: DataFrame, spec: dict[str, str]) -> DataFrame:
+    """Render the columns named in ``spec`` as display text; other columns pass through.
+
+    ``spec`` maps a column to one of: money ('$1,235'), money_cents
+    ('$1,234.50'), count ('1,024'), percent ('12.3%'), hours ('3.5h').
+    """
+    unknown = {k: v for k, v in spec.items() if v not in FORMATTERS}
+    if unknown:
+        raise ValueError(f"unknown formats: {unknown}")
+    return df.select(*[FORMATTERS[spec[c]](c).alias(c) if c in spec else F.col(c) for c in df.columns])
+
+
 def format_rep_report(reps: DataFrame) -> DataFrame:
     """Rep performance as display text for export."""
     return reps.select(

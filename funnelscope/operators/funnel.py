@@ -167,3 +167,9 @@ def weekly_abandonment_trend(journeys: DataFrame) -> DataFrame:
     return checkout_abandonment(journeys.where(F.col("order_week").isNotNull()), "order_week").where(
         F.col("started") > 0
     )
+
+
+def signup_cohort_conversion(journeys: DataFrame) -> DataFrame:
+    """Strict counts, revenue and conversion per signup month (``yyyy-MM``); no row without a signup date."""
+    cohort = F.date_format(F.to_date(F.col("signup_date")), "yyyy-MM")
+    return funnel_trend(journeys.withColumn("signup_month", cohort), "signup_month")

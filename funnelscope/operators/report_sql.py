@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from funnelscope.operators.journey_sql import (
     ALL_TIME_JOURNEYS_SQL,
+    CUSTOMER_JOURNEY_SQL,
     PURCHASERS_SQL,
     half_even_sql,
 )
@@ -90,16 +91,20 @@ FROM (SELECT {money_sum_sql('CASE WHEN purchase_at IS NOT NULL THEN final_price
 """
 
 
-def _trend_sql(key: str) -> str:
+def _trend_sql(key: str, source: str = ALL_TIME_JOURNEYS_SQL) -> str:
     return f"""
 SELECT {key}, {FUNNEL_COUNT_COLUMNS_SQL},
   {money_sum_sql('CASE WHEN purchase_at IS NOT NULL THEN final_price END')} AS revenue,
   {pct_sql(count_if_sql(PURCHASE), count_if_sql(VIEW))} AS conversion_pct
-FROM ({ALL_TIME_JOURNEYS_SQL}) a WHERE {key} IS NOT NULL GROUP BY {key}
+FROM ({source}) a WHERE {key} IS NOT NULL GROUP BY {key}
 """
 
 
 MONTHLY_FUNNEL_TREND_SQL = _trend_sql("order_month")
+SIGNUP_COHORT_CONVERSION_SQL = _trend_sql(
+    "signup_month",
+    f"SELECT *, strftime(CAST(signup_date AS DATE), '%Y-%m') AS signup_month FROM ({ALL_TIME_JOURNEYS_SQL}) t",
+)
 COUNTRY_FUNNEL_BREAKDOWN_SQL = _trend_sql("country")
 
 WEEKLY_ABANDONMENT_TREND_SQL = f"""
@@ -161,3 +166,17 @@ FROM (SELECT order_quarter, count(*) AS purchasers,
         {money_mean_sql('discount_rate')} AS mean_discount_rate
       FROM ({PURCHASERS_SQL}) p WHERE order_quarter IS NOT NULL GROUP BY order_quarter) q
 """
+
+# Abandoned checkouts per order week, valued at their own (unmasked) list price.
+ABANDONED_CHECKOUT_VALUE_SQL = f"""
+SELECT order_week, {count_if_sql('checkout_at IS NOT NULL AND purchase_at IS NULL')} AS abandoned,
+  count(CASE WHEN checkout_at IS NOT NULL AND purchase_at IS NULL THEN list_price END) AS priced,
+  {money_sum_sql('CASE WHEN checkout_at IS NOT NULL AND purchase_at IS NULL THEN list_price END')} AS list_value
+FROM (SELECT *, strftime(date_trunc('week', CAST(od AS DATE)), '%Y-%m-%d') || '/' ||
+        strftime(date_trunc('week', CAST(od AS DATE)) + INTERVAL 6 DAY, '%Y-%m-%d') AS order_week
+      FROM (SELECT *, coalesce(order_date, purchase_at, greatest(checkout_at, add_to_cart_at, product_view_at)) AS od
+            FROM ({CUSTOMER_JOURNEY_SQL}) j) b) w
+WHERE order_week IS NOT NULL
+GROUP BY order_week
+HAVING {count_if_sql('checkout_at IS NOT NULL AND purchase_at IS NULL')} > 0
+"""

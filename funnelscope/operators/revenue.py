@@ -125,3 +125,23 @@ def quarterly_discount_report(buyers: DataFrame) -> DataFrame:
         "mean_discount_rate",
     )
 
+
+
+def abandoned_checkout_value(journeys: DataFrame) -> DataFrame:
+    """Per order week: checkouts without a purchase and the list value they leave on the table.
+
+    Takes journeys with their own (unmasked) prices, since prepared journeys
+    keep prices for purchasers only. Weeks without an abandoned checkout are
+    absent.
+    """
+    abandoned = F.col("checkout_at").isNotNull() & F.col("purchase_at").isNull()
+    return (
+        journeys.where(F.col("order_week").isNotNull())
+        .groupBy("order_week")
+        .agg(
+            count_where(abandoned).alias("abandoned"),
+            F.count(F.when(abandoned, F.col("list_price"))).alias("priced"),
+            money_sum(F.when(abandoned, F.col("list_price"))).alias("list_value"),
+        )
+        .where(F.col("abandoned") > 0)
+    )

@@ -11,6 +11,23 @@ from funnelscope.operators.filters import purchasers
 from funnelscope.operators.funnel import funnel_bottleneck, funnel_counts
 from funnelscope.operators.performance import top_performers
 from funnelscope.operators.revenue import revenue_overview
+from funnelscope.session import checkpoint_dir
+
+# Journey columns the summary's parts read.
+SUMMARY_INPUT_COLUMNS = (
+    "customer_id",
+    "product_view_at",
+    "add_to_cart_at",
+    "checkout_at",
+    "purchase_at",
+    "sales_rep",
+    "acquisition",
+    "country",
+    "final_price",
+    "discount",
+    "total_funnel_hours",
+    "high_discount_flag",
+)
 
 SUMMARY_COLUMNS = (
     "conversion_pct",
@@ -37,9 +54,11 @@ def executive_summary(journeys: DataFrame) -> DataFrame:
 
     Every part is a global (ungrouped) aggregate, which always yields one
     row, so the parts are joined without losing the row when a report is
-    empty. A caller running this over a large table should persist the
-    journeys first: the parts read them several times.
+    empty. The parts read the journeys several times, so the needed columns
+    are first written once to the shared checkpoint folder.
     """
+    checkpoint_dir(journeys.sparkSession)
+    journeys = journeys.select(*SUMMARY_INPUT_COLUMNS).checkpoint(eager=True)
     counts = funnel_counts(journeys).select(
         pct("purchases", "views").alias("conversion_pct"), "purchases", F.col("views").alias("visitors")
     )

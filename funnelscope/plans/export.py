@@ -37,13 +37,16 @@ def report_builders(scenarios: DataFrame) -> dict[str, Callable[[DataFrame], Dat
     }
 
 
-def write_report(df: DataFrame, path: str, fmt: str) -> None:
-    """Replace the report at ``path``; CSV gets a header line. Reports are small: one file each.
-
-    CSV text keeps its surrounding spaces (the writer would trim them by
-    default), so a value such as a rep name with a trailing space survives.
+def write_report(df: DataFrame, path: str, fmt: str, single_file: bool = True) -> None:
+    """Replace the table at ``path``; CSV gets a header line.
+
+    Reports are small and are written as one file each; pass
+    ``single_file=False`` for a large result, which is then written by every
+    task in parallel. CSV text keeps its surrounding spaces (the writer would
+    trim them by default), so a value such as a rep name with a trailing
+    space survives.
     """
-    writer = df.coalesce(1).write.mode("overwrite")
+    writer = (df.coalesce(1) if single_file else df).write.mode("overwrite")
     if fmt == "csv":
         (
             writer.option("header", True)

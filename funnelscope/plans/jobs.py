@@ -437,3 +437,17 @@ def purchase_intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of recent carted journeys from a model fitted on earlier ones."""
     return intent_model.purchase_intent_scores(prepared(spark, data_dir))
 
+
+
+# Further reports -----------------------------------------------------------------------
+
+
+def signup_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict conversion and revenue per signup-month cohort of all-time journeys."""
+    return funnel.signup_cohort_conversion(all_time(spark, data_dir))
+
+
+def abandoned_checkout_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abandoned checkouts and their list value per order week (unmasked prices)."""
+    j = journey.order_periods(journey.order_date_backfill(journeys(spark, data_dir)))
+    return revenue.abandoned_checkout_value(j)

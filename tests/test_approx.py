@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from funnelscope.operators import approx, filters, journey, velocity
+from funnelscope.operators import approx, journey, velocity
 from funnelscope.plans import jobs
 
 
@@ -65,4 +65,3 @@ def test_distinct_customers_within_three_percent(spark, odd_dir):
 def test_no_tertiles_below_guard(spark):
     few = spark.createDataFrame([(float(i),) for i in range(10)], "total_funnel_hours double")
     assert approx.approx_speed_tertiles(few).count() == 0
-    assert filters is not None

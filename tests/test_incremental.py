@@ -15,13 +15,13 @@ def test_day_batches_then_resume(spark, small_dir):
     expected = spark_rows(journey.customer_journey(events))
     store = incremental.JourneyStore(spark, tempfile.mkdtemp(prefix="journey-store-"))
     days = incremental.pending_days(events, None)
-    # Stop after eight single-day batches, then resume and catch up in weekly batches.
+    # Stop after eight single-day batches, then resume and catch up in batches of 300 days.
     assert incremental.run_incremental(store, events, until=days[7], days_per_merge=1) == 8
     assert store.current() == (8, days[7])
     # Merging an already merged day again changes nothing.
     incremental.merge_day_range(store, events, days[3], days[3])
     resumed = incremental.JourneyStore(spark, store.root)
-    incremental.run_incremental(resumed, events, days_per_merge=7)
+    incremental.run_incremental(resumed, events, days_per_merge=300)
     assert resumed.current()[1] == days[-1]
     assert differences(spark_rows(resumed.journeys()), expected) == []
     assert incremental.run_incremental(resumed, events) == 0

@@ -76,6 +76,8 @@ PAIRS = {
     "request_scenario_reports": (jobs.request_scenario_reports, RQ.REQUEST_SCENARIO_REPORTS_SQL),
     "event_quality_audit": (jobs.event_quality_audit, Q.EVENT_QUALITY_AUDIT_SQL),
     "incremental_journey_merge": (jobs.incremental_journey_merge, J.CUSTOMER_JOURNEY_REPORT_SQL),
+    "signup_cohort_conversion": (jobs.signup_cohort_conversion, R.SIGNUP_COHORT_CONVERSION_SQL),
+    "abandoned_checkout_value": (jobs.abandoned_checkout_value, R.ABANDONED_CHECKOUT_VALUE_SQL),
     "stream_dedup_events": (jobs.stream_dedup_events, ST.STREAM_DEDUP_EVENTS_SQL),
     "stream_journey_state": (jobs.stream_journey_state, ST.STREAM_JOURNEY_STATE_SQL),
     "stream_status_counts": (jobs.stream_status_counts, ST.STREAM_STATUS_COUNTS_SQL),
