@@ -25,6 +25,7 @@ def test_day_batches_then_resume(spark, small_dir):
     assert resumed.current()[1] == days[-1]
     assert differences(spark_rows(resumed.journeys()), expected) == []
     assert incremental.run_incremental(resumed, events) == 0
+    events.unpersist()
 
 
 def test_late_event_replaces_first_value(spark):

@@ -9,6 +9,14 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def setup_function(_):
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        spark.catalog.clearCache()
+
+
 def test_reports_run_without_python_udfs(spark, small_dir):
     for job in (jobs.prepared, jobs.executive_summary, jobs.segment_cube, jobs.ingest_event_csv, jobs.dashboard_request_reports):
         text = plan_text(job(spark, small_dir))
