@@ -28,15 +28,32 @@ def col_of(c: str | Column) -> Column:
 WHITE_SPACE = " \t\n\r\f\x0b"
 
 
-def parse_time_text(c: str | Column) -> Column:
+NTZ_EPOCH = "1970-01-01 00:00:00"
+
+
+def parse_time_text(c: str | Column, formats=()) -> Column:
     """Strict time rule: trimmed text in one of three ISO forms, a real date and time.
 
-    Anything else (empty, day-first dates, impossible dates, notes) is null.
+    Anything else (empty, day-first dates, impossible dates, notes) is null,
+    unless it matches one of the optional extra ``formats`` (Spark datetime
+    patterns such as ``"M/d/yyyy HH:mm"``), tried in order. Extra formats are
+    parsed as UTC and turned back into naive times, so a time that falls in a
+    daylight-saving gap of the session zone is not shifted.
     """
     text = F.btrim(col_of(c).cast("string"), F.lit(WHITE_SPACE))
-    return F.when(
-        text.rlike(TIME_TEXT_PATTERN), text.try_cast("timestamp_ntz")
-    ).cast("timestamp_ntz")
+    strict = F.when(text.rlike(TIME_TEXT_PATTERN), text.try_cast("timestamp_ntz")).cast("timestamp_ntz")
+    if not formats:
+        return strict
+    extra = [
+        instant_to_naive(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{fmt} X"))) for fmt in formats
+    ]
+    return F.coalesce(strict, *extra)
+
+
+def instant_to_naive(instant: Column) -> Column:
+    """The naive time with the same microseconds since the epoch as a zoned instant."""
+    epoch = F.lit(NTZ_EPOCH).cast("timestamp_ntz")
+    return plus_micros(epoch, F.unix_micros(instant))
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:

@@ -339,8 +339,11 @@ def request_scenario_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # Uploaded CSV exports ---------------------------------------------------------
 
 
-def ingest_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines.ingest_event_csv(csv_lines.read_csv_lines(spark, data_dir))
+def ingest_event_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Parse the uploaded export lines, write typed events and quarantined lines, return the events as stored."""
+    target = out or new_work_folder(spark, "csv-ingest")
+    csv_lines.write_ingested(csv_lines.read_csv_lines(spark, data_dir), target)
+    return csv_lines.read_ingested(spark, target)
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +351,7 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed = ingest_event_csv(spark, data_dir)
+    typed = csv_lines.ingest_event_csv(csv_lines.read_csv_lines(spark, data_dir))
     return journey.customer_journey(csv_lines.csv_journey_events(typed))
 
 

@@ -16,10 +16,15 @@ from funnelscope.sources.events import read_funnel_events, typed_events
 
 
 def write_prepared_journeys(events: DataFrame, as_of, path: str) -> None:
-    """Compute prepared journeys from typed events and replace the table at ``path``."""
+    """Compute prepared journeys from typed events and replace the table at ``path``.
+
+    The overwrite is static, so a rerun replaces every month, also months
+    that no longer occur, whatever the session's partition overwrite mode.
+    """
     (
         prepare_journeys(events, as_of)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("order_month")
         .parquet(path)
     )

@@ -77,9 +77,10 @@ def read_funnel_events(spark: SparkSession, data_dir: str, with_ingest_time: boo
     return raw
 
 
-def typed_events(raw: DataFrame) -> DataFrame:
+def typed_events(raw: DataFrame, formats=()) -> DataFrame:
     """Parse the seven time texts; other columns keep their values unchanged.
 
+    ``formats`` adds time layouts accepted besides the strict ISO rule.
     Copies of an event are kept: the journey collapse is idempotent under
     them, which saves a shuffle on the event number.
     """
@@ -87,7 +88,7 @@ def typed_events(raw: DataFrame) -> DataFrame:
     cols = []
     for c in EVENT_COLUMNS:
         if c in TIME_COLUMNS:
-            cols.append(parse_time_text(c).alias(c))
+            cols.append(parse_time_text(c, formats).alias(c))
         elif c == "customer_id":
             cols.append(F.col(c).cast("bigint").alias(c))
         elif c in PRICE_COLUMNS:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelscope.functions.expressions import col_of, micros_between, plus_micros
+from funnelscope.functions.expressions import NTZ_EPOCH, col_of, instant_to_naive, micros_between
 
 # Stored layout of raw funnel events.
 RAW_EVENT_SCHEMA = T.StructType(
@@ -38,9 +38,6 @@ RAW_EVENT_SCHEMA = T.StructType(
     ]
 )
 
-NTZ_EPOCH = "1970-01-01 00:00:00"
-
-
 def event_stream(
     spark: SparkSession,
     source_dir: str,
@@ -62,8 +59,7 @@ def clock(naive_time: str | Column) -> Column:
 
 def naive(instant: str | Column) -> Column:
     """Inverse of ``clock``."""
-    epoch = F.lit(NTZ_EPOCH).cast("timestamp_ntz")
-    return plus_micros(epoch, F.unix_micros(col_of(instant)))
+    return instant_to_naive(col_of(instant))
 
 
 def dedup_by_event(stream: DataFrame, delay: str = "1 day") -> DataFrame:

@@ -233,3 +233,17 @@ def test_time_rule(spark):
     got = [r[0] for r in df.select(parse_time_text("s")).collect()]
     assert got == [dt.datetime(2024, 2, 29), None, dt.datetime(2024, 1, 5, 10, 11, 12), None, None, None, None,
                    None, dt.datetime(2024, 3, 10), dt.datetime(2024, 3, 10)]
+
+
+def test_extra_time_formats_ignore_session_zone(spark):
+    from funnelscope.functions.expressions import parse_time_text
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        texts = ["3/10/2024 02:30", "12/31/2023 18:40", "2024-03-10 02:30:00", "31/12/2023 18:40", "junk"]
+        df = spark.createDataFrame([(t,) for t in texts], "s string")
+        got = [r[0] for r in df.select(parse_time_text("s", ["M/d/yyyy HH:mm"])).collect()]
+        assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2023, 12, 31, 18, 40),
+                       dt.datetime(2024, 3, 10, 2, 30), None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

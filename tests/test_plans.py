@@ -18,7 +18,7 @@ def setup_function(_):
 
 
 def test_reports_run_without_python_udfs(spark, small_dir):
-    for job in (jobs.prepared, jobs.executive_summary, jobs.segment_cube, jobs.ingest_event_csv, jobs.dashboard_request_reports):
+    for job in (jobs.prepared, jobs.executive_summary, jobs.segment_cube, jobs.csv_journeys, jobs.dashboard_request_reports):
         text = plan_text(job(spark, small_dir))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
 
