@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope.session import checkpoint_dir
+from funnelscope.session import materialize
 
 # Summary accuracy of the brackets: rank error at most n / BRACKET_ACCURACY.
 BRACKET_ACCURACY = 20_000
@@ -61,8 +61,7 @@ def exact_quantiles(df: DataFrame, value: str, qs, by=(), prefix: str = "q") ->
     # The (group, value) pairs are read several times below; they are written
     # once to the shared checkpoint folder so that the work upstream of them
     # (journey building, trimming) runs once, not once per read.
-    checkpoint_dir(df.sparkSession)
-    values = df.select(*by, x.cast("double").alias("_x")).where(F.col("_x").isNotNull()).checkpoint(eager=True)
+    values = materialize(df.select(*by, x.cast("double").alias("_x")).where(F.col("_x").isNotNull()))
     sizes = values.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else values.agg(F.count(F.lit(1)).alias("_n"))
     largest = sizes.agg(F.max("_n")).first()[0] or 0
     if largest <= IN_MEMORY_GROUP_LIMIT:

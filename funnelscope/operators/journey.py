@@ -27,7 +27,7 @@ from funnelscope.functions.expressions import (
     round_half_even,
 )
 from funnelscope.functions.quantiles import exact_quantiles
-from funnelscope.session import checkpoint_dir
+from funnelscope.session import materialize
 from funnelscope.sources.events import ATTRIBUTE_COLUMNS, PRICE_COLUMNS
 
 STAGE_TIME_COLUMNS = ("product_view_at", "add_to_cart_at", "checkout_at", "purchase_at")
@@ -254,15 +254,13 @@ def surrogate_ids(journeys: DataFrame, min_digits: int = 6, partitions: int | No
     boundaries even if a task is retried.
     """
     spark = journeys.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = (
+    keys = materialize(
         journeys.select("customer_id")
         .repartitionByRange(n, "customer_id")
         .sortWithinPartitions("customer_id")
         .withColumn("part", F.spark_partition_id())
         .withColumn("row_in_part", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-        .checkpoint(eager=True)
     )
     counts = keys.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
     offsets = counts.select(

@@ -11,7 +11,7 @@ from funnelscope.operators.filters import purchasers
 from funnelscope.operators.funnel import funnel_bottleneck, funnel_counts
 from funnelscope.operators.performance import top_performers
 from funnelscope.operators.revenue import revenue_overview
-from funnelscope.session import checkpoint_dir
+from funnelscope.session import materialize
 
 # Journey columns the summary's parts read.
 SUMMARY_INPUT_COLUMNS = (
@@ -57,8 +57,7 @@ def executive_summary(journeys: DataFrame) -> DataFrame:
     empty. The parts read the journeys several times, so the needed columns
     are first written once to the shared checkpoint folder.
     """
-    checkpoint_dir(journeys.sparkSession)
-    journeys = journeys.select(*SUMMARY_INPUT_COLUMNS).checkpoint(eager=True)
+    journeys = materialize(journeys.select(*SUMMARY_INPUT_COLUMNS))
     counts = funnel_counts(journeys).select(
         pct("purchases", "views").alias("conversion_pct"), "purchases", F.col("views").alias("visitors")
     )

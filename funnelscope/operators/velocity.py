@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.expressions import money_mean, money_sum, round_half_even
 from funnelscope.functions.quantiles import exact_quantiles
+from funnelscope.session import materialize
 
 # Step labels of the long table; the arrow is U+2192 without spaces.
 VELOCITY_STAGES = (
@@ -42,8 +43,11 @@ def velocity_long(buyers: DataFrame, keep=("customer_id",)) -> DataFrame:
 
 
 def velocity_trim(buyers: DataFrame, lo: float = 0.05, hi: float = 0.95) -> DataFrame:
-    """Long rows whose hours lie between the pooled ``lo`` and ``hi`` quantiles, inclusive."""
-    long = velocity_long(buyers).where(F.col("hours").isNotNull())
+    """Long rows whose hours lie between the pooled ``lo`` and ``hi`` quantiles, inclusive.
+
+    The long rows are materialized once: the bounds and the filter both read them.
+    """
+    long = materialize(velocity_long(buyers).where(F.col("hours").isNotNull()))
     bounds = exact_quantiles(long, "hours", [lo, hi]).select(F.col("q0").alias("_lo"), F.col("q1").alias("_hi"))
     return (
         long.crossJoin(F.broadcast(bounds))
@@ -86,6 +90,8 @@ def speed_segments(buyers: DataFrame, min_rows: int = 11, by=()) -> DataFrame:
     """
     by = [by] if isinstance(by, str) else list(by)
     h = F.col("total_funnel_hours")
+    # The purchasers are read three times (guard counts, edges, labels).
+    buyers = materialize(buyers)
     g = buyers.groupBy(*by) if by else buyers.groupBy()
     counts = g.agg(F.count(F.lit(1)).alias("_n"))
     edges = exact_quantiles(buyers, "total_funnel_hours", [1 / 3, 2 / 3], by).select(
@@ -108,7 +114,8 @@ def speed_summary(buyers: DataFrame, min_rows: int = 11, by=()) -> DataFrame:
     """Per non-empty segment: mean deal, revenue, deals, median hours, mean discount rate."""
     by = [by] if isinstance(by, str) else list(by)
     keys = by + ["speed_segment", "segment_order"]
-    seg = speed_segments(buyers, min_rows, by)
+    needed = [*by, "customer_id", "total_funnel_hours", "final_price", "discount_rate"]
+    seg = materialize(speed_segments(buyers.select(*needed), min_rows, by))
     sums = seg.groupBy(*keys).agg(
         round_half_even(money_mean("final_price"), 2).alias("avg_deal_value"),
         round_half_even(money_sum("final_price"), 2).alias("revenue"),

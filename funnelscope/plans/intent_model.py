@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.functions.expressions import micros_between
 from funnelscope.operators.journey import as_timestamp
-from funnelscope.session import checkpoint_dir
+from funnelscope.session import materialize
 
 CATEGORICAL = ("acquisition", "country", "sales_rep")
 NUMERIC = (
@@ -89,8 +89,7 @@ def scoring_set(journeys: DataFrame, start, end) -> DataFrame:
 
 def fit_intent_model(journeys: DataFrame, split_at="2024-04-01 00:00:00") -> PipelineModel:
     """Fit on a checkpointed training set: every pass of the fit reads it, not the raw events."""
-    checkpoint_dir(journeys.sparkSession)
-    return intent_pipeline().fit(training_set(journeys, split_at).checkpoint(eager=True))
+    return intent_pipeline().fit(materialize(training_set(journeys, split_at)))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -48,3 +48,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint folder for one run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return it read from there.
+
+    For inputs read several times by one operator: the work upstream of them
+    runs once, and the lineage is cut, so a lost executor does not replay it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
