@@ -24,8 +24,6 @@ VELOCITY_STAGES = (
 )
 DURATION_COLUMNS = ("view_to_cart_hours", "cart_to_checkout_hours", "checkout_to_purchase_hours", "total_funnel_hours")
 
-SPEED_SEGMENTS = (("Fast Buyers", 1), ("Medium Buyers", 2), ("Slow Buyers", 3))
-
 
 def velocity_medians(buyers: DataFrame) -> DataFrame:
     """Median of each duration over purchasers, nulls skipped; one row."""

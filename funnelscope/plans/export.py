@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelscope.operators import filters, funnel, performance, revenue, scenario, velocity
 
@@ -83,6 +82,3 @@ def export_report_tables(spark: SparkSession, journeys: DataFrame, scenarios: Da
         results.append((name, "csv", rows))
     return spark.createDataFrame(results, "report string, format string, rows bigint")
 
-
-def all_time_view(journeys: DataFrame) -> DataFrame:
-    return journeys.where(F.col("order_date").isNotNull())
