@@ -1,7 +1,9 @@
 """Write the all-time report tables as Parquet and CSV, one folder per report and format.
 
 The prepared journeys are computed once and stored; every report then reads
-the stored table instead of recomputing journeys from raw events.
+the stored table instead of recomputing journeys from raw events. Each write
+is a new version of its table (``sources.tables``): a rerun replaces what
+readers see, and no earlier file is deleted.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import filters, funnel, performance, revenue, scenario, velocity
+from funnelscope.sources.tables import latest_version, read_versioned, write_versioned
 
 EXPORT_FORMATS = ("parquet", "csv")
 
@@ -36,36 +39,30 @@ def report_builders(scenarios: DataFrame) -> dict[str, Callable[[DataFrame], Dat
     }
 
 
-def write_report(df: DataFrame, path: str, fmt: str, single_file: bool = True) -> None:
-    """Replace the table at ``path``; CSV gets a header line.
+# CSV text keeps its surrounding spaces (the writer would trim them by
+# default), so a value such as a rep name with a trailing space survives.
+CSV_WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_report(df: DataFrame, path: str, fmt: str, single_file: bool = True) -> str:
+    """Write ``df`` as a new version of the table at ``path``; CSV gets a header line.
 
     Reports are small and are written as one file each; pass
     ``single_file=False`` for a large result, which is then written by every
-    task in parallel. CSV text keeps its surrounding spaces (the writer would
-    trim them by default), so a value such as a rep name with a trailing
-    space survives.
+    task in parallel. Nothing earlier is deleted: readers see the newest
+    version (``read_report``).
     """
-    writer = (df.coalesce(1) if single_file else df).write.mode("overwrite")
-    if fmt == "csv":
-        (
-            writer.option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-    elif fmt == "parquet":
-        writer.parquet(path)
-    else:
+    if fmt not in EXPORT_FORMATS:
         raise ValueError(f"unknown export format: {fmt!r}")
+    options = CSV_WRITE_OPTIONS if fmt == "csv" else None
+    return write_versioned(df, path, fmt, options=options, single_file=single_file)
 
 
-def read_report(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
-    if fmt == "csv":
-        reader = spark.read.option("header", True)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.csv(path)
-    return spark.read.parquet(path)
+def read_report(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The newest version written by ``write_report``; CSV columns read as text."""
+    _, fmt = latest_version(spark, path)
+    options = {"header": True} if fmt == "csv" else None
+    return read_versioned(spark, path, options=options, schema=schema)
 
 
 def export_report_tables(spark: SparkSession, journeys: DataFrame, scenarios: DataFrame, out: str) -> DataFrame:
@@ -75,7 +72,7 @@ def export_report_tables(spark: SparkSession, journeys: DataFrame, scenarios: Da
         report = build(journeys)
         parquet_path = f"{out.rstrip('/')}/{name}/parquet"
         write_report(report, parquet_path, "parquet")
-        stored = spark.read.parquet(parquet_path)
+        stored = read_report(spark, parquet_path)
         rows = stored.count()
         results.append((name, "parquet", rows))
         write_report(stored, f"{out.rstrip('/')}/{name}/csv", "csv")

@@ -9,17 +9,18 @@ twice or in another grouping of days gives the same table.
 
 Layout under the store folder::
 
-    state/v=<n>/        per-customer state after merge n (Parquet)
-    progress/v=<n>/     one row: version n and the last ingest day it covers
+    state/<n>-<id>/     per-customer state after merge n (Parquet)
+    progress/<n>-<id>/  one row: version n, the last ingest day it covers and its state folder
 
 A merge writes its state version first and its progress row last, so a stop
 between the two leaves the previous version current and the merge is simply
-redone on restart.
+redone on restart (into a new folder; nothing is overwritten or deleted).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,29 +76,41 @@ class JourneyStore:
 
     def _progress(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/progress")
+            return self.spark.read.option("recursiveFileLookup", True).parquet(f"{self.root}/progress")
         except AnalysisException:
             return None
 
-    def current(self) -> tuple[int, dt.date | None]:
-        """The latest committed version and the last ingest day it covers."""
+    def _latest(self):
         progress = self._progress()
         if progress is None:
+            return None
+        row = progress.agg(F.max_by(F.struct("version", "last_day", "state_path"), "version").alias("p")).first()
+        return None if row is None else row["p"]
+
+    def current(self) -> tuple[int, dt.date | None]:
+        """The latest committed version and the last ingest day it covers."""
+        latest = self._latest()
+        if latest is None:
             return 0, None
-        row = progress.agg(F.max_by(F.struct("version", "last_day"), "version").alias("p")).first()
-        if row is None or row["p"] is None:
-            return 0, None
-        return int(row["p"]["version"]), row["p"]["last_day"]
+        return int(latest["version"]), latest["last_day"]
 
     def state(self, version: int) -> DataFrame | None:
-        if version == 0:
+        """State of the latest commit (``version`` must be the current one); None when empty."""
+        latest = self._latest()
+        if version == 0 or latest is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/state/v={version}")
+        if int(latest["version"]) != version:
+            raise ValueError(f"version {version} is not the current version of {self.root}")
+        return self.spark.read.parquet(latest["state_path"])
 
     def commit(self, version: int, state: DataFrame, last_day: dt.date) -> None:
-        state.write.mode("overwrite").parquet(f"{self.root}/state/v={version}")
-        record = self.spark.createDataFrame([(version, last_day)], "version bigint, last_day date")
-        record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/progress/v={version}")
+        name = f"{version:012d}-{uuid.uuid4().hex[:12]}"
+        state_path = f"{self.root}/state/{name}"
+        state.write.mode("errorifexists").parquet(state_path)
+        record = self.spark.createDataFrame(
+            [(version, last_day, state_path)], "version bigint, last_day date, state_path string"
+        )
+        record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/progress/{name}")
 
     def journeys(self) -> DataFrame:
         version, _ = self.current()
@@ -123,10 +136,11 @@ def pending_days(events: DataFrame, after: dt.date | None, until: dt.date | None
 
 def merge_day_range(store: JourneyStore, events: DataFrame, first: dt.date, last: dt.date) -> int:
     """Merge the events ingested from ``first`` to ``last`` (inclusive) as one batch."""
-    version, _ = store.current()
+    version, done_until = store.current()
     day = ingest_day()
     batch = batch_state(events.where((day >= F.lit(first)) & (day <= F.lit(last))))
-    store.commit(version + 1, merge_states(store.state(version), batch), last)
+    covered = last if done_until is None else max(done_until, last)
+    store.commit(version + 1, merge_states(store.state(version), batch), covered)
     return version + 1
 
 

@@ -1,14 +1,17 @@
 """Restart-safe sinks for aggregating streams.
 
 An update-mode stream emits, per micro-batch, the rows whose key changed.
-``batch_writer`` stores each micro-batch under ``batch_id=<n>``, replacing
-that folder if the batch is replayed after a restart, so a replay never
-doubles a row. ``latest_rows`` reads the final state: per key, the row of
-the highest batch.
+``batch_writer`` stores each micro-batch under ``batch_id=<n>/attempt=<id>``;
+a batch replayed after a restart is written again under a new attempt with
+the same rows (a replay reprocesses the same input against the same state),
+and nothing is overwritten or deleted. ``latest_rows`` reads the final state:
+per key, the row of the highest batch, so repeated attempts never double a
+row.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +25,8 @@ def batch_writer(out: str, transform: Callable[[DataFrame], DataFrame] | None =
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        rows.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
@@ -35,7 +39,7 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 def read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
     try:
-        return spark.read.parquet(out)
+        return spark.read.parquet(out).drop("attempt")
     except AnalysisException:
         return spark.createDataFrame([], schema + ", batch_id int")
 

@@ -18,8 +18,9 @@ def test_day_batches_then_resume(spark, small_dir):
     # Stop after eight single-day batches, then resume and catch up in batches of 300 days.
     assert incremental.run_incremental(store, events, until=days[7], days_per_merge=1) == 8
     assert store.current() == (8, days[7])
-    # Merging an already merged day again changes nothing.
+    # Merging an already merged day again changes nothing, and keeps the progress.
     incremental.merge_day_range(store, events, days[3], days[3])
+    assert store.current() == (9, days[7])
     resumed = incremental.JourneyStore(spark, store.root)
     incremental.run_incremental(resumed, events, days_per_merge=300)
     assert resumed.current()[1] == days[-1]
