@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, sized_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger frame is returned
-    unmarked, so Spark plans a shuffle join instead.
+    The check reads at most ``max_rows + 1`` rows of ``sized_by`` (default:
+    ``df`` itself); pass the cheap source table when ``df`` is derived from it
+    row for row. A larger frame is returned unmarked, so Spark plans a
+    shuffle join instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if sized_by is None else sized_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

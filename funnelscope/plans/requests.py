@@ -58,7 +58,8 @@ def _selected(column: str) -> Column:
 
 def requested_journeys(requests: DataFrame, journeys: DataFrame) -> DataFrame:
     """(request, journey) pairs for every journey a request selects."""
-    windows = broadcast_if_small(request_windows(requests, journeys))
+    # One window row per request: the size check reads the request table only.
+    windows = broadcast_if_small(request_windows(requests, journeys), sized_by=requests)
     cond = F.col("order_date").between(F.col("req_start"), F.col("req_end"))
     for c in SEGMENT_COLUMNS:
         cond = cond & _selected(c)
