@@ -199,3 +199,26 @@ def segment_cube(journeys: DataFrame, dims=("deal_status", "country", "sales_rep
         "total_discount",
         pct("purchases", "views").alias("conversion_pct"),
     )
+
+
+def rep_channel_matrix(journeys: DataFrame) -> DataFrame:
+    """Per (rep, channel): journeys, strict funnel counts, revenue and conversion.
+
+    ``channel_rank`` orders each rep's channels by revenue (descending, ties
+    by channel); the window is partitioned by rep, so it holds one rep's
+    channels at a time.
+    """
+    agg = (
+        journeys.where(F.col("sales_rep").isNotNull() & F.col("acquisition").isNotNull())
+        .groupBy("sales_rep", "acquisition")
+        .agg(
+            F.count(F.lit(1)).alias("journeys"),
+            count_where(viewed()).alias("views"),
+            count_where(purchased()).alias("purchases"),
+            count_where(any_purchase()).alias("any_purchases"),
+            revenue_columns()[0],
+        )
+        .withColumn("conversion_pct", pct("purchases", "views"))
+    )
+    w = Window.partitionBy("sales_rep").orderBy(F.col("revenue").desc(), F.col("acquisition").asc())
+    return agg.withColumn("channel_rank", F.row_number().over(w).cast("int"))

@@ -280,3 +280,17 @@ SELECT sales_rep, rank, {_money_text_sql('revenue', 0)} AS revenue_text, {_money
   coalesce(format('{{:,}}', deals), '') AS deals_text, {_money_text_sql('avg_discount', 2)} AS avg_discount_text
 FROM ({REP_PERFORMANCE_SQL}) r
 """
+
+REP_CHANNEL_MATRIX_SQL = f"""
+SELECT sales_rep, acquisition, journeys, views, purchases, any_purchases, revenue,
+  {pct_sql('purchases', 'views')} AS conversion_pct,
+  CAST(row_number() OVER (PARTITION BY sales_rep ORDER BY revenue DESC, acquisition ASC) AS INTEGER) AS channel_rank
+FROM (SELECT sales_rep, acquisition, count(*) AS journeys,
+        {count_if_sql(VIEW)} AS views,
+        {count_if_sql(PURCHASE)} AS purchases,
+        {count_if_sql('purchase_at IS NOT NULL')} AS any_purchases,
+        {money_sum_sql('CASE WHEN purchase_at IS NOT NULL THEN final_price END')} AS revenue
+      FROM ({ALL_TIME_JOURNEYS_SQL}) a
+      WHERE sales_rep IS NOT NULL AND acquisition IS NOT NULL
+      GROUP BY sales_rep, acquisition) g
+"""

@@ -454,3 +454,8 @@ def abandoned_checkout_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandoned checkouts and their list value per order week (unmasked prices)."""
     j = journey.order_periods(journey.order_date_backfill(journeys(spark, data_dir)))
     return revenue.abandoned_checkout_value(j)
+
+
+def rep_channel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel figures per (sales rep, channel) pair, with each rep's channels ranked by revenue."""
+    return performance.rep_channel_matrix(all_time(spark, data_dir))
