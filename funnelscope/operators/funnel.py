@@ -173,3 +173,38 @@ def signup_cohort_conversion(journeys: DataFrame) -> DataFrame:
     """Strict counts, revenue and conversion per signup month (``yyyy-MM``); no row without a signup date."""
     cohort = F.date_format(F.to_date(F.col("signup_date")), "yyyy-MM")
     return funnel_trend(journeys.withColumn("signup_month", cohort), "signup_month")
+
+
+
+# Bands of customer age at order (days from signup to order), in report order:
+# (label, first day, last day); None means unbounded.
+AGE_BANDS = (("before signup", None, -1), ("0-30", 0, 30), ("31-90", 31, 90), ("91-365", 91, 365), ("over 365", 366, None))
+
+
+def _in_band(age: Column, lo, hi) -> Column:
+    cond = age.isNotNull()
+    if lo is not None:
+        cond = cond & (age >= lo)
+    if hi is not None:
+        cond = cond & (age <= hi)
+    return cond
+
+
+def customer_age_conversion(journeys: DataFrame) -> DataFrame:
+    """Strict counts, revenue and conversion per band of customer age at order.
+
+    Journeys without an age (no signup date) are in no band.
+    """
+    age = F.col("customer_age_days")
+    label, order = None, None
+    for i, (name, lo, hi) in enumerate(AGE_BANDS, start=1):
+        cond = _in_band(age, lo, hi)
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+        order = F.when(cond, F.lit(i)) if order is None else order.when(cond, F.lit(i))
+    return (
+        journeys.withColumns({"age_band": label, "band_order": order.cast("int")})
+        .where(F.col("age_band").isNotNull())
+        .groupBy("age_band", "band_order")
+        .agg(*funnel_count_columns(), revenue_columns()[0])
+        .withColumn("conversion_pct", pct("purchases", "views"))
+    )

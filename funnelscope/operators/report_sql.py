@@ -180,3 +180,20 @@ WHERE order_week IS NOT NULL
 GROUP BY order_week
 HAVING {count_if_sql('checkout_at IS NOT NULL AND purchase_at IS NULL')} > 0
 """
+
+# Customer age at order in bands: before signup, 0-30, 31-90, 91-365, over 365 days.
+CUSTOMER_AGE_CONVERSION_SQL = f"""
+SELECT age_band, CAST(band_order AS INTEGER) AS band_order, {FUNNEL_COUNT_COLUMNS_SQL},
+  {money_sum_sql('CASE WHEN purchase_at IS NOT NULL THEN final_price END')} AS revenue,
+  {pct_sql(count_if_sql(PURCHASE), count_if_sql(VIEW))} AS conversion_pct
+FROM (SELECT *,
+        CASE WHEN customer_age_days < 0 THEN 'before signup' WHEN customer_age_days <= 30 THEN '0-30'
+             WHEN customer_age_days <= 90 THEN '31-90' WHEN customer_age_days <= 365 THEN '91-365'
+             WHEN customer_age_days > 365 THEN 'over 365' END AS age_band,
+        CASE WHEN customer_age_days < 0 THEN 1 WHEN customer_age_days <= 30 THEN 2
+             WHEN customer_age_days <= 90 THEN 3 WHEN customer_age_days <= 365 THEN 4
+             WHEN customer_age_days > 365 THEN 5 END AS band_order
+      FROM ({ALL_TIME_JOURNEYS_SQL}) a) b
+WHERE age_band IS NOT NULL
+GROUP BY age_band, band_order
+"""

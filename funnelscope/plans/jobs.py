@@ -535,3 +535,8 @@ def abandoned_checkout_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def rep_channel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel figures per (sales rep, channel) pair, with each rep's channels ranked by revenue."""
     return performance.rep_channel_matrix(all_time(spark, data_dir))
+
+
+def customer_age_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict conversion and revenue per band of customer age at order (days from signup)."""
+    return funnel.customer_age_conversion(all_time(spark, data_dir))

@@ -79,6 +79,7 @@ PAIRS = {
     "signup_cohort_conversion": (jobs.signup_cohort_conversion, R.SIGNUP_COHORT_CONVERSION_SQL),
     "abandoned_checkout_value": (jobs.abandoned_checkout_value, R.ABANDONED_CHECKOUT_VALUE_SQL),
     "rep_channel_matrix": (jobs.rep_channel_matrix, S.REP_CHANNEL_MATRIX_SQL),
+    "customer_age_conversion": (jobs.customer_age_conversion, R.CUSTOMER_AGE_CONVERSION_SQL),
     "stream_dedup_events": (jobs.stream_dedup_events, ST.STREAM_DEDUP_EVENTS_SQL),
     "stream_journey_state": (jobs.stream_journey_state, ST.STREAM_JOURNEY_STATE_SQL),
     "stream_status_counts": (jobs.stream_status_counts, ST.STREAM_STATUS_COUNTS_SQL),
