@@ -84,7 +84,8 @@ def _hits(own: DataFrame, benchmark: DataFrame, item_column: str, item_text_colu
 
     run = lambda hashes, s: F.struct(s["item"].alias("item"), _covered(hashes, s["item_hashes"], s["shift"]).alias("places"))
     extend = lambda hashes: F.struct(F.size(hashes).cast("long").alias("n_words"), F.transform("seeds", lambda s: run(hashes, s)).alias("runs"))
-    hits = own.join(seeds, _same(own, seeds)).select(own["id"], own["digest"], let(word_hashes(own["text"]), extend).alias("found"))
+    # The texts with seeds grow with the corpus, so they are merged, never broadcast.
+    hits = own.join(seeds.hint("merge"), _same(own, seeds)).select(own["id"], own["digest"], let(word_hashes(own["text"]), extend).alias("found"))
     hits = hits.select("id", "digest", "found.n_words", F.filter("found.runs", lambda r: F.size(r["places"]) > 0).alias("runs")).select(
         "id", "digest", "n_words",
         F.size(F.array_distinct(F.flatten("runs.places"))).cast("long").alias("n_hit"),
@@ -118,6 +119,6 @@ def is_contaminated() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with the columns of ``docs``."""
-    hits = _hits(_texts(docs, id_column, text_column), benchmark, item_column, item_text_column).where(is_contaminated()).select("id", "digest")
+    hits = _hits(_texts(docs, id_column, text_column), benchmark, item_column, item_text_column).where(is_contaminated()).select("id", "digest").hint("merge")
     digest = F.xxhash64(F.coalesce(docs[text_column].cast("string"), F.lit("")))
     return docs.join(hits, docs[id_column].eqNullSafe(hits["id"]) & (digest == hits["digest"]), "left_anti")

@@ -287,7 +287,7 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(np.diff(ends)), tokens], ["node", "size", "tokens"])
 
-    texts = own.select("text_key", "text").join(chosen, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
+    texts = own.select("text_key", "text").join(chosen.hint("merge"), "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
     sets = keep(texts.mapInArrow(build, "node bigint, size int, tokens array<bigint>").dropDuplicates(["node"]), "shingle-sets")
     labels = components(find_links(sets))
     grouped = classes.join(labels, "node", "left").select("node", "least", F.coalesce("label", "node").alias("label"))
@@ -326,7 +326,7 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     others = keep(marked.where("NOT stays").select("id", "text_key").distinct(), "copies")
     repeated = keep(marked.where("stays AND count > 1").select("id", "text_key").distinct(), "repeated-rows")
     same = lambda these: docs[id_column].eqNullSafe(these["id"]) & (F.xxhash64(_text(text_column)) == these["text_key"])
-    left = docs.join(others, same(others), "left_anti")
+    left = docs.join(others.hint("merge"), same(others), "left_anti")  # they grow with the corpus
     if repeated.isEmpty():
         return left
     return left.join(repeated, same(repeated), "left_anti").union(left.join(repeated, same(repeated), "left_semi").dropDuplicates([id_column, text_column]))

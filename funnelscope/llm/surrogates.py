@@ -47,8 +47,8 @@ SYLLABLES = {
     "cyrillic": ("ба да ка ла ма на ра са бе де ле ме не ре се те", "на", "н"),
     "greek": ("βα δα κα λα μα να ρα σα βε δε λε με νε ρε σε τε", "να", "νος"),
 }
-#: Draws after which a number may grow longer, should a format have no free values left.
-PATIENCE = 20
+#: Draws after which a value grows longer, should its format have no free values left, and after which there is no hope.
+PATIENCE, LAST = 4, 40
 
 
 def kind_of(value: Column) -> Column:
@@ -87,14 +87,14 @@ def _drawn(kind: Column, core: Column, draws: Column, seed: Column) -> Column:
     letter = lambda c, i: F.when(c.rlike("[0-9]"), pick("0123456789", i)).when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i)).otherwise(c)
     domain = F.regexp_extract(core, r"\.[a-z]+$", 0)
     local = F.substr(core, F.lit(1), F.char_length(core) - F.char_length(domain))
-    email = F.concat(F.array_join(F.transform(F.split(local, ""), letter), ""), domain)
+    longer = F.greatest(draws - PATIENCE, F.lit(0))
+    email = F.concat(F.array_join(F.transform(F.split(F.concat(F.repeat(F.lit("a"), longer), local), ""), letter), ""), domain)
 
     octets = [draw(F.lit(0), 89) + 11, *(draw(F.lit(i), 254) + 1 for i in (1, 2, 3))]
     address = F.concat_ws(".", *(o.cast("string") for o in octets))
 
     # A phone number keeps its country, other numbers their first digit.
     fixed = F.when((kind == "phone") & ~core.startswith("1"), 2).otherwise(1)
-    longer = F.greatest(draws - PATIENCE, F.lit(0))
     length = F.char_length(core) + longer
     digit = lambda i: F.when(i < fixed, F.substr(core, i + 1, F.lit(1)).cast("int")).otherwise(draw(i, 10))
     digits = F.transform(F.sequence(F.lit(0), length - 1), digit)
@@ -145,6 +145,8 @@ def redraws(parts: DataFrame, key: str) -> DataFrame | None:
         left = keep(left.join(won, ["kind", "core"], "left_anti"), "surrogates-left")
         if left.isEmpty():
             return moved
+        if draws == LAST:
+            raise ValueError("too many distinct values for their formats: no surrogates are left")
         taken, draws = taken.union(won.select("kind", "new")), draws + 1
 
 
