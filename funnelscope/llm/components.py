@@ -17,13 +17,12 @@ def components(links: DataFrame) -> DataFrame:
     shuffle; no component is ever gathered in one place.
     """
     edges = keep(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
-    labels = keep(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node"), "labels")
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("label"))
     while True:
         near = edges.join(labels, edges["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near"))
         best = labels.join(near, labels["node"] == near["a"]).select("node", "label", F.least("label", "near").alias("best"))
-        best = keep(best, "labels-near")
+        best = keep(best, "labels")
+        if best.where("label <> best").isEmpty():
+            return best.select("node", "label")
         onward = best.select(F.col("node").alias("best"), F.col("best").alias("next"))
-        moved = keep(best.join(onward, "best", "left").select("node", "label", F.least("best", "next").alias("new")), "labels-next")
-        if moved.where("label <> new").isEmpty():
-            return labels
-        labels = moved.select("node", F.col("new").alias("label"))
+        labels = best.select("node", "best").join(onward, "best", "left").select("node", F.least("best", "next").alias("label"))

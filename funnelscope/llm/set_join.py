@@ -43,7 +43,7 @@ BAND = 1.155
 #: Signatures are counted in so many bins to tell common ones.
 BINS = 1 << 20
 #: Rounds in which texts are compared with one of their group, before all pairs that are left.
-ROUNDS = 3
+ROUNDS = 2
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
 
@@ -195,8 +195,8 @@ def _each_set(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     return (values[a:b] for a, b in zip(ends, ends[1:]))
 
 
-def signatures(sets: DataFrame) -> DataFrame:
-    """(key, node, size, found, looks): each set's signatures, for being found, for looking, or both."""
+def signature_costs(sets: DataFrame) -> np.ndarray:
+    """How common signatures are, by bin: 1 for all but the clearly common ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BINS, np.int64)
@@ -211,19 +211,61 @@ def signatures(sets: DataFrame) -> DataFrame:
     cost = np.ones(BINS)
     for row in counts.where(F.col("n") > 8 * mean / BINS + 8).collect():  # an eighth of the bins at most
         cost[row["bin"]] = row["n"]
-    shared = sets.sparkSession.sparkContext.broadcast(cost)
+    return cost
+
+
+def signatures(sets: DataFrame, parts: int) -> DataFrame:
+    """(key, node, size, label, found, looks): the signatures that join sets of different labels.
+
+    A set has a signature for being found, for looking, or both. They travel
+    packed, many of one part of all keys in a row, and most end there.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(signature_costs(sets))
+    names = ["part", "keys", "roles", "counts", "nodes", "sizes", "labels"]
+
+    def packed(owners: list[tuple[int, int, int]], keys: list[np.ndarray], roles: list[np.ndarray]) -> pa.RecordBatch:
+        all_keys, all_roles = np.concatenate(keys), np.concatenate(roles)
+        part = ((all_keys >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
+        owner = np.repeat(np.arange(len(owners)), [len(k) for k in keys])
+        counts = np.bincount(part * len(owners) + owner, minlength=parts * len(owners)).astype(np.uint32).reshape(parts, -1)
+        order = np.argsort(part, kind="stable")
+        all_keys, all_roles, ends = all_keys[order], all_roles[order], counts.sum(axis=1).cumsum().tolist()
+        slices = list(zip([0, *ends], ends))
+        info = [np.array(x, np.int64).tobytes() for x in zip(*owners)]
+        columns = [[all_keys[a:b].tobytes() for a, b in slices], [all_roles[a:b].tobytes() for a, b in slices], [c.tobytes() for c in counts], *([x] * parts for x in info)]
+        return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], names)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners, keys, roles, total = [], [], [], 0
         for batch in batches:
-            for node, size, tokens in zip(batch.column("node").to_pylist(), batch.column("size").to_pylist(), _each_set(batch)):
+            for owner, tokens in zip(zip(*(batch.column(c).to_pylist() for c in ("node", "size", "label"))), _each_set(batch)):
                 a, b = np.unique(indexed(tokens)), np.unique(searched(tokens, shared.value))
-                keys = np.union1d(a, b)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), node)), pa.array(np.full(len(keys), size, np.int32)), pa.array(np.isin(keys, a)), pa.array(np.isin(keys, b))],
-                    ["key", "node", "size", "found", "looks"],
-                )
-
-    return sets.mapInArrow(sign, "key bigint, node bigint, size int, found boolean, looks boolean")
+                owners.append(owner)
+                keys.append(np.union1d(a, b))
+                roles.append((np.isin(keys[-1], a) + 2 * np.isin(keys[-1], b)).astype(np.uint8))
+                total += len(keys[-1])
+                if total > 1_000_000:
+                    yield packed(owners, keys, roles)
+                    owners, keys, roles, total = [], [], [], 0
+        if owners:
+            yield packed(owners, keys, roles)
+
+    def mixed(table: pa.Table) -> pa.Table:
+        column = lambda name, kind: [np.frombuffer(x, kind) for x in table[name].to_pylist()]
+        counts = column("counts", np.uint32)
+        keys, roles = np.concatenate(column("keys", np.uint64)), np.concatenate(column("roles", np.uint8))
+        node, size, label = (np.concatenate([np.repeat(x, c) for x, c in zip(column(name, np.int64), counts)]) for name in ("nodes", "sizes", "labels"))
+        order = np.argsort(keys)
+        keys, label = keys[order], label[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
+        differ = np.minimum.reduceat(label, starts) != np.maximum.reduceat(label, starts) if len(keys) else np.zeros(0, bool)
+        open_ = np.repeat(differ, np.diff(np.append(starts, len(keys))))
+        own = order[open_]
+        columns = [keys[open_].view(np.int64), node[own], size[own], label[open_], roles[own] & 1 > 0, roles[own] & 2 > 0]
+        return pa.table([pa.array(c) for c in columns], ["key", "node", "size", "label", "found", "looks"])
+
+    rows = sets.select("node", "size", "label", "tokens").mapInArrow(sign, "part bigint, " + ", ".join(f"{n} binary" for n in names[1:]))
+    return rows.groupBy("part").applyInArrow(mixed, "key bigint, node bigint, size bigint, label bigint, found boolean, looks boolean")
 
 
 def alike(size_a: Column, size_b: Column, both: Column) -> Column:
@@ -233,39 +275,55 @@ def alike(size_a: Column, size_b: Column, both: Column) -> Column:
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are alike."""
-    side = lambda x: sets.select(F.col("node").alias(x), F.col("tokens").alias(f"tokens_{x}"))
+    pairs = keep(pairs, "pairs")
+    nodes = keep(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
+    some = sets.join(nodes, "node", "left_semi")
+    side = lambda x: some.select(F.col("node").alias(x), F.col("tokens").alias(f"tokens_{x}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return both.where(alike(F.size("tokens_a"), F.size("tokens_b"), common)).select("a", "b")
 
 
-def find_links(sets: DataFrame) -> DataFrame:
+def _near_in_size(a: Column, b: Column) -> Column:
+    return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (F.greatest(a, b) >= 3)
+
+
+def _compare_with_one(rows: DataFrame, sets: DataFrame, links: DataFrame, rounds: int) -> tuple[DataFrame, DataFrame | None]:
+    """Links with those found between each set and one that shares a key, and the rows whose keys may still join different groups; None where there are none."""
+    for turn in range(rounds):
+        hub = F.min_by(F.struct("node", "size", "label"), F.xxhash64("node", F.lit(turn))).alias("hub")
+        mixed = keep(rows.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), hub).where("lo <> hi").select("key", "hub"), "common-keys")
+        if mixed.isEmpty():
+            return links, None
+        rows = keep(rows.join(mixed, "key"), "open-rows")
+        near = rows.where((F.col("label") != F.col("hub.label")) & _near_in_size(F.col("size"), F.col("hub.size")))
+        pairs = near.groupBy(F.col("node").alias("a")).agg(F.min_by("hub.node", F.xxhash64("hub.node", F.lit(turn))).alias("b"))
+        links = keep(links.union(verified(pairs, sets)), "links-so-far")
+        rows = _labelled(rows.drop("hub", "label"), links)
+    return links, rows
+
+
+def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    return rows.join(components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def find_links(sets: DataFrame, parts: int) -> DataFrame:
     """Links (a, b) between alike sets: enough to connect whatever is alike, not every pair.
 
-    ``sets`` has ``node``, ``size`` and ``tokens`` (distinct hashes).
+    ``sets`` has ``node``, ``size`` and ``tokens`` (sorted distinct hashes).
     """
-    sizes = lambda a, b: (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (F.greatest(a, b) >= 3)
-    open_ = keep(signatures(sets).withColumn("label", F.col("node")), "signatures")
     links = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
-    for turn in range(ROUNDS + 1):
-        # Only signatures that join texts not yet connected matter.
-        mixed = open_.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.min_by(F.struct("node", "size", "label"), F.xxhash64("node", F.lit(turn))).alias("hub"))
-        mixed = keep(mixed.where("lo <> hi").select("key", "hub"), "common-signatures")
-        open_ = keep(open_.join(mixed, "key"), "open-signatures")
-        if open_.isEmpty():
-            break
-        if turn < ROUNDS:
-            near = open_.where((F.col("label") != F.col("hub.label")) & sizes(F.col("size"), F.col("hub.size")))
-            pairs = near.groupBy(F.col("node").alias("a")).agg(F.min_by("hub.node", F.xxhash64("hub.node", F.lit(turn))).alias("b"))
-        else:
-            one = open_.where("looks").select("key", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("label").alias("label_a"))
-            two = open_.where("found").select("key", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("label").alias("label_b"))
-            pairs = one.join(two, "key").where((F.col("label_a") != F.col("label_b")) & (F.col("size_a") <= F.col("size_b")) & sizes(F.col("size_a"), F.col("size_b"))).select("a", "b").distinct()
-        links = keep(links.union(verified(pairs, sets)), "similar")
-        if turn < ROUNDS:
-            labels = components(links)
-            open_ = open_.drop("hub", "label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    return links
+    # Most copies share one of their first hashes. Connecting them now leaves few signatures that matter.
+    first = sets.select("node", "size", F.col("node").alias("label"), F.explode(F.slice("tokens", 1, 4)).alias("key"))
+    links, _ = _compare_with_one(first, sets, links, 1)
+    rows = keep(signatures(_labelled(sets, links), parts), "signatures")
+    links, rows = _compare_with_one(rows, sets, links, ROUNDS)
+    if rows is None:
+        return links
+    side = lambda role, x: rows.where(role).select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "label")))
+    pairs = side("looks", "a").join(side("found", "b"), "key").where("label_a <> label_b AND size_a <= size_b").where(_near_in_size(F.col("size_a"), F.col("size_b")))
+    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return keep(links.union(verified(pairs, sets)), "links-found")
 
 
 def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -278,6 +336,8 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
     classes = keep(rows.where("size > 0").groupBy("node").agg(F.min("id").alias("least"), F.min("text_key").alias("text_key"), F.max((4 * F.col("shared") >= 3 * F.col("size")) & (F.col("size") >= 3)).alias("open")), "equal-sets")
     chosen = keep(classes.where("open").select("text_key").distinct(), "open-texts")
+    # Half of each key is enough to pass over nearly all other texts, and Spark can broadcast it for longer.
+    brief = keep(chosen.select(F.shiftright("text_key", 32).cast("int").alias("brief")).distinct(), "open-texts-brief")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
@@ -287,9 +347,10 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(np.diff(ends)), tokens], ["node", "size", "tokens"])
 
-    texts = own.select("text_key", "text").join(chosen.hint("merge"), "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
-    sets = keep(texts.mapInArrow(build, "node bigint, size int, tokens array<bigint>").dropDuplicates(["node"]), "shingle-sets")
-    labels = components(find_links(sets))
+    texts = own.select("text_key", "text").join(brief, F.shiftright("text_key", 32).cast("int") == F.col("brief"), "left_semi")
+    texts = texts.join(chosen.hint("merge"), "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
+    sets = keep(texts.mapInArrow(build, "node bigint, size int, tokens array<bigint>"), "shingle-sets")
+    labels = components(find_links(sets, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     grouped = classes.join(labels, "node", "left").select("node", "least", F.coalesce("label", "node").alias("label"))
     least = grouped.groupBy("label").agg(F.min("least").alias("component_id"))
     named = keep(grouped.join(least, "label").select("node", "label", "component_id"), "components")
