@@ -41,7 +41,7 @@ SHINGLE = 5
 #: Sizes of a band grow by this factor.
 BAND = 1.155
 #: Signatures are counted in so many bins to tell common ones.
-BINS = 1 << 20
+BINS = 1 << 16
 #: Rounds in which texts are compared with one of their group, before all pairs that are left.
 ROUNDS = 2
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
@@ -170,7 +170,7 @@ def searched(tokens: np.ndarray, cost: np.ndarray) -> np.ndarray:
     for band in range(int(np.searchsorted(BANDS, size, side="right")) - 1, int(np.searchsorted(BANDS, most, side="right"))):
         count, segment, mixed, sums = _segments(tokens, band)
         differences = (size + min(most, int(BANDS[band + 1]) - 1)) // 7
-        price = lambda keys: cost[(keys >> np.uint64(44)).astype(np.int64)]
+        price = lambda keys: cost[(keys >> np.uint64(48)).astype(np.int64)]
         plain, less = _keys(sums, np.arange(count), band, 0), _keys(sums[segment] - mixed, segment, band, 0)
         more = _keys(sums, np.arange(count), band, 1)
         alone = price(plain)
@@ -202,7 +202,7 @@ def signature_costs(sets: DataFrame) -> np.ndarray:
         total = np.zeros(BINS, np.int64)
         for batch in batches:
             for tokens in _each_set(batch):
-                np.add.at(total, (indexed(tokens) >> np.uint64(44)).astype(np.int64), 1)
+                np.add.at(total, (indexed(tokens) >> np.uint64(48)).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bin", "n"])
 
