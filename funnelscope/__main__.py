@@ -50,7 +50,7 @@ def main(argv=None) -> int:
     spark = build_session(args.master)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.write:
-        write_report(result, args.write, args.format, single_file=False)
+        write_report(result, args.write, args.format)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -26,7 +26,6 @@ from funnelscope.functions.expressions import (
     micros_between,
     round_half_even,
 )
-from funnelscope.functions.quantiles import exact_quantiles
 from funnelscope.session import materialize
 from funnelscope.sources.events import ATTRIBUTE_COLUMNS, PRICE_COLUMNS
 
@@ -183,10 +182,9 @@ def journey_pricing(journeys: DataFrame, uplift: float = 1.05) -> DataFrame:
 
 def discount_threshold(journeys: DataFrame, q: float = 0.9) -> DataFrame:
     """One row: the ``q`` quantile of positive (masked) discounts, 0 when none is positive."""
-    positive = journeys.select(F.when(F.col("discount") > 0, F.col("discount")).alias("positive_discount"))
-    return exact_quantiles(positive, "positive_discount", [q]).select(
-        F.coalesce(F.col("q0"), F.lit(0.0)).alias("discount_threshold")
-    )
+    positive = F.when(F.col("discount") > 0, F.col("discount"))
+    # Discounts are amounts in cents: equal ones share a counter, so one aggregate holds them all.
+    return journeys.select(F.coalesce(F.percentile(positive, F.lit(q)), F.lit(0.0)).alias("discount_threshold"))
 
 
 def high_discount_flag(journeys: DataFrame, q: float = 0.9, threshold: DataFrame | None = None) -> DataFrame:

@@ -143,7 +143,7 @@ q AS (SELECT stage, n, {list_quantile_sql('s', '0.25')} AS q1, {list_quantile_sq
              {list_quantile_sql('s', '0.75')} AS q3
       FROM (SELECT stage, count(*) AS n, list_sort(list(hours)) AS s FROM t GROUP BY stage) g),
 f AS (SELECT *, q3 - q1 AS iqr, q1 - CAST(1.5 AS DOUBLE) * (q3 - q1) AS lf, q3 + CAST(1.5 AS DOUBLE) * (q3 - q1) AS hf FROM q)
-SELECT f.stage, f.n, f.q1, f.median, f.q3, f.iqr,
+SELECT f.stage, f.n, f.q1, f.median, f.q3,
   min(t.hours) FILTER (WHERE t.hours >= f.lf) AS lower_whisker,
   max(t.hours) FILTER (WHERE t.hours <= f.hf) AS upper_whisker,
   count(*) FILTER (WHERE t.hours < f.lf OR t.hours > f.hf) AS outliers

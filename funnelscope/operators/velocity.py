@@ -76,6 +76,7 @@ def velocity_box_stats(buyers: DataFrame) -> DataFrame:
             F.max(F.when(h <= high_fence, h)).alias("upper_whisker"),
             F.count_if((h < low_fence) | (h > high_fence)).cast("bigint").alias("outliers"),
         )
+        .drop("iqr")
     )
 
 

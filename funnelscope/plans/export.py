@@ -1,9 +1,9 @@
 """Write the all-time report tables as Parquet and CSV, one folder per report and format.
 
 The prepared journeys are computed once and stored; every report then reads
-the stored table instead of recomputing journeys from raw events. Each write
-is a new version of its table (``sources.tables``): a rerun replaces what
-readers see, and no earlier file is deleted.
+the stored table instead of recomputing journeys from raw events. Any reader
+finds the tables under the given folder. Nothing is overwritten: a later export
+goes to a folder of its own.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import filters, funnel, performance, revenue, scenario, velocity
-from funnelscope.sources.tables import latest_version, read_versioned, write_versioned
 
 EXPORT_FORMATS = ("parquet", "csv")
 
@@ -44,25 +43,11 @@ def report_builders(scenarios: DataFrame) -> dict[str, Callable[[DataFrame], Dat
 CSV_WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_report(df: DataFrame, path: str, fmt: str, single_file: bool = True) -> str:
-    """Write ``df`` as a new version of the table at ``path``; CSV gets a header line.
-
-    Reports are small and are written as one file each; pass
-    ``single_file=False`` for a large result, which is then written by every
-    task in parallel. Nothing earlier is deleted: readers see the newest
-    version (``read_report``).
-    """
+def write_report(df: DataFrame, path: str, fmt: str) -> None:
+    """Write ``df`` to ``path``, which must not exist yet; CSV gets a header line."""
     if fmt not in EXPORT_FORMATS:
         raise ValueError(f"unknown export format: {fmt!r}")
-    options = CSV_WRITE_OPTIONS if fmt == "csv" else None
-    return write_versioned(df, path, fmt, options=options, single_file=single_file)
-
-
-def read_report(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The newest version written by ``write_report``; CSV columns read as text."""
-    _, fmt = latest_version(spark, path)
-    options = {"header": True} if fmt == "csv" else None
-    return read_versioned(spark, path, options=options, schema=schema)
+    df.write.mode("errorifexists").format(fmt).options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {})).save(path)
 
 
 def export_report_tables(spark: SparkSession, journeys: DataFrame, scenarios: DataFrame, out: str) -> DataFrame:
@@ -72,7 +57,7 @@ def export_report_tables(spark: SparkSession, journeys: DataFrame, scenarios: Da
         report = build(journeys)
         parquet_path = f"{out.rstrip('/')}/{name}/parquet"
         write_report(report, parquet_path, "parquet")
-        stored = read_report(spark, parquet_path)
+        stored = spark.read.parquet(parquet_path)
         rows = stored.count()
         results.append((name, "parquet", rows))
         write_report(stored, f"{out.rstrip('/')}/{name}/csv", "csv")

@@ -24,9 +24,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from funnelscope.operators.journey import JOURNEY_COLUMNS, MAX_TIME_COLUMNS
+from funnelscope.session import path_exists
 from funnelscope.sources.events import ATTRIBUTE_COLUMNS, PRICE_COLUMNS
 
 MAX_COLUMNS = MAX_TIME_COLUMNS + PRICE_COLUMNS
@@ -75,16 +75,15 @@ class JourneyStore:
         self.root = root.rstrip("/")
 
     def _progress(self) -> DataFrame | None:
-        try:
-            return self.spark.read.option("recursiveFileLookup", True).parquet(f"{self.root}/progress")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.root}/progress"):
             return None
+        return self.spark.read.option("recursiveFileLookup", True).parquet(f"{self.root}/progress")
 
     def _latest(self):
         progress = self._progress()
         if progress is None:
             return None
-        row = progress.agg(F.max_by(F.struct("version", "last_day", "state_path"), "version").alias("p")).first()
+        row = progress.agg(F.max_by(F.struct("version", "last_day", "last_time", "state_path"), "version").alias("p")).first()
         return None if row is None else row["p"]
 
     def current(self) -> tuple[int, dt.date | None]:
@@ -94,6 +93,11 @@ class JourneyStore:
             return 0, None
         return int(latest["version"]), latest["last_day"]
 
+    def last_time(self) -> dt.datetime | None:
+        """The latest arrival time among the merged events."""
+        latest = self._latest()
+        return None if latest is None else latest["last_time"]
+
     def state(self, version: int) -> DataFrame | None:
         """State of the latest commit (``version`` must be the current one); None when empty."""
         latest = self._latest()
@@ -103,12 +107,12 @@ class JourneyStore:
             raise ValueError(f"version {version} is not the current version of {self.root}")
         return self.spark.read.parquet(latest["state_path"])
 
-    def commit(self, version: int, state: DataFrame, last_day: dt.date) -> None:
+    def commit(self, version: int, state: DataFrame, last_day: dt.date, last_time: dt.datetime | None) -> None:
         name = f"{version:012d}-{uuid.uuid4().hex[:12]}"
         state_path = f"{self.root}/state/{name}"
         state.write.mode("errorifexists").parquet(state_path)
         record = self.spark.createDataFrame(
-            [(version, last_day, state_path)], "version bigint, last_day date, state_path string"
+            [(version, last_day, last_time, state_path)], "version bigint, last_day date, last_time timestamp_ntz, state_path string"
         )
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/progress/{name}")
 
@@ -128,7 +132,7 @@ def pending_days(events: DataFrame, after: dt.date | None, until: dt.date | None
     """Distinct ingest days still to merge (one small row per calendar day)."""
     days = events.select(ingest_day().alias("day")).distinct()
     if after is not None:
-        days = days.where(F.col("day") > F.lit(after))
+        days = days.where(F.col("day") >= F.lit(after))
     if until is not None:
         days = days.where(F.col("day") <= F.lit(until))
     return [r["day"] for r in days.orderBy("day").collect()]
@@ -138,9 +142,11 @@ def merge_day_range(store: JourneyStore, events: DataFrame, first: dt.date, last
     """Merge the events ingested from ``first`` to ``last`` (inclusive) as one batch."""
     version, done_until = store.current()
     day = ingest_day()
-    batch = batch_state(events.where((day >= F.lit(first)) & (day <= F.lit(last))))
+    arrived = events.where((day >= F.lit(first)) & (day <= F.lit(last)))
+    batch = batch_state(arrived)
+    times = [t for t in (store.last_time(), arrived.agg(F.max("ingested_at")).first()[0]) if t is not None]
     covered = last if done_until is None else max(done_until, last)
-    store.commit(version + 1, merge_states(store.state(version), batch), covered)
+    store.commit(version + 1, merge_states(store.state(version), batch), covered, max(times, default=None))
     return version + 1
 
 
@@ -150,12 +156,18 @@ def run_incremental(
     until: dt.date | None = None,
     days_per_merge: int | None = 1,
 ) -> int:
-    """Merge every ingest day after the store's last one, in ascending order.
+    """Merge every ingest day from the store's last one on, in ascending order.
+
+    The last day is merged again where events have arrived since: it may have
+    been under way, and merging an event twice changes nothing.
 
     ``days_per_merge`` days are upserted per commit (``None``: all pending days
     in one commit). Returns the number of commits made.
     """
     _, last = store.current()
+    since = store.last_time()
+    if since is not None and events.where(F.col("ingested_at") > F.lit(since).cast("timestamp_ntz")).isEmpty():
+        return 0
     days = pending_days(events, last, until)
     if not days:
         return 0

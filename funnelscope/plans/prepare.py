@@ -1,9 +1,7 @@
 """The main job: raw funnel events to the persisted prepared-journey table.
 
 The table is written partitioned by ``order_month``, so reports filtered on
-a period read only the months they need. Each run writes a new version of
-the table (see ``sources.tables``), so a rerun replaces the table whole for its
-readers without deleting earlier files.
+a period read only the months they need. Each run writes a folder of its own.
 Re-delivered copies of an event are absorbed by the journey collapse (its
 maximum and first-by-event-number reducers give the same row with or without
 a copy), which saves a shuffle of every event on its event number.
@@ -12,20 +10,21 @@ a copy), which saves a shuffle of every event on its event number.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelscope.operators.journey import PREPARED_COLUMNS, prepare_journeys
-from funnelscope.sources.tables import read_versioned, write_versioned
 from funnelscope.sources.events import read_funnel_events, typed_events
 
 
-def write_prepared_journeys(events: DataFrame, as_of, path: str) -> str:
-    """Compute prepared journeys from typed events as a new version of the table at ``path``."""
-    return write_versioned(prepare_journeys(events, as_of), path, partition_by=["order_month"])
+def write_prepared_journeys(events: DataFrame, as_of, path: str) -> None:
+    """Compute prepared journeys from typed events and write them to ``path``, which must not exist yet."""
+    journeys = prepare_journeys(events, as_of).hint("rebalance", F.col("order_month"))  # few files for each month
+    journeys.write.mode("errorifexists").partitionBy("order_month").parquet(path)
 
 
 def read_prepared_journeys(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of the stored table, columns in their usual order."""
-    return read_versioned(spark, path).select(*PREPARED_COLUMNS)
+    """The stored table, columns in their usual order."""
+    return spark.read.parquet(path).withColumn("order_month", F.col("order_month").cast("string")).select(*PREPARED_COLUMNS)
 
 
 def build_prepared_journeys(spark: SparkSession, data_dir: str, as_of, path: str) -> DataFrame:

@@ -27,9 +27,6 @@ STREAM_STAGES = (
     ("purchase", "purchase_at"),
 )
 
-# Events may arrive this long after they happened and still be counted.
-LATENESS = "31 days"
-
 
 def _folders(work: str) -> tuple[str, str]:
     return f"{work.rstrip('/')}/output", f"{work.rstrip('/')}/checkpoint"
@@ -52,8 +49,8 @@ def stream_dedup_events(spark: SparkSession, source_dir: str, work: str, **sourc
 
 
 def journey_updates(stream: DataFrame) -> DataFrame:
-    """Streaming per-customer journey state (update mode), copies dropped by event number."""
-    return batch_state(dedup_by_event(typed_events(stream)))
+    """Streaming per-customer journey state (update mode); a copy of an event changes nothing in it."""
+    return batch_state(typed_events(stream))
 
 
 def stream_journey_state(spark: SparkSession, source_dir: str, work: str, **source) -> DataFrame:
@@ -125,11 +122,11 @@ def stream_running_funnel(spark: SparkSession, source_dir: str, work: str, **sou
 # Hourly stage counts by event time ----------------------------------------------------
 
 
-def hourly_stage_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def hourly_stage_updates(stream: DataFrame) -> DataFrame:
     """Streaming per-(hour, stage, customer) event counts by event time.
 
     One row per stage an event sets; copies are dropped by (event number,
-    stage, time). The watermark trails the latest stage time by ``lateness``.
+    stage, time). No row is too late to count.
     """
     typed = typed_events(stream)
     items = [F.struct(F.lit(stage).alias("stage"), F.col(c).alias("at")) for stage, c in STREAM_STAGES]
@@ -138,7 +135,6 @@ def hourly_stage_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFra
         .select("event_seq", "customer_id", "r.stage", "r.at")
         .where(F.col("at").isNotNull())
         .withColumn("_t", clock("at"))
-        .withWatermark("_t", lateness)
         .dropDuplicates(["event_seq", "stage", "_t"])
     )
     return rows.groupBy(F.window("_t", "1 hour").alias("w"), "stage", "customer_id").agg(
@@ -166,7 +162,7 @@ def stream_hourly_stage_counts(spark: SparkSession, source_dir: str, work: str,
 
 def late_arrival_updates(stream: DataFrame) -> DataFrame:
     """Streaming per-ingest-day counts of events and of those over a day late."""
-    typed = dedup_by_event(typed_events(stream))
+    typed = dedup_by_event(typed_events(stream)).withColumn("_arrival", clock("ingested_at"))
     event_time = F.greatest(*[F.col(c) for _, c in STREAM_STAGES])
     delay = micros_between(event_time, F.col("ingested_at"))
     rows = typed.select("_arrival", delay.alias("delay_us")).where(F.col("delay_us").isNotNull())

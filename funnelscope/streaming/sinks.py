@@ -17,7 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
+
+from funnelscope.session import path_exists
 
 
 def batch_writer(out: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -38,10 +39,10 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(out).drop("attempt")
-    except AnalysisException:
+    """The rows of all batches; none where no batch has been written yet. Other read errors are raised."""
+    if not path_exists(spark, out):
         return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.read.parquet(out).drop("attempt")
 
 
 def latest_rows(df: DataFrame, keys) -> DataFrame:

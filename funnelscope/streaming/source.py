@@ -44,11 +44,11 @@ def event_stream(
     file_glob: str = "funnel_events.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the event files of ``source_dir`` whose names match ``file_glob``, in arrival order."""
-    reader = spark.readStream.schema(RAW_EVENT_SCHEMA).option("pathGlobFilter", file_glob)
+    """Stream the event table in ``source_dir``: the files that match ``file_glob``, or those in folders that do."""
+    reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
 
 
 def clock(naive_time: str | Column) -> Column:
@@ -62,16 +62,10 @@ def naive(instant: str | Column) -> Column:
     return instant_to_naive(col_of(instant))
 
 
-def dedup_by_event(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Pass each event number once, at its first arrival.
+def dedup_by_event(stream: DataFrame) -> DataFrame:
+    """Pass each event number once, at its first arrival, however late it comes.
 
-    Copies of an event carry its original arrival time, so the state key is
-    (event number, arrival clock) and the watermark on the arrival clock
-    lets Spark evict old keys; a copy arriving after its key was evicted is
-    behind the watermark and dropped as late.
+    The event numbers seen stay in the stream's state. A watermark would bound
+    it, but would also drop first arrivals whenever files come out of order.
     """
-    return (
-        stream.withColumn("_arrival", clock("ingested_at"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicates(["event_seq", "_arrival"])
-    )
+    return stream.dropDuplicates(["event_seq"])

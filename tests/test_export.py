@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from funnelscope.plans import export, jobs
 
 
@@ -15,13 +18,14 @@ def test_round_trip(spark, small_dir):
     for name, build in export.report_builders(jobs.scenarios(spark, small_dir)).items():
         report = build(v)
         want = sorted(tuple(r) for r in report.collect())
-        back = export.read_report(spark, f"{out}/{name}/parquet")
+        back = spark.read.parquet(f"{out}/{name}/parquet")
         assert sorted(tuple(r) for r in back.collect()) == want
         text = report.selectExpr(*[f"cast(`{c}` as string)" for c in report.columns])
-        csv_back = export.read_report(spark, f"{out}/{name}/csv")
+        csv_back = spark.read.option("header", True).csv(f"{out}/{name}/csv")
         assert list(csv_back.columns) == report.columns
         assert sorted(tuple(r) for r in csv_back.collect()) == sorted(tuple(r) for r in text.collect())
         assert summary[(name, "parquet")] == summary[(name, "csv")] == len(want)
-    # A rerun replaces what readers see; the earlier version stays on disk.
-    jobs.export_report_tables(spark, small_dir, out)
-    assert export.read_report(spark, f"{out}/funnel_breakdown/parquet").count() == 4
+    # Nothing is overwritten: a second export to the same folder stops, and the tables stay.
+    with pytest.raises(AnalysisException):
+        jobs.export_report_tables(spark, small_dir, out)
+    assert spark.read.parquet(f"{out}/funnel_breakdown/parquet").count() == 4

@@ -29,6 +29,17 @@ def test_day_batches_then_resume(spark, small_dir):
     events.unpersist()
 
 
+def test_resume_within_a_day(spark, small_dir):
+    """A merge that stopped at noon takes the rest of that day when it goes on."""
+    events = typed_events(read_funnel_events(spark, small_dir, with_ingest_time=True)).cache()
+    noon = incremental.pending_days(events, None)[200]
+    store = incremental.JourneyStore(spark, tempfile.mkdtemp(prefix="journey-store-"))
+    incremental.run_incremental(store, events.where(f"ingested_at < timestamp_ntz'{noon} 12:00:00'"), days_per_merge=None)
+    incremental.run_incremental(store, events, days_per_merge=None)
+    assert differences(spark_rows(store.journeys()), spark_rows(journey.customer_journey(events))) == []
+    events.unpersist()
+
+
 def test_late_event_replaces_first_value(spark):
     rows = [(10, 1, "2024-01-02 00:00:00", "late-rep"), (5, 1, "2024-01-03 00:00:00", "early-rep")]
     events = spark.createDataFrame(rows, "event_seq bigint, customer_id bigint, ingested_at string, sales_rep string")

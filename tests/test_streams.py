@@ -25,20 +25,24 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def split_source(small_dir):
-    """The small event table cut into 5 files in file order, one micro-batch each."""
+    """The small event table as a folder of 5 part files that arrive out of order, one micro-batch each."""
     table = pq.read_table(os.path.join(small_dir, "funnel_events.parquet"))
-    folder = tempfile.mkdtemp(prefix="funnel-stream-")
+    source = tempfile.mkdtemp(prefix="funnel-stream-")
+    folder = os.path.join(source, "funnel_events.parquet")
+    os.mkdir(folder)
     step = (table.num_rows + 4) // 5
-    for i in range(5):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
-    return folder
+    for when, i in enumerate([3, 0, 4, 2, 1]):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + when, 1_700_000_000 + when))
+    return source
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_micro_batches_match_whole_table(spark, small_dir, split_source, name):
     job, statement, extra = JOBS[name]
     work = tempfile.mkdtemp(prefix=f"stream-{name}-")
-    got = job(spark, split_source, work, file_glob="part-*.parquet", max_files_per_trigger=1, **extra)
+    got = job(spark, split_source, work, max_files_per_trigger=1, **extra)
     assert differences(spark_rows(got), run_duck(small_dir, statement)) == []
 
 
@@ -47,11 +51,13 @@ def test_restart_continues(spark, small_dir, split_source, name):
     job, statement, extra = JOBS[name]
     source = tempfile.mkdtemp(prefix="stream-restart-src-")
     work = tempfile.mkdtemp(prefix=f"stream-restart-{name}-")
-    files = sorted(f for f in os.listdir(split_source) if f.endswith(".parquet"))
+    parts, table = os.path.join(split_source, "funnel_events.parquet"), os.path.join(source, "funnel_events.parquet")
+    os.mkdir(table)
+    files = sorted(os.listdir(parts), reverse=True)
     for f in files[:2]:
-        shutil.copy(os.path.join(split_source, f), source)
-    job(spark, source, work, file_glob="part-*.parquet", max_files_per_trigger=1, **extra)
+        shutil.copy(os.path.join(parts, f), table)
+    job(spark, source, work, max_files_per_trigger=1, **extra)
     for f in files[2:]:
-        shutil.copy(os.path.join(split_source, f), source)
-    got = job(spark, source, work, file_glob="part-*.parquet", max_files_per_trigger=2, **extra)
+        shutil.copy(os.path.join(parts, f), table)
+    got = job(spark, source, work, max_files_per_trigger=2, **extra)
     assert differences(spark_rows(got), run_duck(small_dir, statement)) == []
