@@ -90,7 +90,7 @@ def _hits(own: DataFrame, benchmark: DataFrame, item_column: str, item_text_colu
         "id", "digest", "n_words",
         F.size(F.array_distinct(F.flatten("runs.places"))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct("runs.item")).alias("items"),
-    )
+    )
     return keep(hits.where("n_hit > 0").distinct(), "benchmark-hits")
 
 
@@ -109,7 +109,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_column: str =
         counts["id"].alias(id_column), "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-    )
+    )
 
 
 def is_contaminated() -> Column:

@@ -46,7 +46,7 @@ class ByteGRU:
                 ("in1", 0.3, (256, 3 * hidden)), ("re1", scale, (hidden, 3 * hidden)),
                 ("out", scale, (2 * hidden + 1, len(languages))),
             )
-        }
+        }
 
     def _run(self, text: np.ndarray, way: int) -> tuple[np.ndarray, list]:
         """States at each position of equally long words, (length, words, hidden), and what backpropagation needs."""

@@ -94,7 +94,7 @@ def count_shared(docs: DataFrame, parts: int) -> DataFrame:
                 [pa.array(range(parts), pa.int64()), pa.array([chunk] * parts, pa.int64()),
                  pa.array([lower[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary()), pa.array([c.tobytes() for c in counts], pa.binary()), *empty],
                 ["part", "chunk", "values", "counts", "ids", "keys", "sizes", "nodes"],
-            )
+            )
 
     def count(table: pa.Table) -> pa.Table:
         """Within one part: for each chunk, how many of each document's shingles occur in two documents or more."""

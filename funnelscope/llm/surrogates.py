@@ -58,7 +58,7 @@ def kind_of(value: Column) -> Column:
         F.when(value.contains("@"), "email").when(value.rlike(r"^\p{L}"), "name")
         .when(value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), "address").when(value.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "id")
         .when(value.rlike(r"^[+(]") | (digits <= 10), "phone").otherwise("card")
-    )
+    )
 
 
 def parts_of(value: Column) -> Column:

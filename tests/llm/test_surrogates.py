@@ -19,7 +19,7 @@ def test_kinds_and_formats(spark):
         spark,
         ["to a.b1@site7.example.com!", "A.B1@SITE7.example.com", "4565410125667261", "4565-4101-2566-7261", "+1 (619) 555-0053 4565410125667261", "at 10.2.3.4.",
          "Mrs Anna Smith met Mr. Smith", "no data, 12 or 3.4", None, "version 1.2.3"],
-    )
+    )
     assert mail[1] == 1 and "a.b1" not in mail[0] and mail[0].startswith("to ") and mail[0].endswith(".com!")
     assert upper[0] == mail[0][3:-1]
     assert card[0][0] == "4" and len(card[0]) == 16 and card[0] != "4565410125667261" and checksum(card[0]) == 0
