@@ -273,9 +273,36 @@ def alike(size_a: Column, size_b: Column, both: Column) -> Column:
     return 7 * both >= 3 * (size_a + size_b)
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """At least one bit for each element: whether an odd number of elements fall on it.
+
+    Two sketches differ in no more bits than their sets do in elements.
+    """
+    words = 1 << max(0, (len(tokens) - 1).bit_length() - 6)
+    mixed = _mix(tokens ^ _ODD[0])
+    bits = np.zeros(words, np.uint64)
+    np.bitwise_xor.at(bits, (mixed >> np.uint64(6)).astype(np.int64) & (words - 1), np.uint64(1) << (mixed & np.uint64(63)))
+    return bits
+
+
+def maybe_alike(size_a: Column, size_b: Column, sketch_a: Column, sketch_b: Column) -> Column:
+    """False only where the sketches show that two sets differ in too many elements."""
+    words = F.least(F.size(sketch_a), F.size(sketch_b))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    # Sizes near each other make one sketch twice as long as the other at most.
+    folded = lambda x: F.when(F.size(x) > words, F.zip_with(F.slice(x, 1, words), F.slice(x, words + 1, words), xor)).otherwise(x)
+    differ = F.aggregate(F.zip_with(folded(sketch_a), folded(sketch_b), xor), F.lit(0), lambda n, x: n + F.bit_count(x))
+    return 7 * differ <= size_a + size_b
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are alike."""
-    pairs = keep(pairs, "pairs")
+    """The pairs (a, b), near each other in size, whose whole sets are alike.
+
+    Sketches rule out nearly all others before whole sets are sent.
+    """
+    brief = lambda x: sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+    pairs = pairs.join(brief("a"), "a").join(brief("b"), "b").where(maybe_alike(*map(F.col, ("size_a", "size_b", "sketch_a", "sketch_b"))))
+    pairs = keep(pairs.select("a", "b"), "pairs")
     nodes = keep(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
     some = sets.join(nodes, "node", "left_semi")
     side = lambda x: some.select(F.col("node").alias(x), F.col("tokens").alias(f"tokens_{x}"))
@@ -310,7 +337,7 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
 def find_links(sets: DataFrame, parts: int) -> DataFrame:
     """Links (a, b) between alike sets: enough to connect whatever is alike, not every pair.
 
-    ``sets`` has ``node``, ``size`` and ``tokens`` (sorted distinct hashes).
+    ``sets`` has ``node``, ``size``, ``tokens`` (sorted distinct hashes) and ``sketch``.
     """
     links = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
     # Most copies share one of their first hashes. Connecting them now leaves few signatures that matter.
@@ -345,11 +372,12 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets]
             ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(np.diff(ends)), tokens], ["node", "size", "tokens"])
+            sketches = pa.array([sketch(s).view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(np.diff(ends)), tokens, sketches], ["node", "size", "tokens", "sketch"])
 
     texts = own.select("text_key", "text").join(brief, F.shiftright("text_key", 32).cast("int") == F.col("brief"), "left_semi")
     texts = texts.join(chosen.hint("merge"), "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
-    sets = keep(texts.mapInArrow(build, "node bigint, size int, tokens array<bigint>"), "shingle-sets")
+    sets = keep(texts.mapInArrow(build, "node bigint, size int, tokens array<bigint>, sketch array<bigint>"), "shingle-sets")
     labels = components(find_links(sets, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     grouped = classes.join(labels, "node", "left").select("node", "least", F.coalesce("label", "node").alias("label"))
     least = grouped.groupBy("label").agg(F.min("least").alias("component_id"))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from funnelscope.llm import set_join
 
@@ -60,3 +61,16 @@ def test_signatures_meet_whatever_is_left_out(common):
             if len(small) and 7 * both >= 3 * (len(small) + len(large)):
                 cost = draw.integers(1, 10 ** (1 + common), set_join.BINS).astype(float)
                 assert len(np.intersect1d(set_join.searched(small, cost), set_join.indexed(large)))
+
+
+def test_sketches_pass_every_alike_pair(spark):
+    draw, rows = np.random.default_rng(4), []
+    for size in (1, 3, 60, 64, 65, 85, 130, 700):
+        for _ in range(12):
+            tokens = np.unique(draw.integers(0, 2**63, 2 * size).astype(np.uint64))
+            gone, extra = draw.integers(0, 1 + size // 4, 2)
+            small, large = tokens[gone:size], tokens[: size + extra]
+            rows.append((len(small), len(large), len(np.intersect1d(small, large)), *(set_join.sketch(x).view(np.int64).tolist() for x in (small, large))))
+    pairs = spark.createDataFrame(rows, "a int, b int, both int, x array<bigint>, y array<bigint>").where(set_join.alike(F.col("a"), F.col("b"), F.col("both")))
+    assert pairs.count() > 20
+    assert pairs.where(~set_join.maybe_alike(*map(F.col, "abxy"))).isEmpty()
