@@ -1,17 +1,16 @@
 """Near duplicates: an exact Jaccard join of documents by their word shingles.
 
 Two sets that are at least three quarters alike differ in few shingles, at most a
-seventh of their sizes together. The universe of shingles is hashed into one more
-segment than that, so at least one segment must hold exactly the same shingles in
-both sets: a signature for each segment finds every pair. How many segments there
-are depends on the size, so sets are handled in bands of sizes, and a set looks
-for partners in its own band and in those of somewhat larger sets.
+seventh of their sizes together. The universe of shingles is hashed into more than
+half as many segments, so at least one segment differs in one shingle or none: its
+signature, or that with one shingle removed on either side, finds the pair. How many
+segments there are depends on the size, so sets are handled in bands of sizes, and a
+set looks for partners in its own band and in those of somewhat larger sets.
 
 Some signatures are common, such as that of an empty segment or of a passage that
-many documents share. A set may leave out a segment if it searches another one
-within one difference instead: its signature with any one shingle removed meets
-the other set's, and the other way round. Each set makes the cheapest such choice
-by how often signatures occur. All candidates are verified by their whole sets.
+many documents share. There are some segments to spare, and each set leaves out
+those that cost most by how often their signatures occur. All candidates are
+verified by their whole sets.
 
 Two exact steps keep the work small. Shingles are first counted over the corpus:
 a document most of whose shingles stand nowhere else has no partner and drops
@@ -40,9 +39,11 @@ from funnelscope.llm.shared import keep
 SHINGLE = 5
 #: Sizes of a band grow by this factor.
 BAND = 1.155
+#: One segment in so many is there to be left out.
+SPARE = 3
 #: Signatures are counted in so many bins to tell common ones.
 BINS = 1 << 16
-#: Rounds in which texts are compared with one of their group, before all pairs that are left.
+#: Most rounds in which texts are compared with one of their group, before all pairs that are left.
 ROUNDS = 2
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
@@ -142,7 +143,8 @@ BANDS = _bands()
 
 def _segments(tokens: np.ndarray, band: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Segment count of a band, each token's segment and hash, and the hash of each segment's set."""
-    count = int(2 * (BANDS[band + 1] - 1) // 7) + 1
+    count = int(2 * (BANDS[band + 1] - 1) // 7) // 2 + 1
+    count += count // SPARE
     mixed = _mix(tokens + np.uint64(band))
     segment = ((mixed >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
     mixed = _mix(mixed)
@@ -173,19 +175,12 @@ def searched(tokens: np.ndarray, cost: np.ndarray) -> np.ndarray:
         price = lambda keys: cost[(keys >> np.uint64(48)).astype(np.int64)]
         plain, less = _keys(sums, np.arange(count), band, 0), _keys(sums[segment] - mixed, segment, band, 0)
         more = _keys(sums, np.arange(count), band, 1)
-        alone = price(plain)
-        # Leave out the dearest segments: some for free, others in exchange for a search within one difference.
-        order = np.argsort(-alone, kind="stable")
-        free = count - differences - 1
-        extra = price(more) + np.bincount(segment, weights=price(less), minlength=count)
-        rest = order[free:]
-        swaps = len(rest) // 2
-        cheap = rest[swaps:][np.argsort(extra[rest[swaps:]], kind="stable")][:swaps]
-        gain = alone[rest[: len(cheap)]] > extra[cheap]
-        swapped = int(np.argmin(gain)) if not gain.all() else len(gain)
-        wide = np.zeros(count, bool)
-        wide[cheap[:swapped]] = True
-        found += [plain[rest[swapped:]], more[wide], less[wide[segment]]]
+        # A segment searched within one difference stands for two of the differences, one searched as it is for one.
+        spare = 2 * count - differences - 1
+        dearest = np.argsort(-(price(plain) + price(more) + np.bincount(segment, weights=price(less), minlength=count)), kind="stable")
+        wide = np.ones(count, bool)
+        wide[dearest[: (spare + 1) // 2]] = False
+        found += [plain[dearest[spare // 2 :]], more[wide], less[wide[segment]]]
     return np.concatenate(found)
 
 
@@ -316,7 +311,7 @@ def _near_in_size(a: Column, b: Column) -> Column:
 
 
 def _compare_with_one(rows: DataFrame, sets: DataFrame, links: DataFrame, rounds: int) -> tuple[DataFrame, DataFrame | None]:
-    """Links with those found between each set and one that shares a key, and the rows whose keys may still join different groups; None where there are none."""
+    """Links with those found between each set and one set for each of its keys, and the rows whose keys may still join different groups; None where there are none."""
     for turn in range(rounds):
         hub = F.min_by(F.struct("node", "size", "label"), F.xxhash64("node", F.lit(turn))).alias("hub")
         mixed = keep(rows.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), hub).where("lo <> hi").select("key", "hub"), "common-keys")
@@ -324,8 +319,11 @@ def _compare_with_one(rows: DataFrame, sets: DataFrame, links: DataFrame, rounds
             return links, None
         rows = keep(rows.join(mixed, "key"), "open-rows")
         near = rows.where((F.col("label") != F.col("hub.label")) & _near_in_size(F.col("size"), F.col("hub.size")))
-        pairs = near.groupBy(F.col("node").alias("a")).agg(F.min_by("hub.node", F.xxhash64("hub.node", F.lit(turn))).alias("b"))
-        links = keep(links.union(verified(pairs, sets)), "links-so-far")
+        pairs = near.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+        new = keep(verified(pairs, sets), "new-links")
+        if new.isEmpty():
+            return links, rows.drop("hub")
+        links = links.union(new)
         rows = _labelled(rows.drop("hub", "label"), links)
     return links, rows
 
