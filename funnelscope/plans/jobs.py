@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.operators import approx, filters, formatting, funnel, journey, performance, revenue, scenario, summary, velocity
+from funnelscope.functions.expressions import money_sum
+from funnelscope.operators import approx, deals, filters, formatting, funnel, journey, performance, revenue, scenario, summary, velocity
 from funnelscope.plans import export, incremental, intent_model, prepare
 from funnelscope.plans import requests as saved_requests
 from funnelscope.session import new_work_folder
@@ -540,3 +541,42 @@ def rep_channel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_age_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict conversion and revenue per band of customer age at order (days from signup)."""
     return funnel.customer_age_conversion(all_time(spark, data_dir))
+
+
+# Reports that look past the journey --------------------------------------
+
+
+def delivery_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promised days to delivery per country and order month: the median, and the share above a week."""
+    return deals.delivery_lead_time(buyers(spark, data_dir))
+
+
+def discount_conversion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether discounts help: purchases and revenue of checkouts by the discount offered, bought or not."""
+    return deals.discount_conversion_effect(events(spark, data_dir))
+
+
+def closing_rep_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals per rep by who closed them, beside who was first in touch with the customer."""
+    return deals.closing_rep_report(events(spark, data_dir))
+
+
+def abandoned_cart_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carts that nothing followed within a day, with any later recovery: whom to contact again."""
+    return deals.abandoned_cart_followups(events(spark, data_dir), REPORT_AS_OF)
+
+
+def purchase_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of all purchase events against that of journeys, which keep one deal per customer."""
+    monthly = buyers(spark, data_dir).groupBy("order_month").agg(F.count(F.lit(1)).alias("journey_deals"), money_sum("final_price").alias("journey_revenue"))
+    return deals.purchase_event_reconciliation(events(spark, data_dir), monthly)
+
+
+def revenue_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How revenue spreads over deals: size range and share of each tenth, largest first."""
+    return deals.revenue_distribution(buyers(spark, data_dir))
+
+
+def month_end_pipeline_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, funnel and revenue as they were known at the end of each month."""
+    return deals.month_end_pipeline_history(events(spark, data_dir), "2023-02-01", REPORT_AS_OF[:10])

@@ -28,7 +28,7 @@ def test_file_matches_stored_lines(spark):
         ln.rstrip("\r") for ln in lines[1:] if ln and "unterminated" not in ln and not ln.endswith(",extra")
     ]
     path = _write(good)
-    got = csv_files.read_event_csv(spark, path).drop("file_name")
+    got = csv_files.read_event_csv(spark, path).drop("file_name", "line_no")
     stored = spark.createDataFrame(
         [(i, name, i + 1, ln) for i, ln in enumerate(good)], csv_lines.LINES_SCHEMA
     )
@@ -36,6 +36,26 @@ def test_file_matches_stored_lines(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
+def test_each_file_is_read_by_its_own_header(spark):
+    name, lines = MADE_UP[0]
+    header = lines[0].lstrip("\ufeff").rstrip("\r").split(",")
+    values = {"customer_id": "7", "acquisition": "Paid", "country": "US", "sales_rep": "Ann", "List Price": "9.5"}  # made up
+    folder = tempfile.mkdtemp(prefix="csv-export-")
+    for i, columns in enumerate((header, header[::-1])):
+        row = ",".join(values.get(c, "") for c in columns)
+        with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8") as f:
+            f.write("\n".join([",".join(columns), row, "", row]) + "\n")
+    # Small splits: line numbers must go on from one to the next.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64b")
+    try:
+        rows = csv_files.read_event_csv(spark, folder).select("file_name", "line_no", "customer_id", "acquisition", "country", "sales_rep", "list_price").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["file_name"][-5:], *r[1:]) for r in rows) == [
+        (f"{i}.csv", n, 7, "Paid", "US", "Ann", 9.5) for i in (0, 1) for n in (2, 4)
+    ]
+
+
 def test_missing_column_is_named(spark):
     name, lines = MADE_UP[1]
     with pytest.raises(MissingColumnsError, match="Discount"):

@@ -6,6 +6,7 @@ import pytest
 
 from funnelscope.operators import journey_sql as J
 from funnelscope.operators import report_sql as R
+from funnelscope.operators import deals_sql as D
 from funnelscope.operators import filters_sql as FS
 from funnelscope.operators import segment_sql as S
 from funnelscope.operators import summary_sql as SU
@@ -80,6 +81,13 @@ PAIRS = {
     "abandoned_checkout_value": (jobs.abandoned_checkout_value, R.ABANDONED_CHECKOUT_VALUE_SQL),
     "rep_channel_matrix": (jobs.rep_channel_matrix, S.REP_CHANNEL_MATRIX_SQL),
     "customer_age_conversion": (jobs.customer_age_conversion, R.CUSTOMER_AGE_CONVERSION_SQL),
+    "delivery_lead_time": (jobs.delivery_lead_time, D.DELIVERY_LEAD_TIME_SQL),
+    "discount_conversion_effect": (jobs.discount_conversion_effect, D.DISCOUNT_CONVERSION_EFFECT_SQL),
+    "closing_rep_report": (jobs.closing_rep_report, D.CLOSING_REP_REPORT_SQL),
+    "abandoned_cart_followups": (jobs.abandoned_cart_followups, D.ABANDONED_CART_FOLLOWUPS_SQL),
+    "purchase_event_reconciliation": (jobs.purchase_event_reconciliation, D.PURCHASE_EVENT_RECONCILIATION_SQL),
+    "revenue_distribution": (jobs.revenue_distribution, D.REVENUE_DISTRIBUTION_SQL),
+    "month_end_pipeline_history": (jobs.month_end_pipeline_history, D.MONTH_END_PIPELINE_HISTORY_SQL),
     "stream_dedup_events": (jobs.stream_dedup_events, ST.STREAM_DEDUP_EVENTS_SQL),
     "stream_journey_state": (jobs.stream_journey_state, ST.STREAM_JOURNEY_STATE_SQL),
     "stream_status_counts": (jobs.stream_status_counts, ST.STREAM_STATUS_COUNTS_SQL),
