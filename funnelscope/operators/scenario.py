@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.functions.expressions import count_where, pct
-from funnelscope.functions.sizing import broadcast_if_small
 from funnelscope.operators.funnel import any_checkout, purchased, revenue_columns
 
 SCENARIO_PARAMETERS = ("conv_improve", "disc_reduce", "vel_improve")
@@ -106,7 +105,7 @@ def scenario_breakdown(projection: DataFrame) -> DataFrame:
 def scenario_by_channel(journeys: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Every valid scenario applied separately within each channel."""
     inputs = scenario_inputs(journeys.where(F.col("acquisition").isNotNull()), "acquisition")
-    return project(inputs, broadcast_if_small(valid_scenarios(scenarios))).select(
+    return project(inputs, valid_scenarios(scenarios)).select(
         "acquisition",
         "scenario_id",
         "current_rate",

@@ -1,12 +1,10 @@
 """Saved dashboard requests: apply each request's filters to the journeys in one pass.
 
 Every request carries a date preset (or a custom range) and up to four
-segment selections. Instead of one job per request, the requests are joined
-to the journeys with a range-and-match condition and the headline figures are
-aggregated per request. The request table is broadcast only after its size is
-checked; the join output is reduced by a partial aggregation before the
-shuffle, so one request that matches every journey costs one pre-aggregated
-row per partition.
+segment selections. The journeys are first aggregated by day and segment, so
+finely that every request takes each such cell whole or not at all. Only these
+cells, whose number depends on days and segments and not on customers, are then
+compared with the requests.
 """
 
 from __future__ import annotations
@@ -14,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.functions.expressions import count_where, pct
-from funnelscope.functions.sizing import broadcast_if_small
+from funnelscope.functions.expressions import MONEY_SUM_TYPE, count_where, micros_between, pct
 from funnelscope.operators.filters import ALL, CUSTOM, SEGMENT_COLUMNS, date_bounds, preset_window_start
 from funnelscope.operators.funnel import any_checkout, any_purchase, purchased, viewed
 from funnelscope.operators.scenario import apply_scenario, valid_scenarios
@@ -56,54 +53,67 @@ def _selected(column: str) -> Column:
     return want.isNull() | (want == F.lit(ALL)) | (F.col(column) == want)
 
 
-def requested_journeys(requests: DataFrame, journeys: DataFrame) -> DataFrame:
-    """(request, journey) pairs for every journey a request selects."""
-    # One window row per request: the size check reads the request table only.
-    windows = broadcast_if_small(request_windows(requests, journeys), sized_by=requests)
-    cond = F.col("order_date").between(F.col("req_start"), F.col("req_end"))
+def journey_cells(journeys: DataFrame) -> DataFrame:
+    """Counts and sums per day and segment, with an ``order_date`` that stands for all of a cell.
+
+    Request windows begin and end at midnight, or whole days before the latest
+    order date, and so at its time of day. A day is therefore divided at these
+    two times: all journeys of a cell lie on the same side of every bound.
+    """
+    order = F.col("order_date")
+    latest = date_bounds(journeys).select("max_date").scalar()
+    midnight = lambda time: F.to_date(time).cast("timestamp_ntz")
+    since_midnight = lambda time: micros_between(midnight(time), time)
+    money = lambda column: F.sum(F.when(any_purchase(), F.col(column)).cast(MONEY_SUM_TYPE)).alias(column)
+    return (
+        journeys.where(order.isNotNull())
+        .groupBy(
+            *SEGMENT_COLUMNS,
+            F.to_date(order).alias("day"),
+            (order == midnight(order)).alias("at_midnight"),
+            (since_midnight(order) >= since_midnight(latest)).alias("late"),
+        )
+        .agg(
+            F.min(order).alias("order_date"),
+            F.count(F.lit(1)).alias("journeys"),
+            count_where(viewed()).alias("views"),
+            count_where(any_checkout()).alias("checkouts"),
+            count_where(purchased()).alias("purchases"),
+            money("final_price"),
+            money("discount"),
+        )
+    )
+
+
+def requested_totals(requests: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Every request with the counts and sums of the journeys that it selects, 0 where there are none."""
+    selected = F.col("order_date").between(F.col("req_start"), F.col("req_end"))
     for c in SEGMENT_COLUMNS:
-        cond = cond & _selected(c)
-    return journeys.where(F.col("order_date").isNotNull()).join(windows, cond, "inner")
+        selected = selected & _selected(c)
+    counts = ("journeys", "views", "checkouts", "purchases")
+    totals = (
+        journey_cells(journeys)
+        .join(request_windows(requests, journeys), selected)
+        .groupBy("request_id")
+        .agg(*(F.sum(c).alias(c) for c in counts), F.sum("final_price").cast("double").alias("revenue"), F.sum("discount").cast("double").alias("discount"))
+    )
+    return requests.select("request_id").join(totals, "request_id", "left").na.fill(0)
 
 
 def dashboard_request_reports(requests: DataFrame, journeys: DataFrame) -> DataFrame:
     """Per request: journeys passing, strict views and purchases, revenue, conversion."""
-    matched = requested_journeys(requests, journeys)
-    agg = matched.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("journeys"),
-        count_where(viewed()).alias("views"),
-        count_where(purchased()).alias("purchases"),
-        F.sum(F.when(any_purchase(), F.col("final_price")).cast("decimal(18,4)")).alias("_revenue"),
-    )
-    out = requests.select("request_id").join(agg, "request_id", "left")
-    return out.select(
-        "request_id",
-        F.coalesce("journeys", F.lit(0)).cast("bigint").alias("journeys"),
-        F.coalesce("views", F.lit(0)).cast("bigint").alias("views"),
-        F.coalesce("purchases", F.lit(0)).cast("bigint").alias("purchases"),
-        F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("revenue"),
-        pct(F.coalesce("purchases", F.lit(0)), F.coalesce("views", F.lit(0))).alias("conversion_pct"),
+    return requested_totals(requests, journeys).select(
+        "request_id", "journeys", "views", "purchases", "revenue", pct("purchases", "views").alias("conversion_pct")
     )
 
 
 def request_scenario_reports(requests: DataFrame, journeys: DataFrame, scenarios: DataFrame) -> DataFrame:
     """For each request naming a valid scenario, that scenario over the request's journeys."""
-    matched = requested_journeys(requests.where(F.col("scenario_id").isNotNull()), journeys)
-    agg = matched.groupBy("request_id").agg(
-        count_where(any_checkout()).alias("C"),
-        count_where(purchased()).alias("S"),
-        F.sum(F.when(any_purchase(), F.col("final_price")).cast("decimal(18,4)")).alias("_R"),
-        F.sum(F.when(any_purchase(), F.col("discount")).cast("decimal(18,4)")).alias("_D"),
-    )
-    named = requests.where(F.col("scenario_id").isNotNull()).select("request_id", "scenario_id")
-    inputs = named.join(agg, "request_id", "left").select(
-        "request_id",
-        "scenario_id",
-        F.coalesce("C", F.lit(0)).cast("bigint").alias("C"),
-        F.coalesce("S", F.lit(0)).cast("bigint").alias("S"),
-        F.coalesce(F.col("_R").cast("double"), F.lit(0.0)).alias("R"),
-        F.coalesce(F.col("_D").cast("double"), F.lit(0.0)).alias("D"),
+    named = requests.where(F.col("scenario_id").isNotNull())
+    totals = requested_totals(named, journeys).select(
+        "request_id", F.col("checkouts").alias("C"), F.col("purchases").alias("S"), F.col("revenue").alias("R"), F.col("discount").alias("D")
     )
+    inputs = named.select("request_id", "scenario_id").join(totals, "request_id")
     paired = inputs.join(valid_scenarios(scenarios), "scenario_id", "inner")
     return apply_scenario(paired).select(
         "request_id",
