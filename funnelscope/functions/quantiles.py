@@ -1,27 +1,10 @@
 """Exact quantiles without holding a whole group in one task.
 
-Spark's ``percentile`` keeps one entry per distinct value of a group in one
-task, which does not fit when values are nearly unique (durations) and a
-group is large. ``exact_quantiles`` gives the same numbers in three
-distributed steps:
-
-1. per group: the count n, and ``percentile_approx`` brackets a little below
-   and above each wanted quantile (a fixed-size summary per group);
-2. per group and quantile: how many values lie below, at and above the two
-   brackets; a value equal to a bracket is placed by these counts alone;
-3. the values strictly between the brackets (a band of at most about
-   8 n / accuracy values, whatever the ties) are ranked by a window
-   partitioned by group and quantile, and the wanted order statistics are
-   combined with the linear interpolation ``percentile`` uses: position
-   p = (n - 1) q between the order statistics at floor(p) and ceil(p).
-
-If a bracket ever misses its rank (it should not: the bracket margin is
-three times the summary's rank error), that group falls back to the band
-(min, max), which is still exact.
-
-When no group holds more than ``IN_MEMORY_GROUP_LIMIT`` values, Spark's own
-``percentile`` is used instead: same numbers, one pass, memory bounded by the
-checked group size.
+Spark's ``percentile`` keeps every distinct value of a group in one task. Here
+equal values are counted first, and the line of values is cut at whole numbers.
+The counts of these parts tell in which of them a wanted rank lies, and only
+there are single values put in order. It is one lazy plan for groups of every
+size; Spark shuffles the counts once and reads them twice.
 """
 
 from __future__ import annotations
@@ -29,19 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelscope.session import materialize
-
-# Summary accuracy of the brackets: rank error at most n / BRACKET_ACCURACY.
-BRACKET_ACCURACY = 20_000
-BRACKET_MARGIN = 3.0 / BRACKET_ACCURACY
-# Largest group answered by Spark's in-memory ``percentile`` (one hash-map
-# entry per distinct value, so its memory is bounded by this count).
-IN_MEMORY_GROUP_LIMIT = 1_000_000
-
 
 def interpolate(n: Column, q: float, lo_value: Column, hi_value: Column) -> Column:
     """Spark's linear interpolation between the order statistics at floor and ceil of (n-1)q."""
-    pos = (n - F.lit(1)).cast("double") * F.lit(float(q))
+    pos = _position(n, q)
     lower, higher = F.floor(pos), F.ceil(pos)
     mixed = (higher.cast("double") - pos) * lo_value + (pos - lower.cast("double")) * hi_value
     return F.when(n == 0, F.lit(None).cast("double")).when(
@@ -49,134 +23,45 @@ def interpolate(n: Column, q: float, lo_value: Column, hi_value: Column) -> Colu
     ).otherwise(mixed)
 
 
+def _position(n: Column, q: float) -> Column:
+    return (n - F.lit(1)).cast("double") * F.lit(float(q))
+
+
 def exact_quantiles(df: DataFrame, value: str, qs, by=(), prefix: str = "q") -> DataFrame:
     """One row per group of ``by``: ``n`` (non-null values) and ``{prefix}{i}`` per quantile ``qs[i]``.
 
-    Null values are skipped. Groups without values get ``n`` = 0 and null
-    quantiles.
+    Null values are skipped, and groups without values are absent; without
+    ``by`` there is always one row, with ``n`` = 0 and null quantiles where there
+    are no values. Suited to values that spread over many whole numbers, such as
+    hours: what lies between two of them is put in order by one task.
     """
     by = [by] if isinstance(by, str) else list(by)
-    qs = [float(q) for q in qs]
-    x = F.col(value)
-    # The (group, value) pairs are read several times below; they are written
-    # once to the shared checkpoint folder so that the work upstream of them
-    # (journey building, trimming) runs once, not once per read.
-    values = materialize(df.select(*by, x.cast("double").alias("_x")).where(F.col("_x").isNotNull()))
-    sizes = values.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else values.agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= IN_MEMORY_GROUP_LIMIT:
-        return _in_memory_quantiles(values, qs, by, prefix)
-    return _selected_quantiles(values, qs, by, prefix)
-
-
-def _in_memory_quantiles(values: DataFrame, qs, by, prefix: str) -> DataFrame:
-    """Small groups: Spark's ``percentile`` in one aggregation."""
-    g = values.groupBy(*by) if by else values.groupBy()
-    agg = g.agg(F.count(F.lit(1)).alias("n"), F.percentile("_x", F.array(*[F.lit(q) for q in qs])).alias("_p"))
-    return agg.select(*by, "n", *[F.col("_p")[i].alias(f"{prefix}{i}") for i in range(len(qs))])
-
-
-def _selected_quantiles(values: DataFrame, qs, by, prefix: str) -> DataFrame:
-    """Large groups: brackets, counts and ranks inside a narrow band."""
-    brackets = []
-    for q in qs:
-        brackets += [min(1.0, max(0.0, q - BRACKET_MARGIN)), min(1.0, max(0.0, q + BRACKET_MARGIN))]
-    g = values.groupBy(*by) if by else values.groupBy()
-    stats = g.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_x").alias("_min"),
-        F.max("_x").alias("_max"),
-        F.percentile_approx("_x", brackets, BRACKET_ACCURACY).alias("_b"),
-    )
-    # One row per (group, quantile) with the wanted 0-based ranks and the band.
-    per_q = stats.select(
-        *by,
-        "_n",
-        "_min",
-        "_max",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("qi"),
-                        F.col("_b")[2 * i].alias("lo_b"),
-                        F.col("_b")[2 * i + 1].alias("hi_b"),
-                    )
-                    for i in range(len(qs))
-                ]
-            )
-        ).alias("_q"),
-    ).select(*by, "_n", "_min", "_max", "_q.*")
-    q_of = F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("qi") + 1)
-    pos = (F.col("_n") - F.lit(1)).cast("double") * q_of
-    per_q = per_q.withColumns({"k_lo": F.floor(pos).cast("bigint"), "k_hi": F.ceil(pos).cast("bigint")})
-
-    joined = values.join(F.broadcast(per_q), by, "inner") if by else values.crossJoin(F.broadcast(per_q))
-    x = F.col("_x")
-    counts = joined.groupBy(*by, "qi").agg(
-        F.count_if(x < F.col("lo_b")).alias("lt_lo"),
-        F.count_if(x <= F.col("lo_b")).alias("le_lo"),
-        F.count_if(x < F.col("hi_b")).alias("lt_hi"),
-        F.count_if(x <= F.col("hi_b")).alias("le_hi"),
-        F.count_if(x == F.col("_min")).alias("eq_min"),
-        F.count_if(x == F.col("_max")).alias("eq_max"),
-    )
-    checked = per_q.join(counts, by + ["qi"], "left").withColumn(
-        "ok", (F.col("lt_lo") <= F.col("k_lo")) & (F.col("le_hi") >= F.col("k_hi") + 1)
+    x, n, part = F.col("_x"), F.col("_n"), F.floor("_x")
+    values = df.select(*by, F.col(value).cast("double").alias("_x")).where(x.isNotNull())
+    counts = values.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_count"))
+
+    parts = counts.groupBy(*by, part.alias("_part")).agg(F.sum("_count").alias("_held"))
+    group = Window.partitionBy(*by)
+    parts = parts.select(
+        *(F.col(c).alias(f"_of_{c}") for c in by),
+        "_part",
+        "_held",
+        (F.sum("_held").over(group.orderBy("_part")) - F.col("_held")).alias("_before"),
+        F.sum("_held").over(group).alias("_n"),
     )
-    # Band (L, H): values equal to L or H are placed by counts alone; only the
-    # values strictly between them are ranked, so ties never pile into one task.
-    ok = F.col("ok")
-    band = checked.select(
-        *by,
-        "qi",
-        "_n",
-        "k_lo",
-        "k_hi",
-        F.when(ok, F.col("lo_b")).otherwise(F.col("_min")).alias("band_lo"),
-        F.when(ok, F.col("hi_b")).otherwise(F.col("_max")).alias("band_hi"),
-        F.when(ok, F.col("le_lo")).otherwise(F.col("eq_min")).alias("upto_lo"),
-        F.when(ok, F.col("lt_hi")).otherwise(F.col("_n") - F.col("eq_max")).alias("below_hi"),
+    ranks = [end(_position(n, q)) for q in qs for end in (F.floor, F.ceil)]
+    wanted = parts.where(F.exists(F.array(*ranks), lambda k: (k >= F.col("_before")) & (k < F.col("_before") + F.col("_held"))))
+
+    same = part == F.col("_part")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    within = Window.partitionBy(*by, "_part").orderBy("_x")
+    placed = counts.join(wanted, same).withColumn("_last", F.col("_before") + F.sum("_count").over(within))
+    at = lambda k: F.max(F.when((k < F.col("_last")) & (k >= F.col("_last") - F.col("_count")), x))
+    found = placed.groupBy(*by).agg(
+        F.coalesce(F.max(n), F.lit(0)).alias("_total"), *(at(k).alias(f"_at{i}") for i, k in enumerate(ranks))
     )
-    inside = (
-        (values.join(F.broadcast(band), by, "inner") if by else values.crossJoin(F.broadcast(band)))
-        .where((x > F.col("band_lo")) & (x < F.col("band_hi")))
-    )
-    rank = F.col("upto_lo") + F.row_number().over(Window.partitionBy(*by, "qi").orderBy("_x")) - F.lit(1)
-    ranked = (
-        inside.withColumn("_rank", rank)
-        .where((F.col("_rank") == F.col("k_lo")) | (F.col("_rank") == F.col("k_hi")))
-        .groupBy(*by, "qi")
-        .agg(
-            F.max(F.when(F.col("_rank") == F.col("k_lo"), x)).alias("in_lo"),
-            F.max(F.when(F.col("_rank") == F.col("k_hi"), x)).alias("in_hi"),
-        )
-    )
-
-    def at_rank(k: Column, inner: Column) -> Column:
-        return (
-            F.when(k < F.col("upto_lo"), F.col("band_lo"))
-            .when(k < F.col("below_hi"), inner)
-            .otherwise(F.col("band_hi"))
-        )
-
-    picked = band.join(ranked, by + ["qi"], "left").select(
-        *by,
-        "qi",
-        "_n",
-        at_rank(F.col("k_lo"), F.col("in_lo")).alias("v_lo"),
-        at_rank(F.col("k_hi"), F.col("in_hi")).alias("v_hi"),
+    total = F.col("_total")
+    return found.select(
+        *by, total.alias("n"), *(interpolate(total, q, F.col(f"_at{2 * i}"), F.col(f"_at{2 * i + 1}")).alias(f"{prefix}{i}") for i, q in enumerate(qs))
     )
-    pieces = []
-    for i, q in enumerate(qs):
-        pieces.append(
-            F.max(F.when(F.col("qi") == i, interpolate(F.col("_n"), q, F.col("v_lo"), F.col("v_hi")))).alias(
-                f"{prefix}{i}"
-            )
-        )
-    gp = picked.groupBy(*by) if by else picked.groupBy()
-    result = gp.agg(*pieces)
-    groups = stats.select(*by, F.col("_n").alias("n"))
-    if by:
-        return groups.join(result, by, "left")
-    return groups.crossJoin(result) if qs else groups

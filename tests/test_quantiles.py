@@ -1,4 +1,4 @@
-"""Distributed exact quantiles against Spark's in-memory ``percentile``."""
+"""Exact quantiles against Spark's in-memory ``percentile``."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def _values(spark):
     rows = [(0, rnd.random() * 100) for _ in range(5000)]
     rows += [(1, 5.0)] * 3000 + [(1, 1.0), (1, 9.0)]          # one value tied almost everywhere
     rows += [(2, float(rnd.randint(0, 3))) for _ in range(999)]  # a few values, many ties
-    rows += [(3, -2.5), (4, None), (5, 1.0), (5, 2.0)]          # tiny and null-only groups
+    rows += [(3, -2.5), (4, None), (5, 1.0), (5, 2.0), (None, -0.5), (None, 0.5)]  # tiny, null-only and null groups
     return spark.createDataFrame(rows, "g int, x double")
 
 
@@ -34,29 +34,20 @@ def _got(df):
     return {r.g: (r.n, [r[f"q{i}"] for i in range(len(QS))]) for r in quantiles.exact_quantiles(df, "x", QS, "g").collect()}
 
 
-@pytest.fixture(params=["in_memory", "selection"])
-def path(request, monkeypatch):
-    if request.param == "selection":
-        monkeypatch.setattr(quantiles, "IN_MEMORY_GROUP_LIMIT", 0)
-    return request.param
-
-
-def test_matches_percentile(spark, path):
+def test_matches_percentile(spark):
     df = _values(spark)
     want = {g: v for g, v in _expected(df).items() if v[0] > 0}
     assert _got(df) == want
 
 
-def test_fallback_band_is_exact(spark, monkeypatch):
+def test_building_runs_no_job(spark):
     df = _values(spark)
-    monkeypatch.setattr(quantiles, "IN_MEMORY_GROUP_LIMIT", 0)
-    # Brackets on the wrong side of every rank force the (min, max) band.
-    monkeypatch.setattr(quantiles, "BRACKET_MARGIN", -0.2)
-    want = {g: v for g, v in _expected(df).items() if v[0] > 0}
-    assert _got(df) == want
+    spark.sparkContext.setJobGroup("building", "building a plan")
+    quantiles.exact_quantiles(df, "x", QS, "g")
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("building")) == []
 
 
-def test_ungrouped_and_empty(spark, path):
+def test_ungrouped_and_empty(spark):
     df = _values(spark)
     one = quantiles.exact_quantiles(df.where("g = 0"), "x", [0.5]).first()
     assert one.q0 == df.where("g = 0").agg(F.percentile("x", F.lit(0.5))).first()[0]
@@ -65,7 +56,7 @@ def test_ungrouped_and_empty(spark, path):
 
 
 @pytest.mark.parametrize("q", [0.1, 0.5, 0.9])
-def test_interpolation_formula(spark, path, q):
+def test_interpolation_formula(spark, q):
     df = spark.createDataFrame([(float(v),) for v in (3, 1, 4, 1, 5, 9, 2, 6)], "x double")
     want = df.agg(F.percentile("x", F.lit(q))).first()[0]
     assert quantiles.exact_quantiles(df, "x", [q]).first().q0 == want
