@@ -1,16 +1,19 @@
 """Licence notices in texts, by likeness to templates.
 
-A text is cut into units: its sentences and lines, its paragraphs, and the whole.
-Each unit is normalised (lower case, words of letters and digits) and compared
-with licence templates by the Dice coefficient of their sets of word bigrams. Two
-sets can only reach the threshold if their sizes are close, so a unit is compared
-with the few templates near its own size.
+A text is cut into its sentences and lines. Every run of consecutive ones, from a
+single line to the whole text, is normalised (lower case, words of letters and
+digits) and compared with licence templates by the Dice coefficient of their sets
+of word bigrams, so a licence of many paragraphs is found inside a longer text.
+
+A match shares a fixed part of a template's bigrams at least. Few texts hold so
+many of any template, and only in those are runs looked at.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -57,7 +60,6 @@ TEMPLATES = (
 THRESHOLD = 0.8
 _WORD = re.compile(r"[^\W_]+")
 _SENTENCE = re.compile(r"(?<=[.!?;])\s+|\n+")
-_PARAGRAPH = re.compile(r"\n[ \t\r]*\n\s*")
 _MATCH = pa.struct([("license", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("dice", pa.float64())])
 
 
@@ -75,6 +77,10 @@ class LicenseTemplates:
         self.threshold = threshold
         # Dice is at most 2 min / (min + max), so the sizes of a match differ at most by this factor.
         self.factor = (2 - threshold) / threshold
+        self.holders: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for i, (_, _, b) in enumerate(self.sets):
+            for pair in b:
+                self.holders[pair].append(i)
 
     def best(self, text: str) -> tuple[float, str] | None:
         """The closest template of a unit, if close enough; the first name of equals."""
@@ -85,13 +91,57 @@ class LicenseTemplates:
         return (-min(good)[0], min(good)[1]) if good else None
 
     def scan(self, text: str) -> list[tuple[str, int, int, float]]:
-        """(license, start, end, Dice) of the matching units, by place; a smaller unit inside a match of the same licence is left out."""
-        found: list[tuple[str, int, int, float]] = []
-        for start, end in dict.fromkeys([(0, len(text)), *_cut(text, _PARAGRAPH), *_cut(text, _SENTENCE)]):
-            match = self.best(text[start:end])
-            if match and not any(s <= start and end <= e and name == match[1] for name, s, e, _ in found):
-                found.append((match[1], start, end, match[0]))
-        return sorted(found, key=lambda x: (x[1], x[2]))
+        """(license, start, end, Dice) of the matching runs, by place; of runs of the same licence that overlap, one is given."""
+        shared = Counter(i for pair in bigrams(text) & self.holders.keys() for i in self.holders[pair])
+        likely = [i for i, n in shared.items() if n >= self.sizes[i] / self.factor - 1e-9]
+        if not likely:
+            return []
+        units = [(start, end, words) for start, end in _cut(text, _SENTENCE) if (words := _WORD.findall(text[start:end].lower()))]
+        runs = sorted(run for i in likely for run in self._runs(i, shared[i], [words for _, _, words in units]))
+        found, covered = [], defaultdict(set)
+        for _, _, first, last in runs:
+            start, end = units[first][0], units[last][1]
+            score, name = self.best(text[start:end])
+            if not any(name in covered[k] for k in range(first, last + 1)):
+                found.append((name, start, end, score))
+                for k in range(first, last + 1):
+                    covered[k].add(name)
+        return sorted(found, key=lambda x: (x[1], x[2], x[0]))
+
+    def _runs(self, i: int, most: int, units: list[list[str]]) -> list[tuple[int, float, int, int]]:
+        """(-shared bigrams, -Dice, first unit, last unit) of the runs closest to a template, none overlapping.
+
+        ``most`` is how many of the template's bigrams the whole text holds.
+        """
+        size, _, wanted = self.sets[i]
+        inner = [list(zip(words, words[1:])) for words in units]
+        # With the pair that joins a unit to the one before it.
+        joined = [[(before[-1], words[0]), *pairs] for before, words, pairs in zip([units[-1], *units], units, inner)]
+        close = []
+        for first in range(len(units)):
+            own, common, last = set(inner[first]), set(wanted.intersection(inner[first])), first
+            # What only the first unit adds: once all of it has come again, the run without that unit is no worse.
+            alone = common | wanted.intersection(joined[first + 1][:1] if first + 1 < len(units) else ())
+            grown = bool(common)
+            while True:
+                if grown and (dice := 2 * len(common) / (len(own) + size)) >= self.threshold:
+                    close.append((-dice, last - first, first, len(common)))
+                last += 1
+                if last == len(units) or len(common) == most or len(own) > size * self.factor:
+                    break
+                alone.difference_update(inner[last] if last == first + 1 else joined[last])
+                if not alone:
+                    break
+                before = len(common)
+                own.update(joined[last])
+                common.update(wanted.intersection(joined[last]))
+                grown = len(common) > before
+        runs, taken = [], set()
+        for dice, more, first, n in sorted(close):
+            if taken.isdisjoint(range(first, first + more + 1)):
+                taken.update(range(first, first + more + 1))
+                runs.append((-n, dice, first, first + more))
+        return runs
 
 
 def _cut(text: str, pattern: re.Pattern) -> Iterator[tuple[int, int]]:

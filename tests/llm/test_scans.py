@@ -64,3 +64,24 @@ def test_sizes_prune_no_match():
         scores = [2 * len(own & b) / (len(own) + n) for n, _, b in templates.sets]
         best = templates.best(text + " and more")
         assert (best[0] if best else 0) == (max(scores) if max(scores) >= templates.threshold else 0)
+
+
+def test_license_of_several_paragraphs_inside_a_long_text():
+    full = next(t for name, t in license_scan.TEMPLATES if name == "MIT" and len(t) > 500)
+    notice = " ".join(full.split()).replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    before, after = (" ".join(f"{word} number {i} went by." for i in range(400)) for word in ("Boat", "Train"))
+    text = f"{before}\n\n{notice}\n\n{after}\n\n{notice}"
+    found = license_scan.LicenseTemplates().scan(text)
+    second = text.rindex(notice)
+    assert notice.count("\n\n") == 2
+    assert [x[:3] for x in found] == [("MIT", len(before) + 2, len(before) + 2 + len(notice)), ("MIT", second, len(text))]
+
+
+def test_runs_are_the_closest_of_all():
+    """The best Dice coefficient of any run of lines is found, with lines missing, repeated and mixed in."""
+    templates = license_scan.LicenseTemplates((("x", "a b c d e f g h i j k l m n o p"),))
+    for text in ("a b c d\ne f g h\ni j k l\nm n o p", "q r\na b c d\na b c d\ne f g h\ni j k l\nm n o p\nq", "a b c d\ne f g h\ni j k l m\n" * 3, "a b c d e f\nz\ng h i j k l m n o p\na b c"):
+        lines = text.strip().split("\n")
+        runs = ["\n".join(lines[i:j]) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)]
+        best = max((match[0] for run in runs if (match := templates.best(run))), default=None)
+        assert max((x[3] for x in templates.scan(text)), default=None) == best
