@@ -4,8 +4,9 @@ Mail addresses, phone and card numbers, IPv4 addresses, national ids of the form
 000-00-0000 and names after a title are found by patterns. Each is replaced by
 a value that looks like it: digits stay digits in the same format, a card number
 keeps its issuer digit and a valid check digit, letters keep case and script, and
-a first name after a title keeps its gender. The surrogate follows from a secret
-key and the value alone, so one person stays one person in the whole corpus, also
+a first name after a title keeps its gender, where the title tells it. A name found
+after a title is also replaced wherever else its words stand in the same text. The
+surrogate follows from a secret key and the value alone, so one person stays one person in the whole corpus, also
 where a number is written with other separators.
 
 Two values must not become one. All distinct values of the corpus are tried
@@ -23,9 +24,15 @@ from pyspark.sql import functions as F
 from funnelscope.llm.columns import let
 from funnelscope.llm.shared import keep
 
-#: Titles before a name, by gender.
-TITLES = {"f": "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Госпожа|Κυρία", "m": "Mr|Sir|Herr|Monsieur|Señor|Господин|Κύριος"}
-_TITLE = rf"(?:{TITLES['f']}|{TITLES['m']})\.?"
+#: Titles before a name, by gender; n tells none.
+TITLES = {
+    "f": "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Dra|Doctora|Profesora|Professorin|Госпожа|Κυρία",
+    "m": "Mr|Sir|Herr|Monsieur|Señor|Господин|Κύριος",
+    "n": "Dr|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Profesor|Mx|Rev|Reverend|Доктор|Профессор|Δρ",
+}
+_ONE_TITLE = rf"(?:{'|'.join(TITLES.values())})(?!\p{{L}})\.?"
+#: One title or several, as in Frau Prof. Dr.
+_TITLE = rf"{_ONE_TITLE}(?: {_ONE_TITLE})*"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: What is found, tried in this order at each place.
 PATTERNS = {
@@ -39,8 +46,9 @@ PATTERNS = {
     "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLE} \p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}",
 }
 ANY = "|".join(PATTERNS.values())
+_BEFORE_NAME = rf"^{_TITLE} (?=\p{{Lu}})"
 #: A text without any of these holds nothing to replace; far cheaper to look for.
-HINT = rf"[0-9@]|{_TITLE} \p{{Lu}}"
+HINT = rf"[0-9@]|{_ONE_TITLE} \p{{Lu}}"
 #: Syllables of names, sixteen for each script, and the endings of first names by gender.
 SYLLABLES = {
     "latin": ("ba da ka la ma na ra sa be de le me ne re se te", "na", "no"),
@@ -61,13 +69,21 @@ def kind_of(value: Column) -> Column:
     )
 
 
-def parts_of(value: Column) -> Column:
-    """(kind, core) of what gets a surrogate: digits without separators, an address in lower case, each word of a name."""
+def parts_of(value: Column, names: Column | None = None) -> Column:
+    """(kind, core) of what gets a surrogate: digits without separators, an address in lower case, each word of a name.
+
+    With the ``names`` of its text, a word has the same kind at every place there.
+    """
     part = lambda kind, core: F.struct(kind.alias("kind"), core.alias("core"))
-    title = F.regexp_extract(value, rf"^{_TITLE} ", 0)
+    title = F.regexp_extract(value, _BEFORE_NAME, 0)
     words = F.split(F.substr(value, F.char_length(title) + 1), "[ -]")
-    gender = F.when(title.rlike(rf"^(?:{TITLES['f']})\b"), "name-f").otherwise("name-m")
-    name = F.transform(words, lambda w, i: part(F.when((i == 0) & (F.size(words) > 1), gender).otherwise("name"), F.lower(w)))
+    if names is None:
+        has = lambda gender: title.rlike(rf"(?<!\p{{L}})(?:{TITLES[gender]})(?!\p{{L}})")
+        gender = F.when(has("f"), "name-f").when(has("m"), "name-m").otherwise("name")
+        name = F.transform(words, lambda w, i: part(F.when((i == 0) & (F.size(words) > 1), gender).otherwise("name"), F.lower(w)))
+    else:
+        gendered = lambda w: F.get(F.filter(names, lambda n: (n["core"] == F.lower(w)) & (n["kind"] != "name")), F.lit(0))["kind"]
+        name = F.transform(words, lambda w: part(F.coalesce(gendered(w), F.lit("name")), F.lower(w)))
     kind = kind_of(value)
     plain = F.when(kind == "email", F.lower(value)).when(kind == "address", value).otherwise(F.regexp_replace(value, "[^0-9]", ""))
     return F.when(kind == "name", name).otherwise(F.array(part(kind, plain)))
@@ -119,10 +135,10 @@ def written_as(value: Column, new: Column) -> Column:
     ).otherwise(F.struct(F.concat(a["text"], c).alias("text"), a["used"].alias("used")))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("used"))
     number = F.aggregate(F.split(value, ""), start, fill, lambda a: F.concat(a["text"], F.substr(first, a["used"] + 1, F.char_length(first))))
-    shout = F.regexp_replace(value, rf"^{_TITLE} ", "").rlike(r"^[^\p{Ll}]+$")
+    shout = F.regexp_replace(value, _BEFORE_NAME, "").rlike(r"^[^\p{Ll}]+$")
     names = F.array_join(F.transform(new, lambda w: F.when(shout, F.upper(w)).otherwise(F.initcap(w))), " ")
     kind = kind_of(value)
-    return F.when(kind == "name", F.concat(F.regexp_extract(value, rf"^{_TITLE} ", 0), names)).when(kind.isin("email", "address"), first).otherwise(number)
+    return F.when(kind == "name", F.concat(F.regexp_extract(value, _BEFORE_NAME, 0), names)).when(kind.isin("email", "address"), first).otherwise(number)
 
 
 def found_values(text: Column) -> Column:
@@ -130,6 +146,17 @@ def found_values(text: Column) -> Column:
     return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
+def names_of(values: Column) -> Column:
+    """(kind, core) of the name words after titles, among the found values of a text."""
+    return F.flatten(F.transform(F.filter(values, lambda v: kind_of(v) == "name"), lambda v: parts_of(v)))
+
+
+def with_mentions(names: Column) -> Column:
+    """The pattern of all that is replaced in a text with these names: also their words without a title, with a capital."""
+    word = F.concat(F.lit(r"(?=\p{Lu})(?iu:"), F.array_join(F.array_distinct(names["core"]), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])"), word, F.lit("(?:[ -]"), word, F.lit(")*"))
+
+
 def redraws(parts: DataFrame, key: str) -> DataFrame | None:
     """(kind, core, draws) of the values that drew more than once; None where there are none.
 
@@ -163,6 +190,9 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     moved = redraws(parts, key)
     columns = [c for c in docs.columns if c != "n_replaced"]
     found = docs.select(*columns, F.coalesce(found_values(text), F.array().cast("array<string>")).alias("n_replaced"))
+    found = found.withColumn("_names", names_of(F.col("n_replaced")))
+    found = found.withColumn("_pattern", F.when(F.size("_names") > 0, with_mentions(F.col("_names"))))
+    found = found.withColumn("n_replaced", F.when(F.col("_pattern").isNull(), F.col("n_replaced")).otherwise(F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))))
     if moved is None:
         draws = lambda part: F.lit(0)
     else:
@@ -172,8 +202,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
         again = texts.groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "core"), "draws"))).alias("_draws"))
         found = found.join(again.withColumnRenamed("digest", "_digest"), F.xxhash64(text) == F.col("_digest"), "left")
         draws = lambda part: F.coalesce(F.element_at("_draws", F.concat_ws("|", part["kind"], part["core"])), F.lit(0))
-    anew = lambda value: written_as(value, F.transform(parts_of(value), lambda p: surrogate(p["kind"], p["core"], draws(p), key)))
-    between = F.split(text, ANY, -1)
+    anew = lambda value: written_as(value, F.transform(parts_of(value, F.col("_names")), lambda p: surrogate(p["kind"], p["core"], draws(p), key)))
+    between = F.when(F.col("_pattern").isNull(), F.split(text, ANY, -1)).otherwise(F.split(text, F.col("_pattern"), -1))
     joined = let(F.transform("n_replaced", anew), lambda new: F.array_join(F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit("")))), ""))
     result = F.when(F.size("n_replaced") > 0, joined).otherwise(text)
     return found.select(*(result.alias(c) if c == text_column else F.col(f"`{c}`") for c in columns), F.size("n_replaced").cast("long").alias("n_replaced"))

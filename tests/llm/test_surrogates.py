@@ -42,3 +42,21 @@ def test_key_and_empty_table(spark):
     assert replaced(spark, ["a.bcdefg@site.org"], "one") != replaced(spark, ["a.bcdefg@site.org"], "two")
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert surrogates.replace_personal_data(docs, "k").count() == 0
+
+
+def test_names_are_replaced_without_their_title_too(spark):
+    anna, doctor, stacked, other, surname, inner = replaced(
+        spark,
+        ["Anna came. Mrs Anna Smith called. Anna Smith said that SMITH will not. Smithson and anna stay.", "Dr. Anna Smith and Prof. Lee met. Lee left with Mrs Anna Smith.",
+         "Frau Prof. Dr. Maria Drake spoke; Drake left.", "Anna Smith has no title here.", "Mr Herr and Mrs Drake", "Mr McDonald ate. McDonald left."],
+    )
+    words = anna[0].replace(".", "").split()
+    first, last = words[3], words[4]
+    assert anna[0] == f"{first} came. Mrs {first} {last} called. {first} {last} said that {last.upper()} will not. Smithson and anna stay." and anna[1] == 4
+    assert first.endswith("na") and "Anna" not in anna[0] and "Smith " not in anna[0]
+    lee = doctor[0].split()[5]
+    assert lee != "Lee" and doctor[0] == f"Dr. {first} {last} and Prof. {lee} met. {lee} left with Mrs {first} {last}."
+    drake = surname[0].split()[-1]
+    assert stacked[0].startswith("Frau Prof. Dr. ") and stacked[0].endswith(f"na {drake} spoke; {drake} left.") and drake != "Drake"
+    assert other == ("Anna Smith has no title here.", 0) and surname[1] == 2 and "Herr" not in surname[0]
+    assert inner[1] == 2 and "McDonald" not in inner[0]
