@@ -34,16 +34,20 @@ _ONE_TITLE = rf"(?:{'|'.join(TITLES.values())})(?!\p{{L}})\.?"
 #: One title or several, as in Frau Prof. Dr.
 _TITLE = rf"{_ONE_TITLE}(?: {_ONE_TITLE})*"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_ADDRESS = rf"(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])"
 #: What is found, tried in this order at each place.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "phone": r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
-    r"|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,5}(?:[ .-]?[0-9]{2,5}){1,3}(?![0-9])"
-    r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![0-9.-])[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}(?![0-9])",
-    "address": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])",
+    rf"|\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)[ .-]?)?[0-9](?:(?! {_ADDRESS})[ .-]?[0-9]){{3,13}}(?![0-9])"
+    r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![0-9.-])[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}(?![0-9])",
+    "address": rf"(?<![0-9.]){_ADDRESS}",
     "id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9.])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{1,7}|[0-9]{4}([ -])[0-9]{6}\3[0-9]{5})(?![0-9])",
     "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLE} \p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}",
+    # With the 0 before an area code: 9 to 12 digits that do not begin with a date.
+    "national phone": r"(?<![\p{L}0-9]|[0-9][.,-])(?![0-9]{2}(?<mark>[ ./-])[0-9]{2}\k<mark>(?:19|20)[0-9]{2}(?![0-9])|[0-9]{2}[./](?:19|20)[0-9]{2} ?-)"
+    rf"(?:\(0[1-9][0-9]{{0,4}}\)(?:(?! {_ADDRESS})[ ./-]?[0-9]){{5,9}}|0[1-9](?:(?! {_ADDRESS})[ ./-]?[0-9]){{7,10}})(?![0-9])",
 }
 ANY = "|".join(PATTERNS.values())
 _BEFORE_NAME = rf"^{_TITLE} (?=\p{{Lu}})"
@@ -65,7 +69,7 @@ def kind_of(value: Column) -> Column:
     return (
         F.when(value.contains("@"), "email").when(value.rlike(r"^\p{L}"), "name")
         .when(value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), "address").when(value.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), "id")
-        .when(value.rlike(r"^[+(]") | (digits <= 10), "phone").otherwise("card")
+        .when(value.rlike(r"^[+(]") | (digits <= 12), "phone").otherwise("card")
     )
 
 

@@ -60,3 +60,16 @@ def test_names_are_replaced_without_their_title_too(spark):
     assert stacked[0].startswith("Frau Prof. Dr. ") and stacked[0].endswith(f"na {drake} spoke; {drake} left.") and drake != "Drake"
     assert other == ("Anna Smith has no title here.", 0) and surname[1] == 2 and "Herr" not in surname[0]
     assert inner[1] == 2 and "McDonald" not in inner[0]
+
+
+def test_phone_numbers_of_many_forms(spark):
+    phones = ["06 12 34 56 78", "0171 1234567", "020 7946 0958", "555 123 4567", "+33 6 12 34 56 78", "0151 12345678", "0171/1234567", "06.12.34.56.78", "0612345678",
+              "(020) 7946 0958", "(0171) 1234567", "+44 20 7946 0958", "+49 (0) 171 1234567", "+491711234567", "03-1234-5678", "555-123-4567"]
+    others = ["01.02.2024 10:30", "01.02.24 10:30", "05-12-2023 12 34 56", "2024-01-02 03:04", "01.2024-12.2024", "0.123456789", "1 000 000 000"]
+    result = replaced(spark, [f"Call {p}, or 10 times." for p in phones] + others)
+    shape = lambda text: "".join("0" if c.isdigit() else c for c in text)
+    for phone, (text, n) in zip(phones, result):
+        assert n == 1 and phone not in text and text.endswith(", or 10 times.") and shape(text) == shape(f"Call {phone}, or 10 times."), phone
+    assert result[len(phones) :] == [(x, 0) for x in others]
+    (both, n), = replaced(spark, ["+33 6 12 34 56 78 10.2.3.4 0123 4567 8901 2345 078-05-1120"])
+    assert n == 4 and "10.2.3.4" not in both and "2345" not in both
