@@ -3,10 +3,11 @@
 Three patterns are reported wherever they stand: assignments to names such as
 ``password``, access identifiers, and long hexadecimal strings. A credential is
 often spread over several places, though: an access identifier here, a bare
-40-character key two lines on, the endpoint they belong to above. Bare keys and
-endpoints are far too common to report alone. They are joined to the strong
-parts whose interval lies within ``REACH`` characters in the same scope (a
-stretch of text without a blank line), and only those with a partner count.
+40-character key two lines on, the endpoint they belong to above. Bare keys,
+endpoints, and identifiers of accounts or temporary access are far too common to
+report alone. They are joined to the parts that complete them and lie within
+``REACH`` characters in the same scope (a stretch of text without a blank line),
+and only those with a partner count. Two weak parts can complete each other.
 """
 
 from __future__ import annotations
@@ -30,11 +31,17 @@ CERTAIN = {
 }
 #: Kinds that need a partner.
 WEAK = {
-    "key": re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])(?=[A-Za-z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"),
+    "temporary": re.compile(r"(?<![A-Za-z0-9])ASIA[A-Z0-9]{16}(?![A-Za-z0-9])"),
+    "account": re.compile(r"""(?<![A-Za-z0-9])(?:account|user|client)(?:[_-]?(?:name|id))?["']?\x20*[:=]\x20*["']?[A-Za-z0-9][A-Za-z0-9_.@-]{2,}""", _CASE),
+    "key": re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{32,}+={0,2}(?![A-Za-z0-9+/=_-])"),
     "endpoint": re.compile(r"""(?:https?|s3|ftp|amqps?|postgres(?:ql)?|mysql|mongodb|redis)://[^\s"'<>]+"""),
 }
-#: What completes a weak part.
-PARTNERS = {"key": ("access",), "endpoint": ("access", "assign", "key")}
+#: Usual lengths of keys; a longer run with slashes and another length is rather a path.
+KEY_LENGTHS = frozenset((32, 40, 43, 44, 64, 86, 88))
+#: An endpoint that is used with a key, unlike a web page.
+_SERVICE = re.compile(r"(?!http)|https?://(?:[^/?#]*[.-])?(?:s3|blob|dfs|queue|table|file|storage|api|sqs|vault|registry|amazonaws|googleapis)[.:-]", _CASE)
+#: What completes a weak part; of keys and endpoints, those that are part of a credential themselves.
+PARTNERS = {"temporary": ("key", "assign"), "account": ("key",), "endpoint": ("access", "assign", "key")}
 #: Characters between two parts of one credential, at most.
 REACH = 400
 KINDS = (*CERTAIN, *WEAK)
@@ -48,19 +55,32 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int | None]]:
     for kind, (pattern, least, group) in CERTAIN.items():
         found[kind] = [m.span() for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     result = [(kind, start, end, None) for kind in CERTAIN for start, end in found[kind]]
-    if result:  # a weak part needs a certain one, directly or through a key
-        gaps = [m.start() for m in _GAP.finditer(text)]
-        for kind, pattern in WEAK.items():
-            partners = sorted(span for other in PARTNERS[kind] for span in found[other])
-            found[kind] = []
-            for start, end in (m.span() for m in pattern.finditer(text)) if partners else ():
-                near = _nearest(partners, start, end, gaps)
-                if near is not None and not _inside(found["assign"], start, end):
-                    found[kind].append((start, end))
-                    result.append((kind, start, end, near))
+    keys = [m.span() for m in WEAK["key"].finditer(text) if _like_key(m[0]) and not _inside(found["assign"], *m.span())]
+    if not keys and not result:  # every credential has a certain part or a key
+        return []
+    gaps = [m.start() for m in _GAP.finditer(text)]
+    weak = {kind: [m.span() for m in WEAK[kind].finditer(text)] for kind in PARTNERS}
+    services = [(start, end) for start, end in weak["endpoint"] if _SERVICE.match(text, start, end)]
+    found["key"] = _link("key", keys, [*found["access"], *weak["temporary"], *weak["account"], *services], gaps, result)
+    for kind, others in PARTNERS.items():
+        spans = [x for x in weak[kind] if not _inside(found["assign"], *x)]
+        _link(kind, spans, [span for other in others for span in found[other]], gaps, result)
     return sorted(result, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
+def _like_key(run: str) -> bool:
+    mixed = any(c.isdigit() for c in run) and run.upper() != run != run.lower()
+    return mixed and ("/" not in run or len(run) in KEY_LENGTHS)
+
+
+def _link(kind: str, spans: list[tuple[int, int]], partners: list[tuple[int, int]], gaps: list[int], result: list) -> list[tuple[int, int]]:
+    """The spans that have a partner; they are added to the result."""
+    partners = sorted(partners)
+    near = [(start, end, _nearest(partners, start, end, gaps)) for start, end in spans] if partners else []
+    result += [(kind, *x) for x in near if x[2] is not None]
+    return [x[:2] for x in near if x[2] is not None]
+
+
 def _inside(spans: list[tuple[int, int]], start: int, end: int) -> bool:
     i = bisect_left(spans, (start + 1,)) - 1
     return i >= 0 and end <= spans[i][1]

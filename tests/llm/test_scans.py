@@ -41,6 +41,17 @@ def test_secrets_and_their_parts():
     assert kinds("AKIA123 " + "a" * 23) == []
 
 
+def test_weak_parts_complete_each_other():
+    key, long_key, temporary = "aB3" + "xY9/k" * 7 + "Zz", "aB3/" + "xY9+k" * 16 + "Zz==", "ASIA" + "Q7RT" * 4
+    kinds = lambda text: [x[0] for x in secret_scan.find_secrets(text)]
+    assert len(long_key) == 88
+    assert kinds(f"{key} at https://s3.store.example/x") == ["key", "endpoint"]
+    assert kinds(f"{temporary}\n{key}") == ["temporary", "key"]
+    assert kinds(f"AccountName=photos;AccountKey={long_key};Endpoint=https://photos.blob.store.example/") == ["account", "key", "endpoint"]
+    assert kinds(f"postgres://db.example/x with {'Q7r' * 12}") == ["endpoint", "key"]
+    assert kinds(f"{temporary}\n\n{key}") == kinds(temporary) == kinds(key) == kinds("user: anna at https://api.store.example/") == []
+
+
 def test_secret_rows(spark):
     docs = spark.createDataFrame([(1, "secret: abcdef"), (1, "secret: abcdef"), (2, None), (3, "")], "doc_id long, text string")
     found = secret_scan.scan_secrets(docs)
