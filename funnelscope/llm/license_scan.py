@@ -11,6 +11,7 @@ many of any template, and only in those are runs looked at.
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -21,6 +22,29 @@ from pyspark.sql import DataFrame
 
 from funnelscope.llm.batches import bounded, strings
 
+#: Licences whose full text is in the folder ``licenses``; that of AGPL-3.0 is put together from the GPL's text, for comparison only.
+FULL_TEXTS = ("AGPL-3.0", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense")
+_GNU = (("GPL-2.0", "", "program", "2"), ("GPL-3.0", "", "program", "3"), ("LGPL-2.1", "Lesser ", "library", "2.1"), ("LGPL-3.0", "Lesser ", "library", "3"), ("AGPL-3.0", "Affero ", "program", "3"))
+_GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General
+    Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
+    option) any later version."""
+_GNU_REST = """ This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+    warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details.
+    You should have received a copy of the GNU {kind}General Public License along with this {work}. If not, see
+    <https://www.gnu.org/licenses/>."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+    {third}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+    USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+    LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED
+    OF THE POSSIBILITY OF SUCH DAMAGE."""
+_THIRD = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission. """
 #: Short notices and full texts of common licences, each under its SPDX name where it has one.
 TEMPLATES = (
     ("all-rights-reserved", "All rights reserved."),
@@ -55,6 +79,18 @@ TEMPLATES = (
         LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING
         FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION,
         ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", """Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."""),
+    ("BSD-2-Clause", _BSD.format(third="")),
+    ("BSD-3-Clause", _BSD.format(third=_THIRD)),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((name, f"This work is licensed under the GNU {kind}General Public License, version {version}.") for name, kind, _, version in _GNU[2:]),
+    *((name, text.format(kind=kind, work=work, version=version)) for name, kind, work, version in _GNU for text in (_GNU_GRANT, _GNU_GRANT + _GNU_REST)),
+    *((name, pkgutil.get_data(__package__, f"licenses/{name}.txt").decode()) for name in FULL_TEXTS),
 )
 #: Least Dice coefficient of a match.
 THRESHOLD = 0.8
@@ -91,21 +127,26 @@ class LicenseTemplates:
         return (-min(good)[0], min(good)[1]) if good else None
 
     def scan(self, text: str) -> list[tuple[str, int, int, float]]:
-        """(license, start, end, Dice) of the matching runs, by place; of runs of the same licence that overlap, one is given."""
+        """(license, start, end, Dice) of the matching runs, by place.
+
+        Of runs that overlap, the one that shares most with its template is given, and others only if they name another
+        licence by words that are mostly not the first one's.
+        """
         shared = Counter(i for pair in bigrams(text) & self.holders.keys() for i in self.holders[pair])
         likely = [i for i, n in shared.items() if n >= self.sizes[i] / self.factor - 1e-9]
         if not likely:
             return []
         units = [(start, end, words) for start, end in _cut(text, _SENTENCE) if (words := _WORD.findall(text[start:end].lower()))]
-        runs = sorted(run for i in likely for run in self._runs(i, shared[i], [words for _, _, words in units]))
-        found, covered = [], defaultdict(set)
-        for _, _, first, last in runs:
+        runs = sorted((*run, i) for i in likely for run in self._runs(i, shared[i], [words for _, _, words in units]))
+        found, covered = [], defaultdict(list)
+        for _, _, first, last, i in runs:
             start, end = units[first][0], units[last][1]
             score, name = self.best(text[start:end])
-            if not any(name in covered[k] for k in range(first, last + 1)):
+            matched = bigrams(text[start:end]) & self.sets[i][2]
+            if not any(name == other or 2 * len(matched & pairs) > len(matched) for k in range(first, last + 1) for other, pairs in covered[k]):
                 found.append((name, start, end, score))
                 for k in range(first, last + 1):
-                    covered[k].add(name)
+                    covered[k].append((name, matched))
         return sorted(found, key=lambda x: (x[1], x[2], x[0]))
 
     def _runs(self, i: int, most: int, units: list[list[str]]) -> list[tuple[int, float, int, int]]:

@@ -96,3 +96,22 @@ def test_runs_are_the_closest_of_all():
         runs = ["\n".join(lines[i:j]) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)]
         best = max((match[0] for run in runs if (match := templates.best(run))), default=None)
         assert max((x[3] for x in templates.scan(text)), default=None) == best
+
+
+def test_every_family_of_licenses():
+    templates = license_scan.LicenseTemplates()
+    names = lambda text: [x[0] for x in templates.scan(f"A first line about boats.\n\n{text}\n\nAnd a last line about trains.")]
+    gnu = "# This {0} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {1}General Public License as published by\n# the Free Software Foundation; either version {2} of the License, or\n# (at your option) any later version."
+    notices = {
+        "GPL-2.0": gnu.format("program", "", "2"),
+        "GPL-3.0": gnu.format("program", "", "3"),
+        "LGPL-2.1": gnu.format("library", "Lesser ", "2.1"),
+        "LGPL-3.0": gnu.format("library", "Lesser ", "3"),
+        "AGPL-3.0": gnu.format("program", "Affero ", "3"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "BSD-2-Clause": license_scan._BSD.format(third="").replace("COPYRIGHT HOLDERS", "AUTHOR").replace("2. ", "\n\n* "),
+        "BSD-3-Clause": license_scan._BSD.format(third=license_scan._THIRD).replace("the copyright holder nor", "Example Inc. nor").replace("3. ", "\n\n* "),
+    }
+    assert {name: names(text) for name, text in notices.items()} == {name: [name] for name in notices}
+    assert {name: set(names(text)) for name, text in license_scan.TEMPLATES if len(text) > 5000} == {name: {name} for name in license_scan.FULL_TEXTS if name != "Unlicense"}
