@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import byte_bpe, decontamination, language_id, license_scan, quality_model, quality_rules, secret_scan, set_join, surrogates, url_filter
+from funnelscope.llm import byte_bpe, decontamination, language_id, license_scan, piece_bpe, quality_model, quality_rules, secret_scan, set_join, surrogates, url_filter
 
 #: Which hosts and sections of sites are read.
 URL_RULES = (
@@ -24,6 +24,8 @@ URL_RULES = (
 )
 #: The rank file in the tokenizer folder.
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: The model of pieces in the tokenizer folder.
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +97,11 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     found = byte_bpe.tokenize(documents(spark, data_dir), ranks)
     ids = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The piece ids of each document and what they decode to, as digests."""
+    model = piece_bpe.read_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_FILE))
+    found = piece_bpe.tokenize(documents(spark, data_dir), model)
+    ids = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
