@@ -9,14 +9,14 @@ set looks for partners in its own band and in those of somewhat larger sets.
 
 Some signatures are common, such as that of an empty segment or of a passage that
 many documents share. There are some segments to spare, and each set leaves out
-those that cost most by how often their signatures occur. All candidates are
-verified by their whole sets.
+those that cost most: nearly empty ones, then those whose signatures occur often,
+then the smallest. All candidates are verified by their whole sets.
 
 Two exact steps keep the work small. Shingles are first counted over the corpus:
 a document most of whose shingles stand nowhere else has no partner and drops
 out. And in a group of thousands of alike texts not all pairs are made: texts are
-first compared with one of their group, and after that only with texts that are
-not yet known to be connected.
+first compared with one of their group, that with the fewest shingles of its own,
+and after that only with texts that are not yet known to be connected.
 """
 
 from __future__ import annotations
@@ -42,9 +42,7 @@ BAND = 1.155
 #: One segment in so many is there to be left out.
 SPARE = 3
 #: Signatures are counted in so many bins to tell common ones.
-BINS = 1 << 16
-#: Most rounds in which texts are compared with one of their group, before all pairs that are left.
-ROUNDS = 2
+BINS = 1 << 18
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
 
@@ -172,12 +170,15 @@ def searched(tokens: np.ndarray, cost: np.ndarray) -> np.ndarray:
     for band in range(int(np.searchsorted(BANDS, size, side="right")) - 1, int(np.searchsorted(BANDS, most, side="right"))):
         count, segment, mixed, sums = _segments(tokens, band)
         differences = (size + min(most, int(BANDS[band + 1]) - 1)) // 7
-        price = lambda keys: cost[(keys >> np.uint64(48)).astype(np.int64)]
+        price = lambda keys: cost[(keys >> np.uint64(46)).astype(np.int64)]
         plain, less = _keys(sums, np.arange(count), band, 0), _keys(sums[segment] - mixed, segment, band, 0)
         more = _keys(sums, np.arange(count), band, 1)
         # A segment searched within one difference stands for two of the differences, one searched as it is for one.
         spare = 2 * count - differences - 1
-        dearest = np.argsort(-(price(plain) + price(more) + np.bincount(segment, weights=price(less), minlength=count)), kind="stable")
+        # Common signatures are dear, and so are those of segments with few shingles, which unlike sets share by chance.
+        held = np.bincount(segment, minlength=count)
+        extra = price(plain) + price(more) - 2 + np.bincount(segment, weights=price(less) - 1, minlength=count)
+        dearest = np.lexsort((held, -extra, held > 1))
         wide = np.ones(count, bool)
         wide[dearest[: (spare + 1) // 2]] = False
         found += [plain[dearest[spare // 2 :]], more[wide], less[wide[segment]]]
@@ -197,28 +198,29 @@ def signature_costs(sets: DataFrame) -> np.ndarray:
         total = np.zeros(BINS, np.int64)
         for batch in batches:
             for tokens in _each_set(batch):
-                np.add.at(total, (indexed(tokens) >> np.uint64(48)).astype(np.int64), 1)
+                np.add.at(total, (indexed(tokens) >> np.uint64(46)).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bin", "n"])
 
     counts = keep(sets.select("tokens").mapInArrow(count, "bin int, n bigint").groupBy("bin").agg(F.sum("n").alias("n")), "signature-counts")
     mean = counts.agg(F.sum("n")).first()[0] or 0
     cost = np.ones(BINS)
-    for row in counts.where(F.col("n") > 8 * mean / BINS + 8).collect():  # an eighth of the bins at most
+    for row in counts.where(F.col("n") > 4 * mean / BINS + 8).collect():  # a quarter of the bins at most
         cost[row["bin"]] = row["n"]
     return cost
 
 
 def signatures(sets: DataFrame, parts: int) -> DataFrame:
-    """(key, node, size, label, found, looks): the signatures that join sets of different labels.
+    """(key, node, size, rare, label, found, looks, hub): the signatures by which a set finds one of another label.
 
     A set has a signature for being found, for looking, or both. They travel
-    packed, many of one part of all keys in a row, and most end there.
+    packed, many of one part of all keys in a row, and most end there. ``hub`` is
+    the set with the fewest ``rare`` shingles of those with the same signature.
     """
     shared = sets.sparkSession.sparkContext.broadcast(signature_costs(sets))
-    names = ["part", "keys", "roles", "counts", "nodes", "sizes", "labels"]
+    names = ["part", "keys", "roles", "counts", "nodes", "sizes", "labels", "rares"]
 
-    def packed(owners: list[tuple[int, int, int]], keys: list[np.ndarray], roles: list[np.ndarray]) -> pa.RecordBatch:
+    def packed(owners: list[tuple[int, int, int, int]], keys: list[np.ndarray], roles: list[np.ndarray]) -> pa.RecordBatch:
         all_keys, all_roles = np.concatenate(keys), np.concatenate(roles)
         part = ((all_keys >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
         owner = np.repeat(np.arange(len(owners)), [len(k) for k in keys])
@@ -233,7 +235,7 @@ def signatures(sets: DataFrame, parts: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, keys, roles, total = [], [], [], 0
         for batch in batches:
-            for owner, tokens in zip(zip(*(batch.column(c).to_pylist() for c in ("node", "size", "label"))), _each_set(batch)):
+            for owner, tokens in zip(zip(*(batch.column(c).to_pylist() for c in ("node", "size", "label", "rare"))), _each_set(batch)):
                 a, b = np.unique(indexed(tokens)), np.unique(searched(tokens, shared.value))
                 owners.append(owner)
                 keys.append(np.union1d(a, b))
@@ -249,18 +251,24 @@ def signatures(sets: DataFrame, parts: int) -> DataFrame:
         column = lambda name, kind: [np.frombuffer(x, kind) for x in table[name].to_pylist()]
         counts = column("counts", np.uint32)
         keys, roles = np.concatenate(column("keys", np.uint64)), np.concatenate(column("roles", np.uint8))
-        node, size, label = (np.concatenate([np.repeat(x, c) for x, c in zip(column(name, np.int64), counts)]) for name in ("nodes", "sizes", "labels"))
-        order = np.argsort(keys)
-        keys, label = keys[order], label[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-        differ = np.minimum.reduceat(label, starts) != np.maximum.reduceat(label, starts) if len(keys) else np.zeros(0, bool)
-        open_ = np.repeat(differ, np.diff(np.append(starts, len(keys))))
-        own = order[open_]
-        columns = [keys[open_].view(np.int64), node[own], size[own], label[open_], roles[own] & 1 > 0, roles[own] & 2 > 0]
-        return pa.table([pa.array(c) for c in columns], ["key", "node", "size", "label", "found", "looks"])
-
-    rows = sets.select("node", "size", "label", "tokens").mapInArrow(sign, "part bigint, " + ", ".join(f"{n} binary" for n in names[1:]))
-    return rows.groupBy("part").applyInArrow(mixed, "key bigint, node bigint, size bigint, label bigint, found boolean, looks boolean")
+        node, size, label, rare = (np.concatenate([np.repeat(x, c) for x, c in zip(column(name, np.int64), counts)]) for name in names[4:])
+        order = np.lexsort((_mix(node.view(np.uint64)), rare, keys))
+        keys, node, size, rare, label, roles = (x[order] for x in (keys, node, size, rare, label, roles))
+        found, looks = roles & 1 > 0, roles & 2 > 0
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        lengths = np.diff(np.append(starts, len(keys)))
+        least, most = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+        low = [np.minimum.reduceat(np.where(role, label, most), starts) for role in (found, looks)]
+        high = [np.maximum.reduceat(np.where(role, label, least), starts) for role in (found, looks)]
+        both = (low[0] <= high[0]) & (low[1] <= high[1])
+        open_ = np.repeat(both & (np.minimum(*low) != np.maximum(*high)), lengths)
+        hub = np.repeat(starts, lengths)[open_]
+        hubs = pa.StructArray.from_arrays([pa.array(x[hub]) for x in (node, size, rare, label)], ["node", "size", "rare", "label"])
+        columns = [keys.view(np.int64), node, size, rare, label, found, looks]
+        return pa.table([*(pa.array(c[open_]) for c in columns), hubs], ["key", "node", "size", "rare", "label", "found", "looks", "hub"])
+
+    rows = sets.select("node", "size", "label", "rare", "tokens").mapInArrow(sign, "part bigint, " + ", ".join(f"{n} binary" for n in names[1:]))
+    return rows.groupBy("part").applyInArrow(mixed, "key bigint, node bigint, size bigint, rare bigint, label bigint, found boolean, looks boolean, hub struct<node bigint, size bigint, rare bigint, label bigint>")
 
 
 def alike(size_a: Column, size_b: Column, both: Column) -> Column:
@@ -306,26 +314,22 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(alike(F.size("tokens_a"), F.size("tokens_b"), common)).select("a", "b")
 
 
-def _near_in_size(a: Column, b: Column) -> Column:
-    return (4 * F.least(a, b) >= 3 * F.greatest(a, b)) & (F.greatest(a, b) >= 3)
+def _may_be_alike(size_a: Column, rare_a: Column, size_b: Column, rare_b: Column) -> Column:
+    """Whether two sets can be alike, given how many of their shingles no other text has."""
+    return alike(size_a, size_b, F.least(size_a - rare_a, size_b - rare_b)) & (F.greatest(size_a, size_b) >= 3)
+
+
+def _links_to_hubs(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between sets and the hubs of their keys."""
+    near = rows.where((F.col("label") != F.col("hub.label")) & _may_be_alike(*map(F.col, ("size", "rare", "hub.size", "hub.rare"))))
+    return keep(verified(near.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), sets), "new-links")
 
 
-def _compare_with_one(rows: DataFrame, sets: DataFrame, links: DataFrame, rounds: int) -> tuple[DataFrame, DataFrame | None]:
-    """Links with those found between each set and one set for each of its keys, and the rows whose keys may still join different groups; None where there are none."""
-    for turn in range(rounds):
-        hub = F.min_by(F.struct("node", "size", "label"), F.xxhash64("node", F.lit(turn))).alias("hub")
-        mixed = keep(rows.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), hub).where("lo <> hi").select("key", "hub"), "common-keys")
-        if mixed.isEmpty():
-            return links, None
-        rows = keep(rows.join(mixed, "key"), "open-rows")
-        near = rows.where((F.col("label") != F.col("hub.label")) & _near_in_size(F.col("size"), F.col("hub.size")))
-        pairs = near.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
-        new = keep(verified(pairs, sets), "new-links")
-        if new.isEmpty():
-            return links, rows.drop("hub")
-        links = links.union(new)
-        rows = _labelled(rows.drop("hub", "label"), links)
-    return links, rows
+def _with_hubs(rows: DataFrame, order: Column) -> DataFrame:
+    """The rows whose keys join different labels, with the first set of each key by ``order``."""
+    hub = F.min_by(F.struct("node", "size", "rare", "label"), order).alias("hub")
+    mixed = rows.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), hub).where("lo <> hi").select("key", "hub")
+    return rows.join(mixed, "key")
 
 
 def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -335,18 +339,21 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
 def find_links(sets: DataFrame, parts: int) -> DataFrame:
     """Links (a, b) between alike sets: enough to connect whatever is alike, not every pair.
 
-    ``sets`` has ``node``, ``size``, ``tokens`` (sorted distinct hashes) and ``sketch``.
+    ``sets`` has ``node``, ``size``, ``tokens`` (sorted distinct hashes), ``rare`` (how
+    many of them no other text has) and ``sketch``.
     """
-    links = sets.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
     # Most copies share one of their first hashes. Connecting them now leaves few signatures that matter.
-    first = sets.select("node", "size", F.col("node").alias("label"), F.explode(F.slice("tokens", 1, 4)).alias("key"))
-    links, _ = _compare_with_one(first, sets, links, 1)
+    first = sets.select("node", "size", F.col("node").alias("label"), "rare", F.explode(F.slice("tokens", 1, 4)).alias("key"))
+    links = _links_to_hubs(_with_hubs(first, F.struct("rare", "node")), sets)
     rows = keep(signatures(_labelled(sets, links), parts), "signatures")
-    links, rows = _compare_with_one(rows, sets, links, ROUNDS)
-    if rows is None:
-        return links
-    side = lambda role, x: rows.where(role).select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "label")))
-    pairs = side("looks", "a").join(side("found", "b"), "key").where("label_a <> label_b AND size_a <= size_b").where(_near_in_size(F.col("size_a"), F.col("size_b")))
+    links = links.union(_links_to_hubs(rows, sets))
+    # What is still apart is compared with another set of its key, and then with all that remain.
+    rows = _labelled(rows.drop("hub", "label"), links)
+    rows = keep(_with_hubs(rows, F.xxhash64("node")), "open-rows")
+    links = links.union(_links_to_hubs(rows, sets))
+    rows = _labelled(rows.drop("hub", "label"), links)
+    side = lambda role, x: rows.where(role).select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "rare", "label")))
+    pairs = side("looks", "a").join(side("found", "b"), "key").where("label_a <> label_b AND size_a <= size_b").where(_may_be_alike(*map(F.col, ("size_a", "rare_a", "size_b", "rare_b"))))
     pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     return keep(links.union(verified(pairs, sets)), "links-found")
 
@@ -359,8 +366,8 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = keep(count_shared(own, parts), "shingle-counts")
 
-    classes = keep(rows.where("size > 0").groupBy("node").agg(F.min("id").alias("least"), F.min("text_key").alias("text_key"), F.max((4 * F.col("shared") >= 3 * F.col("size")) & (F.col("size") >= 3)).alias("open")), "equal-sets")
-    chosen = keep(classes.where("open").select("text_key").distinct(), "open-texts")
+    classes = keep(rows.where("size > 0").groupBy("node").agg(F.min("id").alias("least"), F.min("text_key").alias("text_key"), F.min(F.col("size") - F.col("shared")).cast("int").alias("rare"), F.max((4 * F.col("shared") >= 3 * F.col("size")) & (F.col("size") >= 3)).alias("open")), "equal-sets")
+    chosen = keep(classes.where("open").groupBy("text_key").agg(F.min("rare").alias("rare")), "open-texts")
     # Half of each key is enough to pass over nearly all other texts, and Spark can broadcast it for longer.
     brief = keep(chosen.select(F.shiftright("text_key", 32).cast("int").alias("brief")).distinct(), "open-texts-brief")
 
@@ -371,11 +378,12 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
             sketches = pa.array([sketch(s).view(np.int64) for s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(np.diff(ends)), tokens, sketches], ["node", "size", "tokens", "sketch"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(np.diff(ends)), tokens, batch.column("rare"), sketches], ["node", "size", "tokens", "rare", "sketch"])
 
     texts = own.select("text_key", "text").join(brief, F.shiftright("text_key", 32).cast("int") == F.col("brief"), "left_semi")
-    texts = texts.join(chosen.hint("merge"), "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
-    sets = keep(texts.mapInArrow(build, "node bigint, size int, tokens array<bigint>, sketch array<bigint>"), "shingle-sets")
+    # Copies of one text are folded before the shuffle, so that none of them travel to one task.
+    texts = texts.groupBy("text_key").agg(F.min("text").alias("text")).join(chosen.hint("merge"), "text_key").select("text", "rare")
+    sets = keep(texts.mapInArrow(build, "node bigint, size int, tokens array<bigint>, rare int, sketch array<bigint>"), "shingle-sets")
     labels = components(find_links(sets, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     grouped = classes.join(labels, "node", "left").select("node", "least", F.coalesce("label", "node").alias("label"))
     least = grouped.groupBy("label").agg(F.min("least").alias("component_id"))
