@@ -47,17 +47,18 @@ def monthly_revenue(buyers: DataFrame) -> DataFrame:
     )
 
 
-def discount_histogram(buyers: DataFrame, bins: int = 20) -> DataFrame:
+def discount_histogram(buyers: DataFrame, bins: int = 20, by=()) -> DataFrame:
     """Purchasers per equal-width bin of discount rate, from the least to the greatest rate.
 
     Bin k covers [m + (k-1)w, m + kw); the greatest value falls in the last
     bin, and when all values are equal everything is in bin 1. The bin is
     taken from the lower edges themselves, so a value on an edge is never
-    moved by the rounding of a division. The min/max pair is a one-row
-    broadcast aggregate.
+    moved by the rounding of a division. Equal rates are counted first, and only
+    these counts are binned. With ``by``, each group has bins of its own.
     """
-    values = buyers.select(F.col("discount_rate").alias("x")).where(F.col("x").isNotNull())
-    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).withColumn(
+    by = _by(by)
+    values = buyers.groupBy(*by, F.col("discount_rate").alias("x")).agg(F.count(F.lit(1)).alias("n")).where(F.col("x").isNotNull())
+    bounds = values.groupBy(*by).agg(F.min("x").alias("lo"), F.max("x").alias("hi")).withColumn(
         "w", (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     )
 
@@ -67,12 +68,14 @@ def discount_histogram(buyers: DataFrame, bins: int = 20) -> DataFrame:
     guess = F.least(F.greatest(F.floor((F.col("x") - F.col("lo")) / F.col("w")) + 1, F.lit(1)), F.lit(bins)).cast("int")
     down = F.when((guess > 1) & (F.col("x") < lower(guess)), guess - 1).otherwise(guess)
     up = F.when((down < bins) & (F.col("x") >= lower(down + 1)), down + 1).otherwise(down)
-    binned = values.crossJoin(F.broadcast(bounds)).withColumn(
+    joined = values.join(bounds, by) if by else values.crossJoin(F.broadcast(bounds))
+    binned = joined.withColumn(
         "bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(up).cast("int")
     )
-    counted = binned.groupBy("bin", "lo", "w", "hi").agg(F.count(F.lit(1)).alias("purchasers"))
+    counted = binned.groupBy(*by, "bin", "lo", "w", "hi").agg(F.sum("n").alias("purchasers"))
     same = F.col("hi") == F.col("lo")
     return counted.select(
+        *by,
         "bin",
         F.when(same, F.col("lo")).otherwise(lower(F.col("bin"))).alias("lower"),
         F.when(same, F.col("lo")).otherwise(lower(F.col("bin") + 1)).alias("upper"),

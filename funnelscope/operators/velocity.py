@@ -40,26 +40,31 @@ def velocity_long(buyers: DataFrame, keep=("customer_id",)) -> DataFrame:
     return buyers.select(*keep, F.explode(rows).alias("r")).select(*keep, "r.stage", "r.hours")
 
 
-def velocity_trim(buyers: DataFrame, lo: float = 0.05, hi: float = 0.95) -> DataFrame:
+def _attached(rows: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
+    """Rows with the statistics of their group, or of the whole table."""
+    return rows.join(stats, by) if by else rows.crossJoin(F.broadcast(stats))
+
+
+def velocity_trim(buyers: DataFrame, lo: float = 0.05, hi: float = 0.95, by=()) -> DataFrame:
     """Long rows whose hours lie between the pooled ``lo`` and ``hi`` quantiles, inclusive.
 
-    The long rows are materialized once: the bounds and the filter both read them.
+    With ``by``, the quantiles are those of each group. The long rows are
+    materialized once: the bounds and the filter both read them.
     """
-    long = materialize(velocity_long(buyers).where(F.col("hours").isNotNull()))
-    bounds = exact_quantiles(long, "hours", [lo, hi]).select(F.col("q0").alias("_lo"), F.col("q1").alias("_hi"))
-    return (
-        long.crossJoin(F.broadcast(bounds))
-        .where(F.col("hours").between(F.col("_lo"), F.col("_hi")))
-        .drop("_lo", "_hi")
-    )
+    by = [by] if isinstance(by, str) else list(by)
+    long = materialize(velocity_long(buyers, (*by, "customer_id")).where(F.col("hours").isNotNull()))
+    bounds = exact_quantiles(long, "hours", [lo, hi], by).select(*by, F.col("q0").alias("_lo"), F.col("q1").alias("_hi"))
+    return _attached(long, bounds, by).where(F.col("hours").between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
 
 
-def velocity_box_stats(buyers: DataFrame) -> DataFrame:
+def velocity_box_stats(buyers: DataFrame, by=()) -> DataFrame:
     """Per stage of the trimmed durations: count, quartiles, whiskers and outliers."""
-    trimmed = velocity_trim(buyers)
-    quart = exact_quantiles(trimmed, "hours", [0.25, 0.5, 0.75], by="stage")
+    by = [by] if isinstance(by, str) else list(by)
+    keys = [*by, "stage"]
+    trimmed = velocity_trim(buyers, by=by)
+    quart = exact_quantiles(trimmed, "hours", [0.25, 0.5, 0.75], by=keys)
     quart = quart.select(
-        "stage",
+        *keys,
         "n",
         F.col("q0").alias("q1"),
         F.col("q1").alias("median"),
@@ -69,8 +74,8 @@ def velocity_box_stats(buyers: DataFrame) -> DataFrame:
     high_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
     h = F.col("hours")
     return (
-        trimmed.join(F.broadcast(quart), "stage")
-        .groupBy("stage", "n", "q1", "median", "q3", "iqr")
+        trimmed.join(quart, keys)
+        .groupBy(*keys, "n", "q1", "median", "q3", "iqr")
         .agg(
             F.min(F.when(h >= low_fence, h)).alias("lower_whisker"),
             F.max(F.when(h <= high_fence, h)).alias("upper_whisker"),
@@ -97,7 +102,7 @@ def speed_segments(buyers: DataFrame, min_rows: int = 11, by=()) -> DataFrame:
         *by, F.col("q0").alias("_e1"), F.col("q1").alias("_e2")
     )
     stats = (counts.join(edges, by) if by else counts.crossJoin(edges)).where(F.col("_n") >= min_rows)
-    joined = buyers.join(F.broadcast(stats), by, "inner") if by else buyers.crossJoin(F.broadcast(stats))
+    joined = _attached(buyers, stats, by)
     e1, e2 = F.col("_e1"), F.col("_e2")
     label = F.when(h <= e1, F.lit("Fast Buyers")).when(h <= e2, F.lit("Medium Buyers")).otherwise(F.lit("Slow Buyers"))
     order = F.when(h <= e1, F.lit(1)).when(h <= e2, F.lit(2)).otherwise(F.lit(3))
@@ -109,20 +114,21 @@ def speed_segments(buyers: DataFrame, min_rows: int = 11, by=()) -> DataFrame:
     )
 
 
-def speed_summary(buyers: DataFrame, min_rows: int = 11, by=()) -> DataFrame:
-    """Per non-empty segment: mean deal, revenue, deals, median hours, mean discount rate."""
+def speed_summary(buyers: DataFrame, min_rows: int = 11, by=(), rounded: bool = True) -> DataFrame:
+    """Per non-empty segment: mean deal, revenue, deals, median hours, mean discount rate (two decimals, unless not ``rounded``)."""
+    shown = (lambda x: round_half_even(x, 2)) if rounded else (lambda x: x)
     by = [by] if isinstance(by, str) else list(by)
     keys = by + ["speed_segment", "segment_order"]
     needed = [*by, "customer_id", "total_funnel_hours", "final_price", "discount_rate"]
     seg = materialize(speed_segments(buyers.select(*needed), min_rows, by))
     sums = seg.groupBy(*keys).agg(
-        round_half_even(money_mean("final_price"), 2).alias("avg_deal_value"),
-        round_half_even(money_sum("final_price"), 2).alias("revenue"),
+        shown(money_mean("final_price")).alias("avg_deal_value"),
+        shown(money_sum("final_price")).alias("revenue"),
         F.count("final_price").alias("purchases"),
-        round_half_even(money_mean("discount_rate"), 2).alias("avg_discount_pct"),
+        shown(money_mean("discount_rate")).alias("avg_discount_pct"),
     )
     medians = exact_quantiles(seg, "total_funnel_hours", [0.5], keys).select(
-        *keys, round_half_even(F.col("q0"), 2).alias("median_hours")
+        *keys, shown(F.col("q0")).alias("median_hours")
     )
     return sums.join(medians, keys, "left").select(
         *keys, "avg_deal_value", "revenue", "purchases", "median_hours", "avg_discount_pct"

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.expressions import money_sum
-from funnelscope.operators import approx, deals, filters, formatting, funnel, journey, performance, revenue, scenario, summary, velocity
-from funnelscope.plans import export, incremental, intent_model, prepare
+from funnelscope.operators import approx, deals, filters, formatting, funnel, journey, performance, revenue, scenario, segment_summaries, summary, velocity
+from funnelscope.plans import export, incremental, intent_model, prepare, report_book
 from funnelscope.plans import requests as saved_requests
 from funnelscope.session import new_work_folder
 from funnelscope.sources import csv_lines, quality
@@ -393,6 +393,16 @@ def dashboard_request_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_requests.dashboard_request_reports(report_requests(spark, data_dir), prepared(spark, data_dir))
 
 
+def segment_executive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive summary of each deal status, country, sales rep and channel."""
+    return segment_summaries.segment_summaries(all_time(spark, data_dir))
+
+
+def request_report_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard report for every saved request."""
+    return report_book.request_report_book(report_requests(spark, data_dir), prepared(spark, data_dir))
+
+
 def request_scenario_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request naming a valid scenario, that scenario over the request's journeys."""
     return saved_requests.request_scenario_reports(

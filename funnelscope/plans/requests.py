@@ -53,28 +53,36 @@ def _selected(column: str) -> Column:
     return want.isNull() | (want == F.lit(ALL)) | (F.col(column) == want)
 
 
-def journey_cells(journeys: DataFrame) -> DataFrame:
-    """Counts and sums per day and segment, with an ``order_date`` that stands for all of a cell.
+def selects() -> Column:
+    """Whether a request's date range and segments take in a row."""
+    selected = F.col("order_date").between(F.col("req_start"), F.col("req_end"))
+    for c in SEGMENT_COLUMNS:
+        selected = selected & _selected(c)
+    return selected
+
+
+def day_part_columns(journeys: DataFrame) -> list[Column]:
+    """Columns that divide journeys so finely by time that all in one part lie on the same side of every bound.
 
     Request windows begin and end at midnight, or whole days before the latest
     order date, and so at its time of day. A day is therefore divided at these
-    two times: all journeys of a cell lie on the same side of every bound.
+    two times.
     """
     order = F.col("order_date")
     latest = date_bounds(journeys).select("max_date").scalar()
     midnight = lambda time: F.to_date(time).cast("timestamp_ntz")
     since_midnight = lambda time: micros_between(midnight(time), time)
+    return [F.to_date(order).alias("day"), (order == midnight(order)).alias("at_midnight"), (since_midnight(order) >= since_midnight(latest)).alias("late")]
+
+
+def journey_cells(journeys: DataFrame) -> DataFrame:
+    """Counts and sums per day and segment, with an ``order_date`` that stands for all of a cell."""
     money = lambda column: F.sum(F.when(any_purchase(), F.col(column)).cast(MONEY_SUM_TYPE)).alias(column)
     return (
-        journeys.where(order.isNotNull())
-        .groupBy(
-            *SEGMENT_COLUMNS,
-            F.to_date(order).alias("day"),
-            (order == midnight(order)).alias("at_midnight"),
-            (since_midnight(order) >= since_midnight(latest)).alias("late"),
-        )
+        journeys.where(F.col("order_date").isNotNull())
+        .groupBy(*SEGMENT_COLUMNS, *day_part_columns(journeys))
         .agg(
-            F.min(order).alias("order_date"),
+            F.min("order_date").alias("order_date"),
             F.count(F.lit(1)).alias("journeys"),
             count_where(viewed()).alias("views"),
             count_where(any_checkout()).alias("checkouts"),
@@ -87,13 +95,10 @@ def journey_cells(journeys: DataFrame) -> DataFrame:
 
 def requested_totals(requests: DataFrame, journeys: DataFrame) -> DataFrame:
     """Every request with the counts and sums of the journeys that it selects, 0 where there are none."""
-    selected = F.col("order_date").between(F.col("req_start"), F.col("req_end"))
-    for c in SEGMENT_COLUMNS:
-        selected = selected & _selected(c)
     counts = ("journeys", "views", "checkouts", "purchases")
     totals = (
         journey_cells(journeys)
-        .join(request_windows(requests, journeys), selected)
+        .join(request_windows(requests, journeys), selects())
         .groupBy("request_id")
         .agg(*(F.sum(c).alias(c) for c in counts), F.sum("final_price").cast("double").alias("revenue"), F.sum("discount").cast("double").alias("discount"))
     )
