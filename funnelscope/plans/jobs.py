@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.expressions import money_sum
-from funnelscope.operators import approx, deals, filters, formatting, funnel, journey, performance, revenue, scenario, segment_summaries, summary, velocity
+from funnelscope.operators import approx, customer_paths, deals, filters, formatting, funnel, journey, performance, revenue, scenario, segment_summaries, summary, velocity
 from funnelscope.plans import export, incremental, intent_model, prepare, report_book
 from funnelscope.plans import requests as saved_requests
 from funnelscope.session import new_work_folder
@@ -590,3 +590,26 @@ def revenue_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_pipeline_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, funnel and revenue as they were known at the end of each month."""
     return deals.month_end_pipeline_history(events(spark, data_dir), "2023-02-01", REPORT_AS_OF[:10])
+
+
+# Order and timing of customers' events -----------------------------------------------------
+
+
+def customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's visits: how far they went in the funnel, and what they earned."""
+    return customer_paths.customer_sessions(typed_funnel_events(spark, data_dir))
+
+
+def time_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who pass the funnel's stages in order within a day, a week or a month."""
+    return customer_paths.time_ordered_funnel(events(spark, data_dir))
+
+
+def time_to_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of viewers who have bought after so many days, per channel, open customers included."""
+    return customer_paths.time_to_purchase_curve(events(spark, data_dir), REPORT_AS_OF)
+
+
+def purchase_attributes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the rep, channel and country in force at its time."""
+    return customer_paths.purchase_attributes_as_of(typed_funnel_events(spark, data_dir))

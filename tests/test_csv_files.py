@@ -56,6 +56,21 @@ def test_each_file_is_read_by_its_own_header(spark):
     ]
 
 
+@pytest.mark.parametrize("split", ["48b", "1m"])
+def test_line_breaks_in_quoted_fields(spark, split):
+    """A field with line breaks stays whole, also where a split cuts the file inside it (values are made up)."""
+    columns = [c for c in csv_lines.EXPORT_COLUMNS if c not in ("customer_id", "sales_rep")]
+    rest = "," * (len(columns) - 1)
+    records = [f'{i},"Ann\n""of""\n\nthe, {"far " * i}North",{rest}' for i in range(1, 9)]
+    path = _write([",".join(["customer_id", "sales_rep", *columns]), *records, "", f"9,Bob,{rest}"])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        rows = csv_files.read_event_csv(spark, path).select("line_no", "customer_id", "sales_rep").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, rows)) == [*((i + 1, i, f'Ann\n"of"\n\nthe, {"far " * i}North') for i in range(1, 9)), (11, 9, "Bob")]
+
+
 def test_missing_column_is_named(spark):
     name, lines = MADE_UP[1]
     with pytest.raises(MissingColumnsError, match="Discount"):

@@ -6,6 +6,7 @@ import pytest
 
 from funnelscope.operators import journey_sql as J
 from funnelscope.operators import report_sql as R
+from funnelscope.operators import customer_paths_sql as C
 from funnelscope.operators import deals_sql as D
 from funnelscope.operators import filters_sql as FS
 from funnelscope.operators import segment_sql as S
@@ -88,6 +89,10 @@ PAIRS = {
     "purchase_event_reconciliation": (jobs.purchase_event_reconciliation, D.PURCHASE_EVENT_RECONCILIATION_SQL),
     "revenue_distribution": (jobs.revenue_distribution, D.REVENUE_DISTRIBUTION_SQL),
     "month_end_pipeline_history": (jobs.month_end_pipeline_history, D.MONTH_END_PIPELINE_HISTORY_SQL),
+    "customer_sessions": (jobs.customer_sessions, C.CUSTOMER_SESSIONS_SQL),
+    "time_ordered_funnel": (jobs.time_ordered_funnel, C.TIME_ORDERED_FUNNEL_SQL),
+    "time_to_purchase_curve": (jobs.time_to_purchase_curve, C.TIME_TO_PURCHASE_CURVE_SQL),
+    "purchase_attributes_as_of": (jobs.purchase_attributes_as_of, C.PURCHASE_ATTRIBUTES_AS_OF_SQL),
     "stream_dedup_events": (jobs.stream_dedup_events, ST.STREAM_DEDUP_EVENTS_SQL),
     "stream_journey_state": (jobs.stream_journey_state, ST.STREAM_JOURNEY_STATE_SQL),
     "stream_status_counts": (jobs.stream_status_counts, ST.STREAM_STATUS_COUNTS_SQL),
