@@ -2,8 +2,7 @@
 
 The prepared journeys are computed once and stored; every report then reads
 the stored table instead of recomputing journeys from raw events. Any reader
-finds the tables under the given folder. Nothing is overwritten: a later export
-goes to a folder of its own.
+finds the tables under the given folder, and a later export replaces them.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelscope.operators import filters, funnel, performance, revenue, scenario, velocity
+from funnelscope.sources.tables import replace_table
 
 EXPORT_FORMATS = ("parquet", "csv")
 
@@ -44,10 +44,10 @@ CSV_WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTr
 
 
 def write_report(df: DataFrame, path: str, fmt: str) -> None:
-    """Write ``df`` to ``path``, which must not exist yet; CSV gets a header line."""
+    """Write ``df`` to ``path``, in place of an earlier export; CSV gets a header line."""
     if fmt not in EXPORT_FORMATS:
         raise ValueError(f"unknown export format: {fmt!r}")
-    df.write.mode("errorifexists").format(fmt).options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {})).save(path)
+    replace_table(df.sparkSession, path, df.write.format(fmt).options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {})).save)
 
 
 def export_report_tables(spark: SparkSession, journeys: DataFrame, scenarios: DataFrame, out: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The main job: raw funnel events to the persisted prepared-journey table.
 
 The table is written partitioned by ``order_month``, so reports filtered on
-a period read only the months they need. Each run writes a folder of its own.
+a period read only the months they need. A rerun replaces the table whole.
 Re-delivered copies of an event are absorbed by the journey collapse (its
 maximum and first-by-event-number reducers give the same row with or without
 a copy), which saves a shuffle of every event on its event number.
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from funnelscope.operators.journey import PREPARED_COLUMNS, prepare_journeys
 from funnelscope.sources.events import read_funnel_events, typed_events
+from funnelscope.sources.tables import replace_table
 
 
 def write_prepared_journeys(events: DataFrame, as_of, path: str) -> None:
-    """Compute prepared journeys from typed events and write them to ``path``, which must not exist yet."""
+    """Compute prepared journeys from typed events and write them to ``path``, in place of an earlier table."""
     journeys = prepare_journeys(events, as_of).hint("rebalance", F.col("order_month"))  # few files for each month
-    journeys.write.mode("errorifexists").partitionBy("order_month").parquet(path)
+    replace_table(events.sparkSession, path, journeys.write.partitionBy("order_month").parquet)
 
 
 def read_prepared_journeys(spark: SparkSession, path: str) -> DataFrame:

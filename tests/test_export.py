@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from funnelscope.plans import export, jobs
 
@@ -25,7 +24,21 @@ def test_round_trip(spark, small_dir):
         assert list(csv_back.columns) == report.columns
         assert sorted(tuple(r) for r in csv_back.collect()) == sorted(tuple(r) for r in text.collect())
         assert summary[(name, "parquet")] == summary[(name, "csv")] == len(want)
-    # Nothing is overwritten: a second export to the same folder stops, and the tables stay.
-    with pytest.raises(AnalysisException):
-        jobs.export_report_tables(spark, small_dir, out)
-    assert spark.read.parquet(f"{out}/funnel_breakdown/parquet").count() == 4
+
+
+def test_rerun_replaces_its_own_tables_only(spark, small_dir, odd_dir):
+    out = tempfile.mkdtemp(prefix="prepared-")
+    rows = lambda table: sorted(map(str, table.collect()))
+    jobs.prepare_journeys(spark, small_dir, f"{out}/journeys")
+    second = jobs.prepare_journeys(spark, odd_dir, f"{out}/journeys")
+    assert rows(second) == rows(jobs.prepared(spark, odd_dir))
+    report = spark.range(3)
+    for fmt in export.EXPORT_FORMATS:
+        export.write_report(spark.range(9), f"{out}/report/{fmt}", fmt)
+        export.write_report(report, f"{out}/report/{fmt}", fmt)
+        assert spark.read.format(fmt).option("header", True).load(f"{out}/report/{fmt}").count() == 3
+    # A folder that something else wrote stays as it is.
+    report.write.parquet(f"{out}/foreign")
+    with pytest.raises(FileExistsError):
+        export.write_report(spark.range(9), f"{out}/foreign", "parquet")
+    assert spark.read.parquet(f"{out}/foreign").count() == 3
