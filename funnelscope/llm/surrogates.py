@@ -37,7 +37,7 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = rf"(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])"
 #: What is found, tried in this order at each place.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "phone": r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
     rf"|\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)[ .-]?)?[0-9](?:(?! {_ADDRESS})[ .-]?[0-9]){{3,13}}(?![0-9])"
     r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![0-9.-])[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}(?![0-9])",
@@ -124,7 +124,7 @@ def _drawn(kind: Column, core: Column, draws: Column, seed: Column) -> Column:
 
     def word(script: str) -> Column:
         syllables, female, male = SYLLABLES[script]
-        chosen = F.transform(F.sequence(F.lit(0), draws + 2), lambda i: F.get(F.split(F.lit(syllables), " "), draw(i, 16)))
+        chosen = F.transform(F.sequence(F.lit(0), draws + 4), lambda i: F.get(F.split(F.lit(syllables), " "), draw(i, 16)))
         return F.concat(F.array_join(chosen, ""), F.when(kind == "name-f", female).when(kind == "name-m", male).otherwise("r" if script == "latin" else ""))
 
     name = F.when(core.rlike(r"^\p{IsCyrillic}"), word("cyrillic")).when(core.rlike(r"^\p{IsGreek}"), word("greek")).otherwise(word("latin"))
@@ -139,8 +139,9 @@ def written_as(value: Column, new: Column) -> Column:
     ).otherwise(F.struct(F.concat(a["text"], c).alias("text"), a["used"].alias("used")))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("used"))
     number = F.aggregate(F.split(value, ""), start, fill, lambda a: F.concat(a["text"], F.substr(first, a["used"] + 1, F.char_length(first))))
-    shout = F.regexp_replace(value, _BEFORE_NAME, "").rlike(r"^[^\p{Ll}]+$")
-    names = F.array_join(F.transform(new, lambda w: F.when(shout, F.upper(w)).otherwise(F.initcap(w))), " ")
+    plain = F.regexp_replace(value, _BEFORE_NAME, "")
+    shout, gaps = plain.rlike(r"^[^\p{Ll}]+$"), F.regexp_extract_all(plain, F.lit("[ -]"), F.lit(0))
+    names = F.array_join(F.transform(new, lambda w, i: F.concat(F.when(shout, F.upper(w)).otherwise(F.initcap(w)), F.coalesce(F.get(gaps, i), F.lit("")))), "")
     kind = kind_of(value)
     return F.when(kind == "name", F.concat(F.regexp_extract(value, _BEFORE_NAME, 0), names)).when(kind.isin("email", "address"), first).otherwise(number)
 
@@ -158,7 +159,7 @@ def names_of(values: Column) -> Column:
 def with_mentions(names: Column) -> Column:
     """The pattern of all that is replaced in a text with these names: also their words without a title, with a capital."""
     word = F.concat(F.lit(r"(?=\p{Lu})(?iu:"), F.array_join(F.array_distinct(names["core"]), "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    return F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])"), word, F.lit("(?:[ -]"), word, F.lit(")*"))
+    return F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])"), word, F.lit("(?:[ -]"), word, F.lit(")*+"))
 
 
 def redraws(parts: DataFrame, key: str) -> DataFrame | None:
@@ -184,30 +185,33 @@ def redraws(parts: DataFrame, key: str) -> DataFrame | None:
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """The same rows and columns with surrogates in the text, and ``n_replaced``, the number of replaced values.
 
-    All values of the whole texts are replaced; a text without any stays as it
-    is, byte for byte, and so does null. A column called ``n_replaced`` is
-    overwritten. ``key`` is the secret that surrogates depend on.
+    All values of the whole texts are replaced, however long these are; a text
+    without any stays as it is, byte for byte, and so does null. Names are found by
+    their titles: one that has no title anywhere in its text stays. A column called
+    ``n_replaced`` is overwritten, and a table without rows stays without. ``key`` is
+    the secret that surrogates depend on.
     """
     text = F.col(text_column).cast("string")
     values = docs.select(F.explode(found_values(text)).alias("value")).distinct()
     parts = keep(values.select(F.inline(parts_of(F.col("value")))).distinct(), "personal-data")
     moved = redraws(parts, key)
+    # The input's columns travel in one, so that none of them can be taken for one of ours.
     columns = [c for c in docs.columns if c != "n_replaced"]
-    found = docs.select(*columns, F.coalesce(found_values(text), F.array().cast("array<string>")).alias("n_replaced"))
-    found = found.withColumn("_names", names_of(F.col("n_replaced")))
-    found = found.withColumn("_pattern", F.when(F.size("_names") > 0, with_mentions(F.col("_names"))))
-    found = found.withColumn("n_replaced", F.when(F.col("_pattern").isNull(), F.col("n_replaced")).otherwise(F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))))
+    found = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("own"), text.alias("text"), F.coalesce(found_values(text), F.array().cast("array<string>")).alias("values"))
+    found = found.withColumn("names", names_of(F.col("values")))
+    found = found.withColumn("pattern", F.when(F.size("names") > 0, with_mentions(F.col("names"))))
+    found = found.withColumn("values", F.when(F.col("pattern").isNull(), F.col("values")).otherwise(F.regexp_extract_all("text", F.col("pattern"), F.lit(0))))
     if moved is None:
         draws = lambda part: F.lit(0)
     else:
         # By a hash of the text, how often its rare values drew: a few rows, joined with few documents.
         texts = docs.select(F.xxhash64(text).alias("digest"), F.explode(found_values(text)).alias("value")).distinct()
         texts = texts.select("digest", F.inline(parts_of(F.col("value")))).distinct().join(moved, ["kind", "core"])
-        again = texts.groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "core"), "draws"))).alias("_draws"))
-        found = found.join(again.withColumnRenamed("digest", "_digest"), F.xxhash64(text) == F.col("_digest"), "left")
-        draws = lambda part: F.coalesce(F.element_at("_draws", F.concat_ws("|", part["kind"], part["core"])), F.lit(0))
-    anew = lambda value: written_as(value, F.transform(parts_of(value, F.col("_names")), lambda p: surrogate(p["kind"], p["core"], draws(p), key)))
-    between = F.when(F.col("_pattern").isNull(), F.split(text, ANY, -1)).otherwise(F.split(text, F.col("_pattern"), -1))
-    joined = let(F.transform("n_replaced", anew), lambda new: F.array_join(F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit("")))), ""))
-    result = F.when(F.size("n_replaced") > 0, joined).otherwise(text)
-    return found.select(*(result.alias(c) if c == text_column else F.col(f"`{c}`") for c in columns), F.size("n_replaced").cast("long").alias("n_replaced"))
+        again = texts.groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "core"), "draws"))).alias("draws"))
+        found = found.join(again, F.xxhash64("text") == F.col("digest"), "left")
+        draws = lambda part: F.coalesce(F.element_at("draws", F.concat_ws("|", part["kind"], part["core"])), F.lit(0))
+    anew = lambda value: written_as(value, F.transform(parts_of(value, F.col("names")), lambda p: surrogate(p["kind"], p["core"], draws(p), key)))
+    between = F.when(F.col("pattern").isNull(), F.split("text", ANY, -1)).otherwise(F.split("text", F.col("pattern"), -1))
+    joined = let(F.transform("values", anew), lambda new: F.array_join(F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit("")))), ""))
+    result = F.when(F.size("values") > 0, joined).otherwise(F.col("text"))
+    return found.select(*((result if c == text_column else F.col("own").getField(c)).alias(c) for c in columns), F.size("values").cast("long").alias("n_replaced"))

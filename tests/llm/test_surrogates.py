@@ -73,3 +73,22 @@ def test_phone_numbers_of_many_forms(spark):
     assert result[len(phones) :] == [(x, 0) for x in others]
     (both, n), = replaced(spark, ["+33 6 12 34 56 78 10.2.3.4 0123 4567 8901 2345 078-05-1120"])
     assert n == 4 and "10.2.3.4" not in both and "2345" not in both
+
+
+def test_long_and_odd_texts(spark):
+    far = "x@" + "a." * 20_000 + "com"
+    crowd = "Mrs Smith: " + "Smith " * 5_000
+    double, long, names = replaced(spark, ["Mrs Anna-Maria Smith", f"to {far} now", crowd])
+    first, last = double[0].removeprefix("Mrs ").split(" ")
+    assert first.count("-") == 1 and first.istitle() and last.isalpha()
+    assert long[1] == 1 and far not in long[0] and long[0].endswith(".com now")
+    assert "Smith" not in names[0]
+
+
+def test_columns_of_the_input_come_back(spark):
+    clashing = ["names", "_names", "pattern", "values", "draws", "digest", "own", "kind", "n_replaced"]
+    docs = spark.createDataFrame([("Mr Ian Brown", *clashing)], ["text", *clashing])
+    row = surrogates.replace_personal_data(docs, "secret").first().asDict()
+    assert "Brown" not in row.pop("text") and row.pop("n_replaced") == 1
+    assert row == {c: c for c in clashing if c != "n_replaced"}
+    assert surrogates.replace_personal_data(docs.limit(0), "secret").collect() == []
