@@ -74,7 +74,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts of each document, and whether voting quality rules keep it."""
-    return quality_rules.judge_quality(documents(spark, data_dir))
+    found = quality_rules.judge_quality(documents(spark, data_dir))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *(c for c in found.columns if c not in first))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelscope.llm.batches import bounded
 from funnelscope.llm.shared import write_bytes
 from funnelscope.session import new_work_folder
 
@@ -32,14 +33,15 @@ _LOWER = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
 def rule_bytes(rules: Iterable[tuple[str, str]]) -> bytes:
     """The content of a rule file; ``rules`` are (verdict, rule) pairs. Of a repeated rule the last counts.
 
-    Layout, in 64-bit little-endian numbers: rule count, count of path lengths,
-    the distinct path lengths, the sorted keys, the end of each rule in the text;
+    Layout, in 64-bit little-endian numbers: rule count, count of path lengths, most
+    labels in a rule's host, the distinct path lengths, the sorted keys, the end of each rule in the text;
     then a byte for each verdict, then the text.
     """
     last = {rule.encode(): verdict for verdict, rule in rules}
     order = sorted((xxhash.xxh64_intdigest(rule), rule) for rule in last)
     paths = sorted({len(rule.decode().partition("/")[2]) + 1 for rule in last})
-    numbers = [len(order), len(paths), *paths, *(key for key, _ in order), *np.cumsum([len(r) for _, r in order], dtype=np.uint64).tolist()]
+    labels = max((rule.partition(b"/")[0].count(b".") + 1 for rule in last), default=0)
+    numbers = [len(order), len(paths), labels, *paths, *(key for key, _ in order), *np.cumsum([len(r) for _, r in order], dtype=np.uint64).tolist()]
     return np.array(numbers, dtype="<u8").tobytes() + bytes(last[r] == BLOCK for _, r in order) + b"".join(r for _, r in order)
 
 
@@ -47,11 +49,11 @@ class RuleFile:
     """A rule file mapped into memory."""
 
     def __init__(self, path: str):
-        head = np.memmap(path, dtype="<u8", mode="r", shape=(2,))
-        count, paths = int(head[0]), int(head[1])
-        numbers = np.memmap(path, dtype="<u8", mode="r", shape=(2 + paths + 2 * count,))
-        self.path_lengths = numbers[2 : 2 + paths].tolist()
-        self.keys, self.ends = numbers[2 + paths : 2 + paths + count], numbers[2 + paths + count :]
+        head = np.memmap(path, dtype="<u8", mode="r", shape=(3,))
+        count, paths, self.labels = head.tolist()
+        numbers = np.memmap(path, dtype="<u8", mode="r", shape=(3 + paths + 2 * count,))
+        self.path_lengths = numbers[3 : 3 + paths].tolist()
+        self.keys, self.ends = numbers[3 + paths : 3 + paths + count], numbers[3 + paths + count :]
         self.bytes = np.memmap(path, dtype=np.uint8, mode="r")
         self.verdicts, self.text = 8 * len(numbers), 8 * len(numbers) + count
 
@@ -63,9 +65,9 @@ class RuleFile:
         """For each (host, path): the verdict and string of the longest fitting rule."""
         owner, tried = [], []
         for i, (host, path) in enumerate(urls):
-            labels = host.split(".")
+            labels = host.rsplit(".", self.labels)  # what stands before them is in no rule
             for prefix in [path[:n] for n in self.path_lengths if n <= len(path)]:
-                for k in range(len(labels)):
+                for k in range(len(labels) > self.labels, len(labels)):
                     owner.append(i)
                     tried.append((".".join(labels[k:]) + prefix).encode())
         keys = np.array([xxhash.xxh64_intdigest(x) for x in tried], dtype=np.uint64)
@@ -103,7 +105,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], id_column: st
 
     Returns the id column, ``host``, ``path``, ``rule`` (null where none fits) and
     ``verdict`` (the rule's, else ``otherwise``), one row for each input row. A
-    null URL has an empty host and path. Other columns are not read.
+    null URL has an empty host and path, and a table without rows gives none. Hosts
+    and paths may be of any length. Other columns are not read.
     """
     name = publish_rules(pages.sparkSession, rules)
     own = pages.selectExpr(f"`{id_column}` AS id", f"CAST(`{url_column}` AS STRING) AS url")
@@ -111,7 +114,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], id_column: st
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rule_file = RuleFile(SparkFiles.get(name))
-        for batch in batches:
+        for batch in bounded(batches, "url"):
             urls = [split_url(url) for url in batch.column("url").to_pylist()]
             found = rule_file.longest(urls)
             columns = [

@@ -115,3 +115,23 @@ def test_every_family_of_licenses():
     }
     assert {name: names(text) for name, text in notices.items()} == {name: [name] for name in notices}
     assert {name: set(names(text)) for name, text in license_scan.TEMPLATES if len(text) > 5000} == {name: {name} for name in license_scan.FULL_TEXTS if name != "Unlicense"}
+
+
+def test_urls_against_every_rule(spark):
+    """Each rule tried on its own, for hosts of few and of very many labels."""
+    rules = [*jobs.URL_RULES, ("block", "a.b.c.example.org/x")]
+    hosts = ["com", "example.com", "www.example.com", "a.www.example.com", "notexample.com", "a.b.c.example.org", "b.c.example.org", "z.a.b.c.example.org", "x." * 100_000 + "net"]
+    urls = [f"http://{host}{path}" for host in hosts for path in ("", "/", "/en/", "/es/a", "/x?y", "/fr")]
+
+    def judged(url):
+        host, path = url_filter.split_url(url)
+        fits = [(len(r), v, r) for v, r in rules for own, _, start in [r.partition("/")] if f".{host}".endswith(f".{own}") and path.startswith(f"/{start}")]
+        return max(fits)[1:] if fits else ("allow", None)
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert [(r.verdict, r.rule) for r in url_filter.judge_urls(pages, rules).orderBy("page_id").collect()] == [judged(u) for u in urls]
+
+
+def test_rule_verdicts_come_in_order(spark, odd_dir):
+    found = jobs.document_rule_verdicts(spark, odd_dir)
+    assert found.columns[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
