@@ -7,7 +7,7 @@ so a customer with a large share of all events costs no more than others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelscope.functions.expressions import count_where, money_sum, pct, round_half_even
@@ -44,30 +44,38 @@ def delivery_lead_time(buyers: DataFrame, long_days: int = 7) -> DataFrame:
     )
 
 
+def latest_offer() -> Column:
+    """List price and discount at a customer's latest checkout; null without one."""
+    return F.max_by(F.struct("list_price", "discount"), F.when(F.col("checkout_at").isNotNull(), F.struct("checkout_at", "event_seq")))
+
+
+def discount_band() -> Column:
+    """None, up to the rate that needs no approval, above it, or unknown."""
+    unknown = F.col("discount").isNull() | F.col("list_price").isNull() | (F.col("list_price") <= 0)
+    return (
+        F.when(unknown, F.lit("unknown"))
+        .when(F.col("discount") <= 0, F.lit("none"))
+        .when(discount_rate_column() <= APPROVAL_RATE, F.lit("up to 20%"))
+        .otherwise(F.lit("above 20%"))
+    )
+
+
 def discount_conversion_effect(events: DataFrame) -> DataFrame:
     """Checkouts, purchases and revenue by the discount offered at a customer's latest checkout."""
-    latest = F.when(F.col("checkout_at").isNotNull(), F.struct("checkout_at", "event_seq"))
     checkouts = (
         events.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.max_by(F.struct("list_price", "discount"), latest).alias("offer"),
+            latest_offer().alias("offer"),
             F.max("purchase_at").alias("purchase_at"),
             F.max("final_price").alias("final_price"),
         )
         .where(F.col("offer").isNotNull())
         .select("offer.*", "purchase_at", "final_price")
     )
-    unknown = F.col("discount").isNull() | F.col("list_price").isNull() | (F.col("list_price") <= 0)
-    band = (
-        F.when(unknown, F.lit("unknown"))
-        .when(F.col("discount") <= 0, F.lit("none"))
-        .when(discount_rate_column() <= APPROVAL_RATE, F.lit("up to 20%"))
-        .otherwise(F.lit("above 20%"))
-    )
     bought = F.col("purchase_at").isNotNull()
     return (
-        checkouts.groupBy(band.alias("discount_band"))
+        checkouts.groupBy(discount_band().alias("discount_band"))
         .agg(F.count(F.lit(1)).alias("checkouts"), count_where(bought).alias("purchases"), money_sum(F.when(bought, F.col("final_price"))).alias("revenue"))
         .select("discount_band", "checkouts", "purchases", pct("purchases", "checkouts").alias("conversion_pct"), "revenue", (F.col("revenue") / F.col("checkouts")).alias("revenue_per_checkout"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelscope.functions.expressions import money_sum
-from funnelscope.operators import approx, customer_paths, deals, filters, formatting, funnel, journey, performance, revenue, scenario, segment_summaries, summary, velocity
+from funnelscope.operators import abandonment, approx, attribution, customer_paths, deals, filters, formatting, funnel, journey, performance, revenue, scenario, scenario_ranges, segment_summaries, summary, velocity
 from funnelscope.plans import export, incremental, intent_model, prepare, report_book
 from funnelscope.plans import requests as saved_requests
 from funnelscope.session import new_work_folder
@@ -613,3 +613,21 @@ def time_to_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_attributes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the rep, channel and country in force at its time."""
     return customer_paths.purchase_attributes_as_of(typed_funnel_events(spark, data_dir))
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue credit for every channel that customers touched, by what would be lost without it."""
+    return attribution.channel_attribution(typed_funnel_events(spark, data_dir))
+
+
+# Causes and chance ---------------------------------------------------------------------------
+
+
+def abandonment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traits that abandoned checkouts have in common, beyond the usual rate."""
+    return abandonment.abandonment_drivers(events(spark, data_dir))
+
+
+def scenario_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each what-if gain with its 95% range over chance in which customers came."""
+    return scenario_ranges.scenario_gain_intervals(all_time(spark, data_dir), scenarios(spark, data_dir))

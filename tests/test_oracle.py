@@ -6,6 +6,7 @@ import pytest
 
 from funnelscope.operators import journey_sql as J
 from funnelscope.operators import report_sql as R
+from funnelscope.operators import abandonment_sql as A
 from funnelscope.operators import customer_paths_sql as C
 from funnelscope.operators import deals_sql as D
 from funnelscope.operators import filters_sql as FS
@@ -93,6 +94,7 @@ PAIRS = {
     "time_ordered_funnel": (jobs.time_ordered_funnel, C.TIME_ORDERED_FUNNEL_SQL),
     "time_to_purchase_curve": (jobs.time_to_purchase_curve, C.TIME_TO_PURCHASE_CURVE_SQL),
     "purchase_attributes_as_of": (jobs.purchase_attributes_as_of, C.PURCHASE_ATTRIBUTES_AS_OF_SQL),
+    "abandonment_drivers": (jobs.abandonment_drivers, A.ABANDONMENT_DRIVERS_SQL),
     "stream_dedup_events": (jobs.stream_dedup_events, ST.STREAM_DEDUP_EVENTS_SQL),
     "stream_journey_state": (jobs.stream_journey_state, ST.STREAM_JOURNEY_STATE_SQL),
     "stream_status_counts": (jobs.stream_status_counts, ST.STREAM_STATUS_COUNTS_SQL),
