@@ -18,7 +18,7 @@ from funnelscope.plans import export, incremental, intent_model, prepare, report
 from funnelscope.plans import requests as saved_requests
 from funnelscope.session import new_work_folder
 from funnelscope.sources import csv_lines, quality
-from funnelscope.streaming import funnel_streams
+from funnelscope.streaming import cart_alerts, funnel_streams
 from funnelscope.sources.events import distinct_events, read_funnel_events, read_table, typed_events
 
 # Reporting time: deal status is judged as of this moment, so that reruns
@@ -520,6 +520,11 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str, work: str | None =
     return funnel_streams.stream_late_arrivals(spark, data_dir, work or new_work_folder(spark, "stream-late"))
 
 
+def cart_alert_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Streaming alerts for carts left alone for a day, each raised once as it falls due."""
+    return cart_alerts.cart_alert_stream(spark, data_dir, work or new_work_folder(spark, "stream-alerts"))
+
+
 # Purchase intent ---------------------------------------------------------------------
 
 

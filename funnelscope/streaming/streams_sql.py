@@ -51,3 +51,15 @@ SELECT d.ingest_date,
   {_RUNNING}
 FROM days d
 """
+
+CART_ALERT_STREAM_SQL = f"""
+WITH e AS MATERIALIZED (
+  SELECT d.*, i.ingested_at AS arrival FROM ({DISTINCT_EVENTS_SQL}) d
+  JOIN (SELECT event_seq, min(ingested_at) AS ingested_at FROM funnel_events GROUP BY event_seq) i USING (event_seq) WHERE customer_id IS NOT NULL),
+c AS (SELECT event_seq, customer_id, add_to_cart_at, greatest(add_to_cart_at + INTERVAL 24 HOUR, arrival) AS due_at FROM e WHERE add_to_cart_at IS NOT NULL),
+f AS (SELECT customer_id, checkout_at AS at, arrival FROM e WHERE checkout_at IS NOT NULL
+      UNION ALL SELECT customer_id, purchase_at, arrival FROM e WHERE purchase_at IS NOT NULL)
+SELECT * FROM c WHERE due_at <= (SELECT max(ingested_at) FROM funnel_events) AND NOT EXISTS (
+  SELECT 1 FROM f WHERE f.customer_id = c.customer_id AND f.arrival <= c.due_at
+    AND f.at BETWEEN c.add_to_cart_at AND c.add_to_cart_at + INTERVAL 24 HOUR)
+"""

@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from funnelscope.streaming import cart_alerts
 from funnelscope.streaming import funnel_streams as fs
 from funnelscope.streaming import streams_sql as sql
 from tests.frames import differences, run_duck, spark_rows
@@ -61,3 +62,22 @@ def test_restart_continues(spark, small_dir, split_source, name):
         shutil.copy(os.path.join(parts, f), table)
     got = job(spark, source, work, max_files_per_trigger=2, **extra)
     assert differences(spark_rows(got), run_duck(small_dir, statement)) == []
+
+
+def test_cart_alerts_over_batches_and_a_restart(spark, odd_dir):
+    """Files in order of arrival, a border between two copies of an event, and a stop in the middle."""
+    events = pq.read_table(os.path.join(odd_dir, "funnel_events.parquet")).sort_by("ingested_at")
+    seqs = events["event_seq"].to_pylist()
+    border = next(i for i in range(len(seqs) // 2, len(seqs)) if seqs[i] == seqs[i - 1])
+    source, work = tempfile.mkdtemp(prefix="stream-alerts-src-"), tempfile.mkdtemp(prefix="stream-alerts-")
+    table = os.path.join(source, "funnel_events.parquet")
+    os.mkdir(table)
+    for when, (start, end) in enumerate([(0, 9000), (9000, border), (border, border + 5000), (border + 5000, len(seqs))]):
+        path = os.path.join(table, f"part-{when}.parquet")
+        pq.write_table(events.slice(start, end - start), path)
+        os.utime(path, (1_700_000_000 + when, 1_700_000_000 + when))
+        if when == 1:
+            so_far = cart_alerts.cart_alert_stream(spark, source, work, max_files_per_trigger=1).count()
+    got = spark_rows(cart_alerts.cart_alert_stream(spark, source, work, max_files_per_trigger=1))
+    assert 0 < so_far < len(got)
+    assert differences(got, run_duck(odd_dir, sql.CART_ALERT_STREAM_SQL)) == []
