@@ -215,3 +215,20 @@ SELECT customer_id,
   'EVT_' || lpad(CAST(p AS VARCHAR), CAST(greatest(6, length(CAST(p AS VARCHAR))) AS INTEGER), '0') AS event_id
 FROM (SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS p FROM ({CUSTOMER_JOURNEY_SQL}) j) s
 """
+
+_FIRST = ("signup_date", "sales_rep", "acquisition", "country")
+_GREATEST = ("product_view_at", "add_to_cart_at", "checkout_at", "purchase_at", "order_date", "expected_delivery_date", "list_price", "discount", "final_price")
+_CHANGED = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _GREATEST + _FIRST)
+
+JOURNEY_CHANGE_FEED_SQL = f"""
+WITH e AS MATERIALIZED (
+  SELECT d.*, i.day FROM ({DISTINCT_EVENTS_SQL}) d
+  JOIN (SELECT event_seq, min(CAST(ingested_at AS DATE)) AS day FROM funnel_events GROUP BY event_seq) i USING (event_seq) WHERE customer_id IS NOT NULL),
+j AS (SELECT d.day, d.customer_id, {', '.join(f'max({c}) AS {c}' for c in _GREATEST)},
+        {', '.join(f'arg_min({c}, event_seq) FILTER (WHERE {c} IS NOT NULL) AS {c}' for c in _FIRST)}
+      FROM (SELECT DISTINCT day, customer_id FROM e) d JOIN e ON e.customer_id = d.customer_id AND e.day <= d.day GROUP BY d.day, d.customer_id)
+SELECT day AS ingest_date, customer_id, CASE WHEN lag(day) OVER w IS NULL THEN 'new' ELSE 'changed' END AS change,
+  product_view_at, add_to_cart_at, checkout_at, purchase_at, order_date, expected_delivery_date, signup_date,
+  sales_rep, acquisition, country, list_price, discount, final_price
+FROM j WINDOW w AS (PARTITION BY customer_id ORDER BY day) QUALIFY lag(day) OVER w IS NULL OR {_CHANGED}
+"""

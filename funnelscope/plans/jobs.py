@@ -469,6 +469,13 @@ def export_report_tables(spark: SparkSession, data_dir: str, out: str | None = N
     return export.export_report_tables(spark, filters.all_time(stored), scenarios(spark, data_dir), root)
 
 
+def _merged_store(spark: SparkSession, data_dir: str, store_path: str | None, days_per_merge: int | None) -> incremental.JourneyStore:
+    store = incremental.JourneyStore(spark, store_path or new_work_folder(spark, "journey-store"))
+    events = typed_events(read_funnel_events(spark, data_dir, with_ingest_time=True))
+    incremental.run_incremental(store, events, days_per_merge=days_per_merge)
+    return store
+
+
 def incremental_journey_merge(
     spark: SparkSession, data_dir: str, store_path: str | None = None, days_per_merge: int | None = None
 ) -> DataFrame:
@@ -476,10 +483,14 @@ def incremental_journey_merge(
 
     With an existing ``store_path`` the run resumes after the last merged day.
     """
-    store = incremental.JourneyStore(spark, store_path or new_work_folder(spark, "journey-store"))
-    events = typed_events(read_funnel_events(spark, data_dir, with_ingest_time=True))
-    incremental.run_incremental(store, events, days_per_merge=days_per_merge)
-    return store.journeys()
+    return _merged_store(spark, data_dir, store_path, days_per_merge).journeys()
+
+
+def journey_change_feed(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, days_per_merge: int | None = None
+) -> DataFrame:
+    """The journeys that each ingest day made or changed, from the merges into the stored table."""
+    return _merged_store(spark, data_dir, store_path, days_per_merge).changes()
 
 
 # Streaming ---------------------------------------------------------------------------

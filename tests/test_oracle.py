@@ -79,6 +79,7 @@ PAIRS = {
     "request_scenario_reports": (jobs.request_scenario_reports, RQ.REQUEST_SCENARIO_REPORTS_SQL),
     "event_quality_audit": (jobs.event_quality_audit, Q.EVENT_QUALITY_AUDIT_SQL),
     "incremental_journey_merge": (jobs.incremental_journey_merge, J.CUSTOMER_JOURNEY_REPORT_SQL),
+    "journey_change_feed": (jobs.journey_change_feed, J.JOURNEY_CHANGE_FEED_SQL),
     "signup_cohort_conversion": (jobs.signup_cohort_conversion, R.SIGNUP_COHORT_CONVERSION_SQL),
     "abandoned_checkout_value": (jobs.abandoned_checkout_value, R.ABANDONED_CHECKOUT_VALUE_SQL),
     "rep_channel_matrix": (jobs.rep_channel_matrix, S.REP_CHANNEL_MATRIX_SQL),
