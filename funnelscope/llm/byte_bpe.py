@@ -34,8 +34,8 @@ SPLIT_PATTERN = (
 )
 #: Pieces of up to this many bytes are merged side by side.
 SHORT = 32
-#: Pieces that a worker remembers; when full, it starts anew.
-MEMORY = 700_000
+#: Pieces that a worker remembers, and the bytes of long ones among them; when full, it starts anew.
+MEMORY, LONG_MEMORY = 700_000, 16_000_000
 _NONE = np.int64(2**62)
 
 
@@ -65,6 +65,7 @@ class BytePairEncoder:
         self._pair_ranks = np.array([self.pairs[int(k)] for k in order] + [-1], dtype=np.int64)
         self._bytes = np.array([ranks.get(bytes([b]), -1) for b in range(256)], dtype=np.int64)
         self._known: dict[str, tuple[int, ...]] = {}
+        self._long_bytes = 0
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
@@ -78,8 +79,8 @@ class BytePairEncoder:
         return b"".join([self.tokens[i] for i in ids])
 
     def _learn(self, pieces: set[str]) -> None:
-        if len(self._known) + len(pieces) > MEMORY:
-            self._known = {}
+        if len(self._known) + len(pieces) > MEMORY or self._long_bytes > LONG_MEMORY:
+            self._known, self._long_bytes = {}, 0
         short: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces.difference(self._known):
             raw = piece.encode()
@@ -90,6 +91,7 @@ class BytePairEncoder:
                 short.setdefault(max(2, 1 << (len(raw) - 1).bit_length()), []).append((piece, raw))
             else:
                 self._known[piece] = tuple(self.merge_long(raw))
+                self._long_bytes += len(raw)
         for width, group in short.items():
             for i in range(0, len(group), 20_000):
                 part = group[i : i + 20_000]

@@ -3,9 +3,9 @@
 Of every window of ``WINDOW`` consecutive word k-grams, a text keeps the one with
 the smallest hash as a fingerprint. Two texts that share ``SPAN`` words or more
 share such a window, so they share its fingerprint: no shared span is missed, and
-only about a fifth of all k-grams are joined. Each common fingerprint is then
-extended along both texts, and words count as hit where at least ``SPAN``
-consecutive words agree, or the whole item if it is shorter.
+only about a fifth of all k-grams are joined. Common fingerprints are then extended
+to whole spans: words count as hit where at least ``SPAN`` consecutive words stand
+in an item too, or the whole item if it is shorter.
 
 Fingerprints are made, joined and extended by DataFrame functions only. Documents
 never travel with their fingerprints: those without a hit are read and dropped.
@@ -13,8 +13,6 @@ never travel with their fingerprints: those without a hit are read and dropped.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +45,19 @@ def fingerprints(hashes: Column) -> Column:
     return F.transform(chosen, lambda packed: F.struct(key(place(packed)).alias("key"), place(packed).alias("place")))
 
 
-def _covered(hashes: Column, item: Column, shift: Column) -> Column:
-    """Places in the text whose word lies in a long enough run that agrees with the item, moved by ``shift``."""
-    need = F.least(F.size(item), F.lit(SPAN))
-    agree = F.transform(item, lambda h, j: F.coalesce(F.get(hashes, shift + j) == h, F.lit(False)))
-    starts = lambda same: F.filter(F.sequence(F.lit(0), F.size(item) - need), lambda s: F.forall(F.slice(same, s + 1, need), lambda x: x))
-    return F.flatten(F.transform(let(agree, starts), lambda s: F.sequence(shift + s, shift + s + need - 1)))
+def _windows(hashes: Column, sizes) -> Column:
+    """(key, size, place) of every run of so many words."""
+    one = lambda size: grams(hashes, size, lambda key, i: F.struct(key.alias("key"), F.lit(size).alias("size"), i.alias("place")))
+    return F.concat(*map(one, sizes))
+
+
+def _n_covered(spans: Column) -> Column:
+    """How many places lie in at least one of the (start, end) spans."""
+    zero = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).alias("reach"))
+    step = lambda sofar, s: F.struct(
+        (sofar["total"] + F.greatest(s["end"] - F.greatest(s["start"], sofar["reach"]), F.lit(0))).alias("total"), F.greatest(sofar["reach"], s["end"]).alias("reach")
+    )
+    return F.aggregate(F.array_sort(spans), zero, step, lambda sofar: sofar["total"])
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -70,28 +75,25 @@ def _hits(own: DataFrame, benchmark: DataFrame, item_column: str, item_text_colu
     items = keep(items.where("item IS NOT NULL AND size(item_hashes) > 0").distinct(), "benchmark-items")
 
     # Items of a full span are met at their fingerprints. A shorter item is one run of its own length.
-    short = [r["n"] for r in items.select(F.size("item_hashes").alias("n")).where(F.col("n") < SPAN).distinct().collect()]  # 12 lengths at most
-    as_gram = lambda key, place: F.struct(key.alias("key"), place.alias("place"))
-    every = lambda hashes: reduce(lambda a, b: F.concat(a, b), [fingerprints(hashes), *(grams(hashes, n, as_gram) for n in sorted(short))])
-    whole = F.array(F.struct(F.xxhash64("item_hashes").alias("key"), F.lit(0).alias("place")))
-    marks = F.when(F.size("item_hashes") >= SPAN, fingerprints(F.col("item_hashes"))).otherwise(whole)
-    index = keep(items.select("item", F.inline(marks)).withColumnRenamed("place", "item_place"), "benchmark-fingerprints")
-
-    seeds = own.select("id", "digest", F.inline(let(word_hashes(F.col("text")), every))).join(index, "key")
-    seeds = seeds.select("id", "digest", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
-    seeds = seeds.join(items, "item").groupBy("id", "digest").agg(F.collect_list(F.struct("item", "item_hashes", "shift")).alias("seeds"))
-    seeds = keep(seeds, "benchmark-seeds")
-
-    run = lambda hashes, s: F.struct(s["item"].alias("item"), _covered(hashes, s["item_hashes"], s["shift"]).alias("places"))
-    extend = lambda hashes: F.struct(F.size(hashes).cast("long").alias("n_words"), F.transform("seeds", lambda s: run(hashes, s)).alias("runs"))
+    short = sorted(r["n"] for r in items.select(F.size("item_hashes").alias("n")).where(F.col("n") < SPAN).distinct().collect())  # 12 lengths at most
+    full, whole = F.size("item_hashes") >= SPAN, F.xxhash64("item_hashes")
+    keys = lambda found: F.array_distinct(F.transform(found, lambda x: x["key"]))
+    index = items.select(F.explode(F.when(full, keys(fingerprints(F.col("item_hashes")))).otherwise(F.array(whole))).alias("key")).distinct()
+    marks = lambda hashes: F.array_distinct(F.concat(fingerprints(hashes)["key"], *(grams(hashes, n) for n in short)))
+    seeds = own.select("id", "digest", F.explode(let(word_hashes(F.col("text")), marks)).alias("key")).join(keep(index, "benchmark-fingerprints"), "key", "left_semi")
+    seeds = keep(seeds.select("id", "digest").distinct(), "benchmark-seeds")
+
+    # Around these, every window of a text is looked up among those of the items.
+    own_window = F.array(F.struct(whole.alias("key"), F.size("item_hashes").alias("size"), F.lit(0).alias("place")))
+    windows = items.select("item", F.inline(F.when(full, _windows(F.col("item_hashes"), [SPAN])).otherwise(own_window)))
+    windows = keep(windows.groupBy("key", "size").agg(F.array_sort(F.collect_set("item")).alias("items")), "benchmark-windows")
+    extend = lambda hashes: F.struct(F.size(hashes).cast("long").alias("n_words"), _windows(hashes, [*short, SPAN]).alias("windows"))
     # The texts with seeds grow with the corpus, so they are merged, never broadcast.
-    hits = own.join(seeds.hint("merge"), _same(own, seeds)).select(own["id"], own["digest"], let(word_hashes(own["text"]), extend).alias("found"))
-    hits = hits.select("id", "digest", "found.n_words", F.filter("found.runs", lambda r: F.size(r["places"]) > 0).alias("runs")).select(
-        "id", "digest", "n_words",
-        F.size(F.array_distinct(F.flatten("runs.places"))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct("runs.item")).alias("items"),
-    )
-    return keep(hits.where("n_hit > 0").distinct(), "benchmark-hits")
+    found = own.join(seeds.hint("merge"), _same(own, seeds)).select(own["id"], own["digest"], let(word_hashes(own["text"]), extend).alias("own"))
+    found = found.select("id", "digest", "own.n_words", F.inline("own.windows")).join(windows, ["key", "size"])
+    span = F.struct(F.col("place").alias("start"), (F.col("place") + F.col("size")).alias("end"))
+    hits = found.groupBy("id", "digest", "n_words").agg(_n_covered(F.collect_set(span)).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    return keep(hits, "benchmark-hits")
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:

@@ -29,6 +29,8 @@ UNDETERMINED = "und"
 SPAN = 32
 #: Words that a worker remembers; when full, it starts anew.
 MEMORY = 600_000
+#: Bytes of all remembered words together.
+MEMORY_BYTES = 32_000_000
 
 
 class ByteGRU:
@@ -125,14 +127,15 @@ class WordMemory:
     """For each word met, the sum of its positions' probabilities."""
 
     def __init__(self, model: ByteGRU):
-        self.model, self.row = model, {}
+        self.model, self.row, self.held = model, {}, 0
         self.sums = np.zeros((1024, len(model.languages)), np.float32)
 
     def rows(self, words: list[bytes]) -> np.ndarray:
         new = set(words).difference(self.row)
-        if len(self.row) + len(new) > MEMORY:
-            self.row, new = {}, set(words)
+        if len(self.row) + len(new) > MEMORY or self.held > MEMORY_BYTES:
+            self.row, self.held, new = {}, 0, set(words)
         if new:
+            self.held += sum(map(len, new))
             self._learn(list(new))
         row = self.row
         return np.array([row[w] for w in words], dtype=np.int64)

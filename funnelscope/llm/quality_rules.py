@@ -21,6 +21,8 @@ from funnelscope.llm.shared import keep
 
 #: Words of a window whose repetition counts.
 WINDOW = 8
+#: Words whose variety is looked at together.
+STRETCH = 500
 #: Least words, and the share of repeated words in percent that is too much.
 LEAST_WORDS, MOST_REPEATED = 20, 30
 
@@ -40,19 +42,26 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
     return let(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(F.lit(0).cast("long")))
 
 
+def distinct_words(words: Column, stretch: int = STRETCH) -> Column:
+    """Distinct words of every ``stretch`` words, added up, so that long texts compare with short ones."""
+    starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words), F.lit(stretch))).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(starts, F.lit(0).cast("long"), lambda total, start: total + F.size(F.array_distinct(F.slice(words, start, stretch))))
+
+
 def text_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The counts that rules look at, for every whole text.
 
     Returns the id column, ``n_words``, ``word_chars`` (code points in words),
     ``n_symbols``, ``n_dup_lines`` (lines with a word, equal to an earlier line),
-    ``n_repeat_words``, ``n_distinct_words``, ``n_capitals`` and ``n_shouts``.
+    ``n_repeat_words``, ``n_distinct_words`` (of every ``STRETCH`` words), ``n_capitals``
+    and ``n_shouts``.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     in_words = lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        F.size(F.array_distinct(w)).cast("long").alias("n_distinct_words"),
+        distinct_words(w).alias("n_distinct_words"),
         repeated_words(w).alias("n_repeat_words"),
     )
     own = docs.select(
@@ -78,7 +87,7 @@ def rule_votes() -> dict[str, Column]:
         "repetition": share("n_repeat_words", 0.1, 0.3),
         "capitals": F.when(~enough, 0).when(F.col("n_capitals") > 0.4 * letters, -1).when(F.col("n_capitals") <= 0.1 * letters, 1).otherwise(0),
         "shouting": share("n_shouts", 0.02, 0.2),
-        "vocabulary": F.when((F.col("n_words") < 50) | (F.col("n_words") > 2000), 0).when(F.col("n_distinct_words") < 0.2 * words, -1).when(F.col("n_distinct_words") > 0.3 * words, 1).otherwise(0),
+        "vocabulary": F.when(F.col("n_words") < 50, 0).when(F.col("n_distinct_words") < 0.2 * words, -1).when(F.col("n_distinct_words") > 0.3 * words, 1).otherwise(0),
         "word_length": F.when(~enough, 0).when((letters > 14 * words) | (letters < 2 * words), -1).when(letters.between(3 * words, 10 * words), 1).otherwise(0),
     }
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -76,7 +77,8 @@ def _like_key(run: str) -> bool:
 def _link(kind: str, spans: list[tuple[int, int]], partners: list[tuple[int, int]], gaps: list[int], result: list) -> list[tuple[int, int]]:
     """The spans that have a partner; they are added to the result."""
     partners = sorted(partners)
-    near = [(start, end, _nearest(partners, start, end, gaps)) for start, end in spans] if partners else []
+    furthest = list(accumulate(partners, lambda a, b: max(a, b, key=lambda span: span[1])))
+    near = [(start, end, _nearest(partners, furthest, start, end, gaps)) for start, end in spans] if partners else []
     result += [(kind, *x) for x in near if x[2] is not None]
     return [x[:2] for x in near if x[2] is not None]
 
@@ -86,11 +88,14 @@ def _inside(spans: list[tuple[int, int]], start: int, end: int) -> bool:
     return i >= 0 and end <= spans[i][1]
 
 
-def _nearest(partners: list[tuple[int, int]], start: int, end: int, gaps: list[int]) -> int | None:
-    """Start of the closest partner within reach and in the same scope."""
+def _nearest(partners: list[tuple[int, int]], furthest: list[tuple[int, int]], start: int, end: int, gaps: list[int]) -> int | None:
+    """Start of the closest partner within reach and in the same scope.
+
+    That is the next one, or of those before it the one that ends last (``furthest``).
+    """
     i = bisect_left(partners, (start, end))
     close = []
-    for s, e in partners[max(0, i - 1) : i + 1]:
+    for s, e in [*furthest[max(0, i - 1) : i], *partners[i : i + 1]]:
         distance = max(s - end, start - e, 0)
         if distance <= REACH and bisect_left(gaps, min(s, start)) == bisect_left(gaps, max(s, start)):
             close.append((distance, s))

@@ -50,3 +50,12 @@ def test_stored_documents(spark, small_dir):
     docs, benchmark = spark.read.parquet(f"{small_dir}/documents.parquet"), spark.read.parquet(f"{small_dir}/benchmark.parquet")
     want = brute_force(docs.select("doc_id", "text").collect(), benchmark.select("item_id", "text").collect())
     assert found(docs, benchmark) == want
+
+
+def test_one_word_repeated_very_often(spark):
+    """The work follows the length of the text, not the number of ways to lay an item over it."""
+    rows = [(1, "la " * 400_000), (2, "la " * 12)]
+    items = [(i, "la " * (20 + i)) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = [(1, 400_000, 400_000, ["0", "1", "2", "3", "4"]), (2, 12, 0, [])]
+    assert found(docs, spark.createDataFrame(items, "item_id long, text string")) == want

@@ -70,3 +70,13 @@ def test_label_model_finds_accuracies():
 
     good = model.good(np.array([p for p, _ in patterns]))
     assert good[0] > 0.9 and good[2] < 0.5 and good[4] == pytest.approx(model.shares[0])
+
+
+def test_variety_of_words_counts_alike_at_every_length(spark):
+    """Random order of a few dozen words is as poor after many thousand words as after some hundred."""
+    draw = random.Random(1)
+    texts = [" ".join(f"w{draw.randrange(40)}" for _ in range(n)) for n in (400, 2000, 2001, 30_000)]
+    counts = quality_rules.text_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    votes = counts.select("doc_id", "n_distinct_words", quality_rules.rule_votes()["vocabulary"].alias("vote")).orderBy("doc_id").collect()
+    assert [r["vote"] for r in votes] == [-1] * 4
+    assert votes[1]["n_distinct_words"] == 4 * 40

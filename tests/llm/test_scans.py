@@ -52,6 +52,15 @@ def test_weak_parts_complete_each_other():
     assert kinds(f"{temporary}\n\n{key}") == kinds(temporary) == kinds(key) == kinds("user: anna at https://api.store.example/") == []
 
 
+def test_a_partner_that_starts_far_away_but_ends_nearby():
+    """The address is long and holds an account name near its start; all of it is made up for the test."""
+    key = "aB3" * 13 + "x"
+    address = "https://s3.example.com/?user=anna&q=" + "z-" * 250
+    found = secret_scan.find_secrets(f"{address} {key}")
+    assert ("endpoint", 0, len(address), len(address) + 1) in found
+    assert ("key", len(address) + 1, len(address) + 41, 0) in found
+
+
 def test_secret_rows(spark):
     docs = spark.createDataFrame([(1, "secret: abcdef"), (1, "secret: abcdef"), (2, None), (3, "")], "doc_id long, text string")
     found = secret_scan.scan_secrets(docs)
