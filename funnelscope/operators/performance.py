@@ -174,15 +174,16 @@ def channel_country_revenue(buyers: DataFrame) -> DataFrame:
 def segment_cube(journeys: DataFrame, dims=("deal_status", "country", "sales_rep", "acquisition")) -> DataFrame:
     """Funnel and revenue figures for every combination of 'All or one value' per dimension.
 
-    ``cube`` expands each journey into one row per grouping set before the
-    partial aggregation, so the shuffle carries pre-aggregated rows only. A
-    grouped dimension whose value is null is not a selectable value and is
-    dropped; such journeys still count towards 'All'.
+    Journeys are first added up by all dimensions together, so that ``cube`` makes
+    one row per grouping set of each such sum, not of each journey. A grouped
+    dimension whose value is null is not a selectable value and is dropped; such
+    journeys still count towards 'All'.
     """
     dims = list(dims)
-    agg = journeys.cube(*dims).agg(
-        *funnel_count_columns(),
-        *revenue_columns(),
+    cells = journeys.groupBy(*dims).agg(*funnel_count_columns(), *revenue_columns())
+    agg = cells.cube(*dims).agg(
+        *[F.sum(c).alias(c) for c in ("views", "carts", "checkouts", "purchases", "any_purchases")],
+        *[money_sum(c).alias(c) for c in ("revenue", "total_discount")],
         *[F.grouping(d).alias(f"_all_{d}") for d in dims],
     )
     selectable: Column = F.lit(True)
