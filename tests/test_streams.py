@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -12,6 +13,7 @@ import pytest
 from funnelscope.streaming import cart_alerts
 from funnelscope.streaming import funnel_streams as fs
 from funnelscope.streaming import streams_sql as sql
+from funnelscope.streaming.source import RAW_EVENT_SCHEMA
 from tests.frames import differences, run_duck, spark_rows
 
 JOBS = {
@@ -81,3 +83,33 @@ def test_cart_alerts_over_batches_and_a_restart(spark, odd_dir):
     got = spark_rows(cart_alerts.cart_alert_stream(spark, source, work, max_files_per_trigger=1))
     assert 0 < so_far < len(got)
     assert differences(got, run_duck(odd_dir, sql.CART_ALERT_STREAM_SQL)) == []
+
+
+def _cart_events(spark, rows):
+    """Raw events made up for the test: number, customer, cart time, checkout time and arrival."""
+    empty = {f.name: None for f in RAW_EVENT_SCHEMA.fields}
+    names = ("event_seq", "customer_id", "add_to_cart_at", "checkout_at", "ingested_at")
+    return spark.createDataFrame([tuple({**empty, **dict(zip(names, r))}.values()) for r in rows], RAW_EVENT_SCHEMA)
+
+
+def test_one_load_in_several_batches_settles_carts_once(spark):
+    """Events of one load share their arrival: a cart due with it counts what later batches of the load bring."""
+    load = dt.datetime(2024, 3, 5, 6)
+    first = _cart_events(spark, [
+        (1, 7, "2024-03-01 10:00:00", None, load),
+        (2, 8, "2024-03-01 10:00:00", None, load),
+        (3, 9, "2024-03-04 06:00:00", None, load),
+        (4, 9, "2024-03-04 07:00:00", None, load),
+    ])
+    second = _cart_events(spark, [(5, 7, None, "2024-03-02 10:00:00", load), (6, 8, None, "2024-03-02 10:00:01", load), (2, 8, "2024-03-01 10:00:00", None, load)])
+    store = cart_alerts.CartAlerts(spark, tempfile.mkdtemp(prefix="cart-alerts-"))
+    for batch_id, batch in [(0, first), (0, first), (1, second), (1, second)]:  # each is replayed once
+        store.add(batch, batch_id)
+    assert store.alerts().count() == 0
+    store.close()
+    store.close()
+    assert sorted((r["event_seq"], r["due_at"]) for r in store.alerts().collect()) == [(2, load), (3, load)]
+    # The next load: cart 4 fell due before it; a copy of a settled cart raises nothing.
+    store.add(_cart_events(spark, [(7, 9, None, "2024-03-04 08:00:00", dt.datetime(2024, 3, 6)), (2, 8, "2024-03-01 10:00:00", None, load)]), 2)
+    store.close()
+    assert sorted(r["event_seq"] for r in store.alerts().collect()) == [2, 3, 4]
