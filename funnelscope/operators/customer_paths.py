@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from funnelscope.functions.expressions import MICROS_PER_DAY, MONEY_SUM_TYPE, first_known, micros_between
 from funnelscope.operators.funnel import FUNNEL_STAGES
 from funnelscope.operators.journey import STAGE_TIME_COLUMNS, as_timestamp
+from funnelscope.session import spread
 from funnelscope.sources.events import ATTRIBUTE_COLUMNS
 
 STAGE_NAMES = ("view", "cart", "checkout", "purchase")
@@ -65,7 +66,7 @@ def time_ordered_funnel(events: DataFrame, window_days=(1, 7, 30)) -> DataFrame:
     rows = _known(events).select("customer_id", F.explode(times).alias("t")).select("customer_id", "t.*").where("at IS NOT NULL")
     stretch = F.floor(micros_between(as_timestamp("1970-01-01"), "at") / F.lit(longest))
     rows = rows.withColumn("own", stretch).withColumn("stretch", F.explode(F.array("own", F.col("own") - 1)))
-    moments = rows.groupBy("customer_id", "stretch", "own", "at").agg(*(F.bool_or(F.col("stage") == s).alias(s) for s in STAGE_NAMES))
+    moments = spread(rows, "customer_id", "stretch").groupBy("customer_id", "stretch", "own", "at").agg(*(F.bool_or(F.col("stage") == s).alias(s) for s in STAGE_NAMES))
 
     onward = Window.partitionBy("customer_id", "stretch").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
     following = lambda stage, *then: F.min(F.when(F.col(stage), F.struct("at", *then))).over(onward)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from funnelscope.operators import customer_paths
 from funnelscope.session import PARTS_PER_INPUT_SPLIT
-from funnelscope.sources.events import distinct_events
+from funnelscope.sources.events import distinct_events, typed_events
 from funnelscope.streaming.source import RAW_EVENT_SCHEMA
 
 SPLITS = 5
@@ -23,3 +24,10 @@ def test_distinct_events_are_spread_by_input(spark):
     found = distinct_events(_raw(spark))
     assert found.rdd.getNumPartitions() == SPLITS * PARTS_PER_INPUT_SPLIT
     assert found.count() == 20
+
+
+def test_time_ordered_funnel_is_spread_by_input(spark, capsys):
+    found = customer_paths.time_ordered_funnel(typed_events(_raw(spark)))
+    found.explain()
+    assert f", {SPLITS * PARTS_PER_INPUT_SPLIT}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted({r["customers"] for r in found.collect()}) == [0, 10]
