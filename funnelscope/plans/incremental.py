@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelscope.operators.journey import JOURNEY_COLUMNS, MAX_TIME_COLUMNS
-from funnelscope.session import materialize, path_exists
+from funnelscope.session import materialize, path_exists, spread
 from funnelscope.sources.events import ATTRIBUTE_COLUMNS, PRICE_COLUMNS
 
 MAX_COLUMNS = MAX_TIME_COLUMNS + PRICE_COLUMNS
@@ -136,7 +136,8 @@ class JourneyStore:
         parts, (last_time, last_rows) = self.parts(), self.arrived_until()
         name = f"{version + 1:012d}-{uuid.uuid4().hex[:12]}"
         day = F.to_date("ingested_at")
-        daily = materialize(batch_state(events.withColumn("day", day), "day"))
+        # By day as well: one customer may hold a large part of all events.
+        daily = materialize(batch_state(spread(events.withColumn("day", day), "customer_id", "day"), "day"))
         touched = {r[0] for r in daily.select(self.bucket()).distinct().collect()}  # at most one number per bucket
         merged = materialize(_after_each_day(self.state(touched), daily).withColumn("bucket", self.bucket()))
 

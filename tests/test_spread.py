@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from funnelscope.operators import customer_paths
+from funnelscope.plans import incremental
 from funnelscope.session import PARTS_PER_INPUT_SPLIT
 from funnelscope.sources.events import distinct_events, typed_events
 from funnelscope.streaming.source import RAW_EVENT_SCHEMA
@@ -31,3 +33,18 @@ def test_time_ordered_funnel_is_spread_by_input(spark, capsys):
     found.explain()
     assert f", {SPLITS * PARTS_PER_INPUT_SPLIT}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert sorted({r["customers"] for r in found.collect()}) == [0, 10]
+
+
+def _merged(spark, monkeypatch):
+    """A store after one merge, and the number of parts in which its days were summed up."""
+    parts, store = [], incremental.materialize
+    monkeypatch.setattr(incremental, "materialize", lambda df: parts.append(df.rdd.getNumPartitions()) or store(df))
+    journeys = incremental.JourneyStore(spark, tempfile.mkdtemp(prefix="journeys-"))
+    journeys.merge(typed_events(_raw(spark)), dt.date(2024, 1, 3))
+    return journeys, parts[0]
+
+
+def test_merged_days_are_spread_by_input(spark, monkeypatch):
+    journeys, parts = _merged(spark, monkeypatch)
+    assert parts == SPLITS * PARTS_PER_INPUT_SPLIT
+    assert journeys.journeys().count() == 10
