@@ -48,3 +48,9 @@ def test_merged_days_are_spread_by_input(spark, monkeypatch):
     journeys, parts = _merged(spark, monkeypatch)
     assert parts == SPLITS * PARTS_PER_INPUT_SPLIT
     assert journeys.journeys().count() == 10
+
+
+def test_changes_come_from_days_spread_by_input(spark, monkeypatch):
+    journeys, parts = _merged(spark, monkeypatch)
+    assert parts == SPLITS * PARTS_PER_INPUT_SPLIT
+    assert [(r["change"], r["count"]) for r in journeys.changes().groupBy("change").count().collect()] == [("new", 10)]
