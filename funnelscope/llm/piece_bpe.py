@@ -1,38 +1,46 @@
 """SentencePiece encoding for merge-type (BPE) vocabularies, and decoding.
 
-A text is normalized as its model says and cut into characters. An agenda holds
-every pair of adjacent symbols that form a piece of the vocabulary, the highest
-score first and the leftmost of equals first. The top pair becomes one symbol and
-brings up to two new pairs; a pair whose symbols have changed since is passed over.
+A text is normalized as its model says and cut into characters. Of all pairs of
+adjacent symbols that form a piece of the vocabulary, the one with the highest score,
+the leftmost of equals, becomes one symbol, again and again.
 
 A text is first cut where no merge can reach across: between a letter and another
 sign, or before a word, if the vocabulary has no piece with such a place inside. The
-parts are encoded on their own, and a worker remembers the short ones.
+parts are encoded on their own, and a worker remembers the short ones. Short parts new
+to it are merged side by side. A long part, or one with a character that is no piece,
+has an agenda of its pairs: the top pair brings up to two new ones, and a pair whose
+symbols have changed since is passed over.
 
 Every Arrow batch is checked against the sentencepiece library, text by text.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from funnelscope.llm.batches import bounded, once, strings
+from funnelscope.llm.merging import PairMerger
 
 #: Stands for a space in pieces, and so begins a word.
 MARK = "▁"
+#: Fills up rows of characters; no text can hold it, since it is half of a character.
+BLANK = "\ud800"
 #: Ways to cut a text, the finest first; each cuts by what stands on both sides of a place, and nothing else.
 CUTS = (
-    rf"{MARK}*[\p{{L}}\p{{M}}]+|{MARK}*[^\p{{L}}\p{{M}}{MARK}]+|{MARK}+",
-    rf"{MARK}*[^{MARK}]+|{MARK}+",
-    r"(?s).+",
+    re.compile(rf"{MARK}*(?:[^\W\d_\xb2\xb3\xb9]+|(?:(?!{MARK})[\W\d_\xb2\xb3\xb9])+)|{MARK}+"),
+    regex.compile(rf"{MARK}*[\p{{L}}\p{{M}}]+|{MARK}*[^\p{{L}}\p{{M}}{MARK}]+|{MARK}+"),
+    re.compile(rf"{MARK}*[^{MARK}]+|{MARK}+"),
+    re.compile(r"(?s).+"),
 )
 #: Parts of up to this many characters are remembered, and so many of them; then a worker starts anew.
 SHORT, MEMORY = 40, 600_000
@@ -51,25 +59,56 @@ class PieceEncoder:
         self.ids = {known.id_to_piece(i): i for i in ordinary}
         self.order = {piece: -known.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [i for i in every if known.is_byte(i)]  # in the order of their values, or none
-        cuts = (regex.compile(pattern).findall for pattern in CUTS)
+        cuts = (pattern.findall for pattern in CUTS)
         self.cut = next(cut for cut in cuts if all(len(cut(piece)) == 1 for piece in self.ids))
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
+        pairs = [
+            (self.ids[piece[:i]], self.ids[piece[i:]], order, self.ids[piece])
+            for piece, order in self.order.items()
+            for i in range(1, len(piece))
+            if piece[:i] in self.ids and piece[i:] in self.ids
+        ]
+        left, right, scores, made = np.array(pairs, np.float64).reshape(-1, 4).T
+        self._short = PairMerger(left.astype(np.int64), right.astype(np.int64), np.unique(scores, return_inverse=True)[1], made, len(every))
+        # The id of each character that is a piece, and -1 for others.
+        self._characters = np.full(0x110000, -1, np.int32)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self._characters[ord(piece)] = i
+        self._characters[ord(BLANK)] = len(every)
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, without ids for its beginning or end."""
+        return [np.frombuffer(packed, np.int32).tolist() for packed in self.encode_packed(texts)]
+
+    def encode_packed(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers, which take less room and time than objects."""
         cut, normalize = self.cut, self.library.normalize
         parts = [cut(normalize(text)) for text in texts]
         if len(self._known) > MEMORY:
             self._known = {}
         known = self._known
         new = set(chain.from_iterable(parts)).difference(known)
-        known.update((part, self._as_ids(self.merge(part))) for part in new)
-        ids = [list(chain.from_iterable(map(known.__getitem__, own))) for own in parts]
+        self._learn(new)
+        ids = [b"".join(map(known.__getitem__, own)) for own in parts]
         for part in new:
             if len(part) > SHORT:
                 del known[part]
         return ids
 
+    def _learn(self, parts: set[str]) -> None:
+        by_width: dict[int, list[str]] = {}
+        for part in parts:
+            by_width.setdefault((len(part) + 3) // 4 * 4 if len(part) <= SHORT else 0, []).append(part)
+        single = by_width.pop(0, [])
+        for width, group in by_width.items():
+            text = np.frombuffer("".join([part.ljust(width, BLANK) for part in group]).encode("utf-32-le", "surrogatepass"), np.uint32)
+            rows = self._characters[text].reshape(-1, width)
+            self._known.update(zip(group, self._short.merge(rows)))
+            single += [group[i] for i in np.flatnonzero((rows < 0).any(axis=1))]
+        for part in single:
+            self._known[part] = np.array(self._as_ids(self.merge(part)), np.int32).tobytes()
+
     def merge(self, text: str) -> list[str]:
         """The symbols that are left when no two neighbours form a piece."""
         symbols, order = list(text), self.order
@@ -136,12 +175,15 @@ def tokenize(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_colu
         library = encoder.library
         for batch in bounded(batches):
             texts = strings(batch)
-            ids = encoder.encode_batch(texts)
-            if ids != library.encode(texts, num_threads=1):
-                wrong = next(t for t, own in zip(texts, ids) if own != library.encode(t))
-                raise ValueError(f"not encoded as the library does: {wrong[:80]!r}")
+            packed = encoder.encode_packed(texts)
+            ids = library.encode(texts, num_threads=1)
+            for text, own, checked in zip(texts, packed, ids):
+                if own != np.array(checked, np.int32).tobytes():
+                    raise ValueError(f"not encoded as the library does: {text[:80]!r}")
             decoded = pa.array(library.decode(ids, num_threads=1) if ids else [], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.list_(pa.int32())), decoded], ["id", "ids", "decoded"])
+            ends = np.cumsum([0, *map(len, packed)]) // 4
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists, decoded], ["id", "ids", "decoded"])
 
     own = docs.selectExpr(f"`{id_column}` AS id", f"CAST(`{text_column}` AS STRING) AS text")
     kind = own.schema["id"].dataType.simpleString()

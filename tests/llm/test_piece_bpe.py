@@ -27,6 +27,13 @@ def test_without_a_safe_cut_the_whole_text_is_one_agenda():
     assert whole.encode_batch(texts) == ENCODER.encode_batch(texts)
 
 
+def test_new_short_words_are_merged_side_by_side(monkeypatch):
+    encoder = piece_bpe.PieceEncoder(MODEL)
+    monkeypatch.setattr(encoder, "merge", lambda part: 1 / 0)  # one by one
+    text = "unbelievable strengthening of thshreen and ouquech, isn't it"
+    assert encoder.encode_batch([text]) == [encoder.library.encode(text)]
+
+
 def test_table(spark):
     long = "ab" * 50_000 + " " + "word " * 50_000
     texts = ["", None, "a b", "a b", "  two  spaces ", "漢字 и ещё", long]
