@@ -2,18 +2,19 @@
 
 A text is cut by the split pattern, and every piece is merged on its own: again
 and again, the adjacent pair of tokens with the lowest rank (the leftmost of
-equals) becomes one token. A segment tree over the byte positions of a piece
+equals) becomes one token. A segment tree over the byte positions of a long piece
 holds the leftmost lowest pair rank at its root; a merge changes three leaves
 (the merged pair, its left neighbour, and the position that vanished) and their
 ancestors, so a piece of n bytes takes O(n log n), however long it is.
 
-Most pieces are short words. Those new to a worker are merged side by side, one
-tree per row of an array; long pieces get a tree of their own.
+Most pieces are short words. Those new to a worker are merged side by side, each in a
+row of an array; long pieces get a tree.
 """
 
 from __future__ import annotations
 
 import base64
+import sys
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -24,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from funnelscope.llm.batches import bounded, once, strings
+from funnelscope.llm.merging import PairMerger
 
 #: White space as Unicode defines it; the separators U+001C to U+001F are not part of it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -36,7 +38,9 @@ SPLIT_PATTERN = (
 SHORT = 32
 #: Pieces that a worker remembers, and the bytes of long ones among them; when full, it starts anew.
 MEMORY, LONG_MEMORY = 700_000, 16_000_000
-_NONE = np.int64(2**62)
+#: Bytes of text that are encoded together; their pieces and ids take many times as much room.
+BATCH_BYTES = 1_000_000
+_NONE = 2**62
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -60,11 +64,11 @@ class BytePairEncoder:
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         }
-        order = np.array(sorted(self.pairs), dtype=np.int64)
-        self._pair_keys = np.append(order, _NONE)
-        self._pair_ranks = np.array([self.pairs[int(k)] for k in order] + [-1], dtype=np.int64)
+        left, right = np.divmod(np.fromiter(self.pairs, np.int64, len(self.pairs)), self.size)
+        made = np.fromiter(self.pairs.values(), np.int64, len(self.pairs))
+        self._short = PairMerger(left, right, made, made, self.size)
         self._bytes = np.array([ranks.get(bytes([b]), -1) for b in range(256)], dtype=np.int64)
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
         self._long_bytes = 0
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
@@ -72,7 +76,7 @@ class BytePairEncoder:
         pieces = [self.split(text) for text in texts]
         self._learn(set(chain.from_iterable(pieces)))
         known = self._known
-        return [list(chain.from_iterable([known[p] for p in own])) for own in pieces]
+        return [np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32).tolist() for own in pieces]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -86,21 +90,21 @@ class BytePairEncoder:
             raw = piece.encode()
             whole = self.ranks.get(raw)
             if whole is not None:
-                self._known[piece] = (whole,)
+                self._known[piece] = whole.to_bytes(4, sys.byteorder)
             elif len(raw) <= SHORT:
-                short.setdefault(max(2, 1 << (len(raw) - 1).bit_length()), []).append((piece, raw))
+                short.setdefault((len(raw) + 3) // 4 * 4, []).append((piece, raw))
             else:
-                self._known[piece] = tuple(self.merge_long(raw))
+                self._known[piece] = np.array(self.merge_long(raw), np.int32).tobytes()
                 self._long_bytes += len(raw)
         for width, group in short.items():
             for i in range(0, len(group), 20_000):
                 part = group[i : i + 20_000]
-                self._known.update(zip([p for p, _ in part], self.merge_short([raw for _, raw in part], width)))
+                self._known.update(zip([p for p, _ in part], self._merge_short([raw for _, raw in part], width)))
 
     def merge_long(self, raw: bytes) -> list[int]:
         """Merge one piece of any length."""
         n, size, pairs = len(raw), self.size, self.pairs.get
-        none = int(_NONE)
+        none = _NONE
         token = [int(self._bytes[b]) for b in raw]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         width = 1 << max(1, (n - 1).bit_length())
@@ -139,54 +143,13 @@ class BytePairEncoder:
         return ids
 
     def merge_short(self, raws: list[bytes], width: int) -> list[tuple[int, ...]]:
-        """Merge many pieces of at most ``width`` bytes, a power of two, side by side."""
-        count = len(raws)
+        """Merge many pieces of at most ``width`` bytes side by side."""
+        return [tuple(np.frombuffer(packed, np.int32).tolist()) for packed in self._merge_short(raws, width)]
+
+    def _merge_short(self, raws: list[bytes], width: int) -> list[bytes]:
+        text = np.frombuffer(b"".join([r.ljust(width, b"\0") for r in raws]), dtype=np.uint8).reshape(-1, width)
         lengths = np.array([len(r) for r in raws])
-        text = np.frombuffer(b"".join(r.ljust(width, b"\0") for r in raws), dtype=np.uint8).reshape(count, width)
-        place = np.arange(width)
-        # The last column is a place to write to where a neighbour is missing; its token joins with none.
-        token = np.full((count, width + 1), self.size, dtype=np.int64)
-        token[:, :width] = np.where(place < lengths[:, None], self._bytes[text], self.size)
-        after = np.tile(np.minimum(np.arange(1, width + 2), width), (count, 1))
-        before = np.tile(np.append(np.arange(-1, width - 1), width - 1), (count, 1))
-        before[:, 0] = width
-        tree = np.full((count, 2 * width + 1), _NONE, dtype=np.int64)
-
-        def value(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-            left, right = token[rows, at], token[rows, after[rows, at]]
-            key = np.where((left < self.size) & (right < self.size), left * self.size + right, _NONE - 1)
-            found = np.searchsorted(self._pair_keys, key)
-            return np.where(self._pair_keys[found] == key, self._pair_ranks[found] * width + at, _NONE)
-
-        rows = np.repeat(np.arange(count), width)
-        tree[:, width : 2 * width] = value(rows, np.tile(place, count)).reshape(count, width)
-        level = width
-        while level > 1:
-            level >>= 1
-            tree[:, level : 2 * level] = np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2])
-        live = np.flatnonzero(tree[:, 1] < _NONE)
-        while len(live):
-            rank, at = np.divmod(tree[live, 1], width)
-            gone = after[live, at]
-            token[live, at] = rank
-            token[live, gone] = self.size
-            follower = after[live, gone]
-            after[live, at] = follower
-            before[live, follower] = at
-            left = before[live, at]
-            tree[live, width + gone] = _NONE
-            tree[live, width + at] = value(live, at)
-            tree[live, width + left] = np.where(left < width, value(live, left), _NONE)
-            for leaf in (gone, at, np.where(left < width, left, at)):
-                k = leaf + width
-                while k[0] > 1:
-                    k = k >> 1
-                    tree[live, k] = np.minimum(tree[live, 2 * k], tree[live, 2 * k + 1])
-            live = live[tree[live, 1] < _NONE]
-        token = token[:, :width]
-        kept = token < self.size
-        flat, ends = token[kept].tolist(), np.cumsum(kept.sum(axis=1)).tolist()
-        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
+        return self._short.merge(np.where(np.arange(width) < lengths[:, None], self._bytes[text], self.size))
 
 
 def tokenize(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -202,7 +165,7 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = once("encoder", key, lambda: BytePairEncoder(table.value))
-        for batch in bounded(batches):
+        for batch in bounded(batches, limit=BATCH_BYTES):
             ids = encoder.encode_batch(strings(batch))
             decoded = pa.array([encoder.decode(own) for own in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.list_(pa.int32())), decoded], ["id", "ids", "decoded"])

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -37,6 +38,17 @@ def test_both_ways_of_merging_agree(ranks):
     assert encoder.merge_short(pieces, 16) == [tuple(encoder.merge_long(p)) for p in pieces]
 
 
+def test_remembered_pieces_take_little_room(ranks):
+    draw = random.Random(5)
+    encoder = byte_bpe.BytePairEncoder(ranks)
+    text = " ".join("".join(draw.choices("abcdefghijklmnop", k=10)) for _ in range(50_000))
+    tracemalloc.start()
+    encoder.encode_batch([text])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 250 * 50_000
+
+
 def test_every_row_gets_its_ids(spark, ranks, reference):
     rows = [(1, "one two", 7), (1, "one two", 7), (2, None, 7), (None, "", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids long")
