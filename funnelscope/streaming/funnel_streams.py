@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from funnelscope.functions.expressions import MICROS_PER_HOUR, micros_between
 from funnelscope.operators.journey import JOURNEY_COLUMNS, deal_status_column
 from funnelscope.plans.incremental import batch_state, journeys_from_state
+from funnelscope.session import parts_of_files
 from funnelscope.sources.events import typed_events
 from funnelscope.streaming.sinks import batch_writer, latest_rows, read_batches, run_until_caught_up
-from funnelscope.streaming.source import clock, dedup_by_event, event_stream, naive
+from funnelscope.streaming.source import clock, dedup_by_event, event_stream, file_pattern, naive
 
 # Stage columns and the stage names used by the streaming counts.
 STREAM_STAGES = (
@@ -49,8 +51,17 @@ def stream_dedup_events(spark: SparkSession, source_dir: str, work: str, **sourc
 
 
 def journey_updates(stream: DataFrame) -> DataFrame:
-    """Streaming per-customer journey state (update mode); a copy of an event changes nothing in it."""
-    return batch_state(typed_events(stream))
+    """Streaming per-customer journey state (update mode); a copy of an event changes nothing in it.
+
+    Events are dealt out before they are summed up, so that no task sorts a whole file. By
+    day as well: one customer may hold a large part of all events.
+    """
+    return batch_state(typed_events(stream).repartition("customer_id", F.to_date("ingested_at")))
+
+
+def _run_journeys(spark: SparkSession, source_dir: str, writer: DataStreamWriter, checkpoint: str, file_glob: str | None = None, **_) -> None:
+    pattern = file_pattern(source_dir, file_glob) if file_glob else file_pattern(source_dir)
+    run_until_caught_up(writer, checkpoint, parts_of_files(spark, pattern))
 
 
 def stream_journey_state(spark: SparkSession, source_dir: str, work: str, **source) -> DataFrame:
@@ -58,7 +69,7 @@ def stream_journey_state(spark: SparkSession, source_dir: str, work: str, **sour
     out, checkpoint = _folders(work)
     updates = journey_updates(event_stream(spark, source_dir, **source))
     writer = updates.writeStream.outputMode("update").foreachBatch(batch_writer(out, journeys_from_state))
-    run_until_caught_up(writer, checkpoint)
+    _run_journeys(spark, source_dir, writer, checkpoint, **source)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in journeys_from_state(updates).schema.fields)
     return latest_rows(read_batches(spark, out, schema), ["customer_id"]).select(*JOURNEY_COLUMNS)
 
@@ -71,7 +82,8 @@ def stream_status_counts(spark: SparkSession, source_dir: str, work: str, as_of,
     def status_rows(batch: DataFrame) -> DataFrame:
         return journeys_from_state(batch).select("customer_id", deal_status_column(as_of).alias("deal_status"))
 
-    run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(batch_writer(out, status_rows)), checkpoint)
+    writer = updates.writeStream.outputMode("update").foreachBatch(batch_writer(out, status_rows))
+    _run_journeys(spark, source_dir, writer, checkpoint, **source)
     latest = latest_rows(read_batches(spark, out, "customer_id bigint, deal_status string"), ["customer_id"])
     return latest.groupBy("deal_status").agg(F.count(F.lit(1)).alias("journeys"))
 

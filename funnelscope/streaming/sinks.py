@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from funnelscope.session import path_exists
+from funnelscope.session import path_exists, spread
 
 
 def batch_writer(out: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -32,9 +32,23 @@ def batch_writer(out: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress lives in ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, parts: int | None = None) -> None:
+    """Process everything available now, then stop; progress lives in ``checkpoint``.
+
+    A new stream keeps its state in so many ``parts``, by default the session's number
+    of shuffle partitions; one that continues keeps the number it began with.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if parts is None:
+        writer.start().awaitTermination()
+        return
+    conf, name = SparkSession.active().conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, str(parts))
+    try:
+        query = writer.start()  # takes a copy of the settings
+    finally:
+        conf.set(name, before)
     query.awaitTermination()
 
 
@@ -50,7 +64,8 @@ def latest_rows(df: DataFrame, keys) -> DataFrame:
     keys = list(keys)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     return (
-        df.groupBy(*keys)
+        spread(df, *keys)
+        .groupBy(*keys)
         .agg(F.max_by(F.struct(*values), "batch_id").alias("_r"))
         .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
     )

@@ -48,8 +48,12 @@ def event_stream(
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(file_pattern(source_dir, file_glob))
+
+
+def file_pattern(source_dir: str, file_glob: str = "funnel_events.parquet") -> str:
     # The braces make a pattern of the name: as a plain path, a single file would have to be a folder.
-    return reader.parquet(f"{source_dir.rstrip('/')}/{{{file_glob}}}")
+    return f"{source_dir.rstrip('/')}/{{{file_glob}}}"
 
 
 def clock(naive_time: str | Column) -> Column:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
+from funnelscope import session
 from funnelscope.operators import customer_paths
 from funnelscope.plans import incremental
 from funnelscope.session import PARTS_PER_INPUT_SPLIT
 from funnelscope.sources.events import distinct_events, typed_events
+from funnelscope.streaming import funnel_streams
 from funnelscope.streaming.source import RAW_EVENT_SCHEMA
 
 SPLITS = 5
@@ -54,3 +57,21 @@ def test_changes_come_from_days_spread_by_input(spark, monkeypatch):
     journeys, parts = _merged(spark, monkeypatch)
     assert parts == SPLITS * PARTS_PER_INPUT_SPLIT
     assert [(r["change"], r["count"]) for r in journeys.changes().groupBy("change").count().collect()] == [("new", 10)]
+
+
+def _streamed(spark, monkeypatch, stream, *more):
+    """What a stream over a stored copy of the events returns, and in how many parts it keeps its state."""
+    source, work = tempfile.mkdtemp(prefix="events-"), tempfile.mkdtemp(prefix="stream-")
+    _raw(spark).coalesce(1).write.parquet(f"{source}/funnel_events.parquet")
+    before = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = sum(os.path.getsize(f"{folder}/{name}") for folder, _, names in os.walk(source) for name in names if name.endswith(".parquet"))
+    monkeypatch.setattr(session, "BYTES_PER_PART", size // (before + 3))
+    found = stream(spark, source, work, *more).collect()
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == before
+    return found, len([name for name in os.listdir(f"{work}/checkpoint/state/0") if name.isdigit()]) - before
+
+
+def test_streamed_journeys_are_spread_by_input(spark, monkeypatch):
+    found, more_parts = _streamed(spark, monkeypatch, funnel_streams.stream_journey_state)
+    assert len(found) == 10
+    assert more_parts >= 3
