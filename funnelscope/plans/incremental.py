@@ -75,7 +75,7 @@ def _after_each_day(stored: DataFrame | None, daily: DataFrame) -> DataFrame:
     rows = daily if stored is None else stored.withColumn("day", F.lit(None).cast("date")).unionByName(daily)
     order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("day"))
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.select("customer_id", "day", *(_combined(c).over(so_far).alias(c) for c in STATE_COLUMNS))
+    rows = spread(rows, "customer_id").select("customer_id", "day", *(_combined(c).over(so_far).alias(c) for c in STATE_COLUMNS))
     state = F.struct(*STATE_COLUMNS)
     journey = F.struct(*MAX_COLUMNS, *(F.col(f"first_{c}.value").alias(c) for c in FIRST_COLUMNS))
     arrived = F.col("day").isNotNull()
@@ -146,7 +146,7 @@ class JourneyStore:
         changed = [r[0] for r in merged.where("state_changed").select("bucket").distinct().collect()]
         if changed:
             rewritten = merged.where(F.col("is_last") & F.col("bucket").isin(changed)).select("bucket", "customer_id", *STATE_COLUMNS)
-            rewritten.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/state/{name}")
+            rewritten.repartition(len(changed), "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/state/{name}")
             parts.update({b: f"{self.root}/state/{name}/bucket={b}" for b in changed})
 
         newest = events.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("n")).agg(F.max(F.struct("ingested_at", "n")).alias("m")).select("m.*").first()
@@ -177,7 +177,7 @@ class JourneyStore:
         done = F.broadcast(progress.select(F.col("name").alias("commit")))
         values = [c for c in JOURNEY_COLUMNS if c != "customer_id"]
         stored = self.spark.read.parquet(f"{self.root}/changes").join(done, "commit")
-        latest = stored.groupBy("day", "customer_id").agg(F.bool_or("is_new").alias("is_new"), F.max_by(F.struct(*values), "commit").alias("j"))
+        latest = spread(stored, "day", "customer_id").groupBy("day", "customer_id").agg(F.bool_or("is_new").alias("is_new"), F.max_by(F.struct(*values), "commit").alias("j"))
         kind = F.when(F.col("is_new"), F.lit("new")).otherwise(F.lit("changed"))
         return latest.select(F.col("day").alias("ingest_date"), "customer_id", kind.alias("change"), *(F.col(f"j.{c}").alias(c) for c in values))
 
