@@ -75,3 +75,9 @@ def test_streamed_journeys_are_spread_by_input(spark, monkeypatch):
     found, more_parts = _streamed(spark, monkeypatch, funnel_streams.stream_journey_state)
     assert len(found) == 10
     assert more_parts >= 3
+
+
+def test_streamed_status_counts_are_spread_by_input(spark, monkeypatch):
+    found, more_parts = _streamed(spark, monkeypatch, funnel_streams.stream_status_counts, dt.datetime(2024, 7, 1))
+    assert sum(r["journeys"] for r in found) == 10
+    assert more_parts >= 3
