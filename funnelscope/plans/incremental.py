@@ -75,7 +75,7 @@ def _after_each_day(stored: DataFrame | None, daily: DataFrame) -> DataFrame:
     rows = daily if stored is None else stored.withColumn("day", F.lit(None).cast("date")).unionByName(daily)
     order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("day"))
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    rows = spread(rows, "customer_id").select("customer_id", "day", *(_combined(c).over(so_far).alias(c) for c in STATE_COLUMNS))
+    rows = rows.repartition(daily.rdd.getNumPartitions(), "customer_id").select("customer_id", "day", *(_combined(c).over(so_far).alias(c) for c in STATE_COLUMNS))
     state = F.struct(*STATE_COLUMNS)
     journey = F.struct(*MAX_COLUMNS, *(F.col(f"first_{c}.value").alias(c) for c in FIRST_COLUMNS))
     arrived = F.col("day").isNotNull()
