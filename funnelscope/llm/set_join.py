@@ -12,11 +12,13 @@ many documents share. There are some segments to spare, and each set leaves out
 those that cost most: nearly empty ones, then those whose signatures occur often,
 then the smallest. All candidates are verified by their whole sets.
 
-Two exact steps keep the work small. Shingles are first counted over the corpus:
+Three exact steps keep the work small. Shingles are first counted over the corpus:
 a document most of whose shingles stand nowhere else has no partner and drops
-out. And in a group of thousands of alike texts not all pairs are made: texts are
+out. In a group of thousands of alike texts not all pairs are made: texts are
 first compared with one of their group, that with the fewest shingles of its own,
-and after that only with texts that are not yet known to be connected.
+and after that only with texts that are not yet known to be connected. And texts
+that share a long passage, but are not alike, meet by signatures only: those still
+apart are paired by the rarest shingles that they share, which such texts lack.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelscope.llm.batches import bounded, raw_bytes
@@ -41,6 +43,8 @@ SHINGLE = 5
 BAND = 1.155
 #: One segment in so many is there to be left out.
 SPARE = 3
+#: Sets that share a rare shingle meet by size, in so many steps for each factor of e.
+SIZE_STEPS = 20
 #: Signatures are counted in so many bins to tell common ones.
 BINS = 1 << 18
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
@@ -211,7 +215,7 @@ def signature_costs(sets: DataFrame) -> np.ndarray:
 
 
 def signatures(sets: DataFrame, parts: int) -> DataFrame:
-    """(key, node, size, rare, label, found, looks, hub): the signatures by which a set finds one of another label.
+    """(key, node, size, rare, label, hub): the signatures by which a set finds one of another label.
 
     A set has a signature for being found, for looking, or both. They travel
     packed, many of one part of all keys in a row, and most end there. ``hub`` is
@@ -264,11 +268,11 @@ def signatures(sets: DataFrame, parts: int) -> DataFrame:
         open_ = np.repeat(both & (np.minimum(*low) != np.maximum(*high)), lengths)
         hub = np.repeat(starts, lengths)[open_]
         hubs = pa.StructArray.from_arrays([pa.array(x[hub]) for x in (node, size, rare, label)], ["node", "size", "rare", "label"])
-        columns = [keys.view(np.int64), node, size, rare, label, found, looks]
-        return pa.table([*(pa.array(c[open_]) for c in columns), hubs], ["key", "node", "size", "rare", "label", "found", "looks", "hub"])
+        columns = [keys.view(np.int64), node, size, rare, label]
+        return pa.table([*(pa.array(c[open_]) for c in columns), hubs], ["key", "node", "size", "rare", "label", "hub"])
 
     rows = sets.select("node", "size", "label", "rare", "tokens").mapInArrow(sign, "part bigint, " + ", ".join(f"{n} binary" for n in names[1:]))
-    return rows.groupBy("part").applyInArrow(mixed, "key bigint, node bigint, size bigint, rare bigint, label bigint, found boolean, looks boolean, hub struct<node bigint, size bigint, rare bigint, label bigint>")
+    return rows.groupBy("part").applyInArrow(mixed, "key bigint, node bigint, size bigint, rare bigint, label bigint, hub struct<node bigint, size bigint, rare bigint, label bigint>")
 
 
 def alike(size_a: Column, size_b: Column, both: Column) -> Column:
@@ -332,6 +336,37 @@ def _with_hubs(rows: DataFrame, order: Column) -> DataFrame:
     return rows.join(mixed, "key")
 
 
+def pairs_by_rare_shingles(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets with different labels, among them all that are alike.
+
+    With all shingles in one order, the rarest first, no two sets share more than
+    what each has left from the first shared one on. Alike sets share most of
+    theirs, so that one comes early in both. Sets meet where they share such a shingle
+    and their sizes leave room for enough others, and members of one label never do.
+    ``sets`` has ``node``, ``size``, ``label`` and ``tokens``.
+    """
+    each = sets.select("node", "size", "label", F.explode("tokens").alias("token"))
+    # A shingle of one label only connects nothing; all such come first in the order.
+    shared = each.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi").select("token", "n")
+    from_last = Window.partitionBy("node").orderBy(F.desc("n"), "token")
+    early = each.join(shared, "token").withColumn("left", F.row_number().over(from_last)).where("4 * left >= 3 * size")
+    early = keep(early.select("token", "node", "size", "label", "left"), "rare-shingles")
+
+    step = lambda size: F.floor(F.log(size) * SIZE_STEPS).cast("int")
+    steps = lambda least, most: F.explode(F.sequence(step(least), step(most)))
+    most = F.floor((7 * F.col("left") - 3 * F.col("size")) / 3)  # size of a partner
+    least = F.ceil(3 * F.col("size") / 4)
+    named = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "label", "left")]
+    small = early.where(most >= F.col("size")).select("token", step(F.col("size")).alias("lower"), steps(F.col("size"), most).alias("upper"), *named("a"))
+    large = early.where(most >= least).select("token", steps(least, F.least(most, "size")).alias("lower"), step(F.col("size")).alias("upper"), *named("b"))
+    key = ["token", "lower", "upper"]
+    labels = large.groupBy(*key, "label_b").agg(F.min("size_b").alias("least_size"), F.max("left_b").alias("most_left"))
+    enough = lambda size, left: alike(F.col("size_a"), F.col(size), F.least("left_a", left))
+    met = small.join(labels, key).where((F.col("label_a") != F.col("label_b")) & enough("least_size", "most_left"))
+    pairs = met.join(large, [*key, "label_b"]).where((F.col("size_a") <= F.col("size_b")) & enough("size_b", "left_b"))
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
 
@@ -347,14 +382,12 @@ def find_links(sets: DataFrame, parts: int) -> DataFrame:
     links = _links_to_hubs(_with_hubs(first, F.struct("rare", "node")), sets)
     rows = keep(signatures(_labelled(sets, links), parts), "signatures")
     links = links.union(_links_to_hubs(rows, sets))
-    # What is still apart is compared with another set of its key, and then with all that remain.
+    # What is still apart is compared with another set of its key, and then with all that share rare shingles.
     rows = _labelled(rows.drop("hub", "label"), links)
     rows = keep(_with_hubs(rows, F.xxhash64("node")), "open-rows")
     links = links.union(_links_to_hubs(rows, sets))
-    rows = _labelled(rows.drop("hub", "label"), links)
-    side = lambda role, x: rows.where(role).select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "rare", "label")))
-    pairs = side("looks", "a").join(side("found", "b"), "key").where("label_a <> label_b AND size_a <= size_b").where(_may_be_alike(*map(F.col, ("size_a", "rare_a", "size_b", "rare_b"))))
-    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    apart = _labelled(rows.select("node").distinct(), links)
+    pairs = pairs_by_rare_shingles(sets.select("node", "size", "tokens").join(apart, "node"))
     return keep(links.union(verified(pairs, sets)), "links-found")
 
 

@@ -40,6 +40,19 @@ def test_groups(spark):
     assert sorted(tuple(r) for r in set_join.near_duplicates(docs).collect()) == brute_force(rows)
 
 
+def test_texts_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
+    """Each text has one near copy and shares a passage with all others, which is too short to link them."""
+    passage, rows, compared = [f"p{i}" for i in range(70)], [], []
+    for i in range(60):
+        own = [f"w{i}x{k}" for k in range(22)]
+        rows += [(2 * i, " ".join(passage + own)), (2 * i + 1, " ".join([*passage, *own, "more"]))]
+    verified = set_join.verified
+    monkeypatch.setattr(set_join, "verified", lambda pairs, sets: compared.append(pairs.count()) or verified(pairs, sets))
+    found = set_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(i, i // 2 * 2) for i in range(120)]
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (8, "other words"), (9, None), (9, None)]
