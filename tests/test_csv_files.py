@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelscope.operators import formatting
 from funnelscope.sources import csv_files, csv_lines
@@ -56,6 +57,16 @@ def test_each_file_is_read_by_its_own_header(spark):
     ]
 
 
+def test_lines_are_read_once_for_both_tables(spark, tmp_path):
+    name, lines = MADE_UP[0]
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda line: read.add(1) or line).asNondeterministic()
+    stored = spark.createDataFrame([(i, name, i + 1, line) for i, line in enumerate(lines)], csv_lines.LINES_SCHEMA)
+    csv_lines.write_ingested(stored.withColumn("line", seen("line")), str(tmp_path))
+    assert read.value == len(lines)
+    assert csv_lines.read_ingested(spark, str(tmp_path)).count() == csv_lines.ingest_event_csv(stored).count()
+
+
 @pytest.mark.parametrize("split", ["48b", "1m"])
 def test_line_breaks_in_quoted_fields(spark, split):
     """A field with line breaks stays whole, also where a split cuts the file inside it (values are made up)."""
