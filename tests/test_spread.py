@@ -81,3 +81,10 @@ def test_streamed_status_counts_are_spread_by_input(spark, monkeypatch):
     found, more_parts = _streamed(spark, monkeypatch, funnel_streams.stream_status_counts, dt.datetime(2024, 7, 1))
     assert sum(r["journeys"] for r in found) == 10
     assert more_parts >= 3
+
+
+def test_parts_of_streamed_files_hold_few_megabytes(spark, tmp_path):
+    for i in range(2):
+        with open(tmp_path / f"{i}.parquet", "wb") as file:
+            file.truncate(160 << 20)  # a made-up file of that length, without content
+    assert session.parts_of_files(spark, f"{tmp_path}/*.parquet") == 80
