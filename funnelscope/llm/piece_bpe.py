@@ -6,7 +6,8 @@ the leftmost of equals, becomes one symbol, again and again.
 
 A text is first cut where no merge can reach across: between a letter and another
 sign, or before a word, if the vocabulary has no piece with such a place inside. The
-parts are encoded on their own, and a worker remembers the short ones. Short parts new
+parts are encoded on their own: all texts of a batch are cut as one array of characters,
+equal parts are looked up once, and a worker remembers the short ones. Short parts new
 to it are merged side by side. A long part, or one with a character that is no piece,
 has an agenda of its pairs: the top pair brings up to two new ones, and a pair whose
 symbols have changed since is passed over.
@@ -20,7 +21,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,19 +33,43 @@ from funnelscope.llm.merging import PairMerger
 
 #: Stands for a space in pieces, and so begins a word.
 MARK = "▁"
-#: Fills up rows of characters; no text can hold it, since it is half of a character.
-BLANK = "\ud800"
-#: Ways to cut a text, the finest first; each cuts by what stands on both sides of a place, and nothing else.
-CUTS = (
-    re.compile(rf"{MARK}*(?:[^\W\d_\xb2\xb3\xb9]+|(?:(?!{MARK})[\W\d_\xb2\xb3\xb9])+)|{MARK}+"),
-    regex.compile(rf"{MARK}*[\p{{L}}\p{{M}}]+|{MARK}*[^\p{{L}}\p{{M}}{MARK}]+|{MARK}+"),
-    re.compile(rf"{MARK}*[^{MARK}]+|{MARK}+"),
-    re.compile(r"(?s).+"),
-)
+#: What is a letter, the finest cuts first: a text is cut where letters begin or end, and before a word. The last finds none.
+LETTERS = (re.compile(r"[^\W\d_\xb2\xb3\xb9]+"), regex.compile(r"[\p{L}\p{M}]+"), re.compile(r"(?!)"))
+#: One more than the highest character.
+CHARACTERS = 0x110000
 #: Parts of up to this many characters are remembered, and so many of them; then a worker starts anew.
 SHORT, MEMORY = 40, 600_000
 
 
+def _ends(sizes: np.ndarray | list[int]) -> np.ndarray:
+    """Where things of these sizes end when one follows another, after a 0."""
+    return np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts as numbers, and where each text ends, after a 0."""
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), _ends(list(map(len, texts)))
+
+
+def _kinds() -> Iterator[np.ndarray]:
+    """Ways to cut a text, the finest first: the kind of every character, 0 for a mark, which stays with what follows."""
+    every = np.arange(CHARACTERS, dtype=np.uint32).tobytes().decode("utf-32-le", "surrogatepass")
+    for letters in LETTERS:
+        kinds = np.ones(CHARACTERS, np.uint8)
+        for found in letters.finditer(every):
+            kinds[found.start() : found.end()] = 2
+        kinds[ord(MARK)] = 0
+        yield kinds
+    yield np.ones(CHARACTERS, np.uint8)  # no cut at all
+
+
+def _cuts(kinds: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """For every place, from the first character's to the end, whether the kind changes there, other than behind a mark."""
+    own, cuts = kinds[characters], np.zeros(len(characters) + 1, bool)
+    np.logical_and(own[1:] != own[:-1], own[:-1] > 0, out=cuts[1:-1])
+    return cuts
+
+
 class PieceEncoder:
     """Encodes and decodes with one model, given as the bytes of its file."""
 
@@ -59,9 +83,9 @@ class PieceEncoder:
         self.ids = {known.id_to_piece(i): i for i in ordinary}
         self.order = {piece: -known.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [i for i in every if known.is_byte(i)]  # in the order of their values, or none
-        cuts = (pattern.findall for pattern in CUTS)
-        self.cut = next(cut for cut in cuts if all(len(cut(piece)) == 1 for piece in self.ids))
-        self._known: dict[str, bytes] = {}
+        inside, ends = _joined(list(self.ids))
+        self.kinds = next(kinds for kinds in _kinds() if not np.delete(_cuts(kinds, inside), ends).any())
+        self._known: dict[bytes, bytes] = {}  # parts in UTF-32, ids as 32-bit numbers
         pairs = [
             (self.ids[piece[:i]], self.ids[piece[i:]], order, self.ids[piece])
             for piece, order in self.order.items()
@@ -70,44 +94,55 @@ class PieceEncoder:
         ]
         left, right, scores, made = np.array(pairs, np.float64).reshape(-1, 4).T
         self._short = PairMerger(left.astype(np.int64), right.astype(np.int64), np.unique(scores, return_inverse=True)[1], made, len(every))
-        # The id of each character that is a piece, and -1 for others.
-        self._characters = np.full(0x110000, -1, np.int32)
+        # The id of each character that is a piece, and -1 for others; the last entry fills up rows.
+        self._characters = np.full(CHARACTERS + 1, -1, np.int32)
         for piece, i in self.ids.items():
             if len(piece) == 1:
                 self._characters[ord(piece)] = i
-        self._characters[ord(BLANK)] = len(every)
+        self._characters[CHARACTERS] = len(every)
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, without ids for its beginning or end."""
-        return [np.frombuffer(packed, np.int32).tolist() for packed in self.encode_packed(texts)]
-
-    def encode_packed(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit numbers, which take less room and time than objects."""
-        cut, normalize = self.cut, self.library.normalize
-        parts = [cut(normalize(text)) for text in texts]
+        ids, ends = self.encode_joined(texts)
+        return [ids[a:b].tolist() for a, b in zip(ends, ends[1:])]
+
+    def encode_joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where those of each text end, after a 0."""
+        characters, ends = _joined(self.library.normalize(texts))
+        cuts = _cuts(self.kinds, characters)
+        cuts[ends] = True
+        starts = np.flatnonzero(cuts)  # the last one ends the last part
+        parts = pa.Array.from_buffers(
+            pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(4 * starts), pa.py_buffer(characters)]
+        ).dictionary_encode()
+        different = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > MEMORY:
             self._known = {}
-        known = self._known
-        new = set(chain.from_iterable(parts)).difference(known)
-        self._learn(new)
-        ids = [b"".join(map(known.__getitem__, own)) for own in parts]
-        for part in new:
-            if len(part) > SHORT:
-                del known[part]
-        return ids
-
-    def _learn(self, parts: set[str]) -> None:
-        by_width: dict[int, list[str]] = {}
+        packed = list(map(self._known.get, different))
+        new = [i for i, own in enumerate(packed) if own is None]
+        self._learn([different[i] for i in new])
+        for i in new:
+            part = different[i]
+            packed[i] = self._known[part] if len(part) <= 4 * SHORT else self._known.pop(part)
+        each = parts.indices.to_numpy()
+        stored = _ends(list(map(len, packed))) // 4
+        sizes = np.diff(stored)[each]
+        places = _ends(sizes)
+        ids = np.frombuffer(b"".join(packed), np.int32)[np.arange(places[-1]) + np.repeat(stored[each] - places[:-1], sizes)]
+        return ids, places[np.searchsorted(starts, ends)]
+
+    def _learn(self, parts: list[bytes]) -> None:
+        by_width: dict[int, list[bytes]] = {}
         for part in parts:
-            by_width.setdefault((len(part) + 3) // 4 * 4 if len(part) <= SHORT else 0, []).append(part)
+            by_width.setdefault((len(part) + 15) // 16 * 16 if len(part) <= 4 * SHORT else 0, []).append(part)
         single = by_width.pop(0, [])
         for width, group in by_width.items():
-            text = np.frombuffer("".join([part.ljust(width, BLANK) for part in group]).encode("utf-32-le", "surrogatepass"), np.uint32)
-            rows = self._characters[text].reshape(-1, width)
+            text = np.frombuffer(b"".join([part.ljust(width, b"\xff") for part in group]), np.uint32)
+            rows = self._characters[np.minimum(text, CHARACTERS)].reshape(len(group), -1)
             self._known.update(zip(group, self._short.merge(rows)))
             single += [group[i] for i in np.flatnonzero((rows < 0).any(axis=1))]
         for part in single:
-            self._known[part] = np.array(self._as_ids(self.merge(part)), np.int32).tobytes()
+            self._known[part] = np.array(self._as_ids(self.merge(part.decode("utf-32-le"))), np.int32).tobytes()
 
     def merge(self, text: str) -> list[str]:
         """The symbols that are left when no two neighbours form a piece."""
@@ -175,14 +210,13 @@ def tokenize(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_colu
         library = encoder.library
         for batch in bounded(batches):
             texts = strings(batch)
-            packed = encoder.encode_packed(texts)
-            ids = library.encode(texts, num_threads=1)
-            for text, own, checked in zip(texts, packed, ids):
-                if own != np.array(checked, np.int32).tobytes():
+            ids, ends = encoder.encode_joined(texts)
+            checked = library.encode(texts, num_threads=1, return_type="numpy")
+            for text, a, b, own in zip(texts, ends, ends[1:], checked):
+                if not np.array_equal(ids[a:b], own):
                     raise ValueError(f"not encoded as the library does: {text[:80]!r}")
-            decoded = pa.array(library.decode(ids, num_threads=1) if ids else [], pa.string())
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            decoded = pa.array(library.decode(checked, num_threads=1) if checked else [], pa.string())
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists, decoded], ["id", "ids", "decoded"])
 
     own = docs.selectExpr(f"`{id_column}` AS id", f"CAST(`{text_column}` AS STRING) AS text")

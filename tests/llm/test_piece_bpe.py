@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -22,7 +23,7 @@ def test_ids_are_those_of_the_library(text):
 
 def test_without_a_safe_cut_the_whole_text_is_one_agenda():
     whole = piece_bpe.PieceEncoder(MODEL)
-    whole.cut = lambda text: [text] if text else []
+    whole.kinds = np.ones_like(whole.kinds)  # all characters are of one kind
     texts = ["It's the end, isn't it?  (yes)", "a▁b c", ""]
     assert whole.encode_batch(texts) == ENCODER.encode_batch(texts)
 
@@ -34,6 +35,25 @@ def test_new_short_words_are_merged_side_by_side(monkeypatch):
     assert encoder.encode_batch([text]) == [encoder.library.encode(text)]
 
 
+def test_a_word_is_looked_up_once_for_all_texts_of_a_batch():
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, part):
+            self.looked_up += 1
+            return super().get(part)
+
+        def __getitem__(self, part):
+            self.looked_up += 1
+            return super().__getitem__(part)
+
+    encoder = piece_bpe.PieceEncoder(MODEL)
+    encoder._known = Counted()
+    texts = ["one two, " * 500, "two one, " * 500, ""]
+    assert encoder.encode_batch(texts) == encoder.library.encode(texts)
+    assert 0 < encoder._known.looked_up < 20
+
+
 def test_table(spark):
     long = "ab" * 50_000 + " " + "word " * 50_000
     texts = ["", None, "a b", "a b", "  two  spaces ", "漢字 и ещё", long]
