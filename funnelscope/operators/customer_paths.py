purchase_attributes_as_of: put each day's events in order once

Symptom: The query shuffled about seven times the bytes of the event table it reads.
Evidence: Events were read and freed of copies three times, once for the purchases, once for the days with purchases and once for the values; nearly all events were then dealt out by customer and day twice.
Fix: One pass puts a day's events in order and stores only its purchases and its last row; the values carried on to later days come from these rows.
Effect: at 1 GB of input CPU 995 -> 683 s, shuffle 6.41 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.52 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 310 -> 235 MB; at 6 GB of input CPU 4427 -> 2554 s, shuffle 38.31 -> 23.13 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 3.12 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 997 -> 668 s, shuffle 6.41 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.52 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 310 -> 235 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from funnelscope.functions.expressions import MICROS_PER_DAY, MONEY_SUM_TYPE, first_known, micros_between
 from funnelscope.operators.funnel import FUNNEL_STAGES
 from funnelscope.operators.journey import STAGE_TIME_COLUMNS, as_timestamp
-from funnelscope.session import spread
+from funnelscope.session import materialize, spread
 from funnelscope.sources.events import ATTRIBUTE_COLUMNS
 
 STAGE_NAMES = ("view", "cart", "checkout", "purchase")
@@ -113,24 +113,26 @@ def purchase_attributes_as_of(events: DataFrame) -> DataFrame:
     """Each purchase event with the rep, channel and country in force at its time.
 
     These are the values on the customer's latest events up to then, each looked up on
-    its own; the highest event number wins among equal times. The last values of each
-    day are carried on to later days, and events are put in order within a day.
+    its own; the highest event number wins among equal times. Events are put in order
+    within a day once. Only the purchases and the last row of each day are stored, and
+    the values at the end of a day are carried on to later days.
     """
-    order = F.struct("at", "event_seq")
-    own = _known(events).withColumn("at", F.coalesce(last_stage_time(), "signup_date"))
-    values = own.where(F.col("at").isNotNull() & F.coalesce(*ATTRIBUTE_COLUMNS).isNotNull()).select("customer_id", "event_seq", "at", *ATTRIBUTE_COLUMNS)
-    bought = own.where("purchase_at IS NOT NULL").select("customer_id", "event_seq", F.col("purchase_at").alias("at"), "final_price")
-
-    days = values.select("customer_id", F.to_date("at").alias("day"), "event_seq", "at", *ATTRIBUTE_COLUMNS).groupBy("customer_id", "day").agg(
-        *(F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in ATTRIBUTE_COLUMNS)
+    roles = F.array(
+        F.struct(F.coalesce(last_stage_time(), "signup_date").alias("at"), F.lit(False).alias("asks")),
+        F.struct(F.col("purchase_at").alias("at"), F.lit(True).alias("asks")),
     )
-    asked = bought.select("customer_id", F.to_date("at").alias("day")).distinct()
-    earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = asked.join(days, ["customer_id", "day"], "full").select("customer_id", "day", *(F.last(c, ignorenulls=True).over(earlier).alias(f"before_{c}") for c in ATTRIBUTE_COLUMNS))
+    rows = _known(events).select("customer_id", "event_seq", "final_price", *ATTRIBUTE_COLUMNS, F.inline(roles)).withColumn("day", F.to_date("at"))
+    rows = rows.withColumns({c: F.when(~F.col("asks"), F.col(c)) for c in ATTRIBUTE_COLUMNS}).where(F.col("at").isNotNull() & (F.col("asks") | F.coalesce(*ATTRIBUTE_COLUMNS).isNotNull()))
 
-    rows = values.withColumn("asks", F.lit(False)).unionByName(bought.withColumn("asks", F.lit(True)), allowMissingColumns=True).withColumn("day", F.to_date("at"))
-    so_far = Window.partitionBy("customer_id", "day").orderBy("at", "asks", "event_seq").rowsBetween(Window.unboundedPreceding, 0)
-    latest = rows.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in ATTRIBUTE_COLUMNS}).where("asks")
-    return latest.join(carried, ["customer_id", "day"]).select(
+    in_order = Window.partitionBy("customer_id", "day").orderBy("at", "asks", "event_seq")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    known = {c: F.last(c, ignorenulls=True).over(so_far) for c in ATTRIBUTE_COLUMNS}
+    latest = rows.withColumns({**known, "asked": F.max("asks").over(so_far), "ends_day": F.lead("asks").over(in_order).isNull()})
+    latest = materialize(latest.where("asks OR ends_day"))
+
+    earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"before_{c}": F.last(c, ignorenulls=True).over(earlier) for c in ATTRIBUTE_COLUMNS}
+    carried = latest.where("ends_day").withColumns(before).where("asked").select("customer_id", "day", *before)
+    return latest.where("asks").join(carried, ["customer_id", "day"]).select(
         "event_seq", "customer_id", F.col("at").alias("purchase_at"), "final_price", *(F.coalesce(c, f"before_{c}").alias(c) for c in ATTRIBUTE_COLUMNS)
     )

@@ -77,3 +77,24 @@ def test_attributes_in_force(history):
     )
     found = paths.purchase_attributes_as_of(events).select("event_seq", "final_price", "sales_rep", "acquisition", "country").orderBy("event_seq")
     assert list(map(tuple, found.collect())) == [(2, 1.0, "Cem", "Paid", "KE"), (5, 2.0, "Dee", "Paid", "US"), (6, None, None, None, None)]
+
+
+def test_attributes_in_force_of_odd_events(history):
+    events = history(
+        event(1, purchase_at="2024-01-05 10:00:00", product_view_at="2024-01-05 11:00:00", sales_rep="Ann"),  # its own time is later
+        event(1, event_seq=7, purchase_at="2024-01-06 10:00:00", sales_rep="Bob"), event(1, event_seq=7, purchase_at="2024-01-06 10:00:00", sales_rep="Bob"),
+        event(1, sales_rep="Cem", country="KE"),  # no time: supplies nothing
+        event(None, purchase_at="2024-01-07 10:00:00", sales_rep="Dee"),
+        event(2, signup_date="2024-01-07 10:00:00", country=""), event(2, purchase_at="2024-01-07 10:00:00"),
+    )
+    found = paths.purchase_attributes_as_of(events).select("event_seq", "sales_rep", "country").orderBy("event_seq")
+    assert list(map(tuple, found.collect())) == [(0, None, None), (6, None, ""), (7, "Bob", None), (7, "Bob", None)]
+    assert paths.purchase_attributes_as_of(history()).collect() == []
+
+
+def test_attributes_in_force_read_events_once(spark, history, tmp_path, capsys):
+    history(event(1, purchase_at="2024-01-05 10:00:00", sales_rep="Ann")).write.parquet(f"{tmp_path}/events")
+    found = paths.purchase_attributes_as_of(spark.read.parquet(f"{tmp_path}/events"))
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan") <= 1
+    assert [r["sales_rep"] for r in found.collect()] == ["Ann"]
