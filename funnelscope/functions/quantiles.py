request_report_book: shuffle only the values near wanted quantiles

Symptom: The query shuffled more than six times the bytes of the event table it reads, mostly for medians, trim bounds and quartiles.
Evidence: Each quantile counted all distinct hours of every saved filter and shuffled these counts two or three times; purchasers were shuffled again by saved filter to join one row of bounds for each filter.
Fix: Quantiles first count values per whole hour, then shuffle only values in the hours that hold a wanted rank. The few rows of ranks and bounds for each report group are broadcast; their number follows the saved filters, reps or channels, not the events.
Effect: at 1 GB of input CPU 1180 -> 969 s, shuffle 4.05 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 4182 -> 3815 s, shuffle 23.38 -> 13.87 GB, spill 0.60 -> 0.60 GB, read 4.77 -> 4.77 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 2081 -> 872 MB; with hot keys, at 1 GB of input CPU 1210 -> 1040 s, shuffle 4.05 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -1,10 +1,10 @@
 """Exact quantiles without holding a whole group in one task.
 
 Spark's ``percentile`` keeps every distinct value of a group in one task. Here
-equal values are counted first, and the line of values is cut at whole numbers.
-The counts of these parts tell in which of them a wanted rank lies, and only
-there are single values put in order. It is one lazy plan for groups of every
-size; Spark shuffles the counts once and reads them twice.
+the line of values is cut at whole numbers, and the values in each part are counted.
+These counts tell in which parts a wanted rank lies, and only the values there are
+shuffled and put in order. It is one lazy plan for groups of every size; it reads its
+input twice.
 """
 
 from __future__ import annotations
@@ -33,14 +33,14 @@ def exact_quantiles(df: DataFrame, value: str, qs, by=(), prefix: str = "q") ->
     Null values are skipped, and groups without values are absent; without
     ``by`` there is always one row, with ``n`` = 0 and null quantiles where there
     are no values. Suited to values that spread over many whole numbers, such as
-    hours: what lies between two of them is put in order by one task.
+    hours: what lies between two of them is put in order by one task. Groups are those
+    of a report, such as sales reps: every task gets the places of their wanted ranks.
     """
     by = [by] if isinstance(by, str) else list(by)
     x, n, part = F.col("_x"), F.col("_n"), F.floor("_x")
     values = df.select(*by, F.col(value).cast("double").alias("_x")).where(x.isNotNull())
-    counts = values.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_count"))
 
-    parts = counts.groupBy(*by, part.alias("_part")).agg(F.sum("_count").alias("_held"))
+    parts = values.groupBy(*by, part.alias("_part")).agg(F.count(F.lit(1)).alias("_held"))
     group = Window.partitionBy(*by)
     parts = parts.select(
         *(F.col(c).alias(f"_of_{c}") for c in by),
@@ -56,7 +56,8 @@ def exact_quantiles(df: DataFrame, value: str, qs, by=(), prefix: str = "q") ->
     for c in by:
         same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
     within = Window.partitionBy(*by, "_part").orderBy("_x")
-    placed = counts.join(wanted, same).withColumn("_last", F.col("_before") + F.sum("_count").over(within))
+    counts = values.join(F.broadcast(wanted), same).groupBy(*by, "_part", "_before", "_n", "_x").agg(F.count(F.lit(1)).alias("_count"))
+    placed = counts.withColumn("_last", F.col("_before") + F.sum("_count").over(within))
     at = lambda k: F.max(F.when((k < F.col("_last")) & (k >= F.col("_last") - F.col("_count")), x))
     found = placed.groupBy(*by).agg(
         F.coalesce(F.max(n), F.lit(0)).alias("_total"), *(at(k).alias(f"_at{i}") for i, k in enumerate(ranks))

@@ -42,7 +42,7 @@ def velocity_long(buyers: DataFrame, keep=("customer_id",)) -> DataFrame:
 
 def _attached(rows: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
     """Rows with the statistics of their group, or of the whole table."""
-    return rows.join(stats, by) if by else rows.crossJoin(F.broadcast(stats))
+    return rows.join(F.broadcast(stats), by) if by else rows.crossJoin(F.broadcast(stats))
 
 
 def velocity_trim(buyers: DataFrame, lo: float = 0.05, hi: float = 0.95, by=()) -> DataFrame:
@@ -74,7 +74,7 @@ def velocity_box_stats(buyers: DataFrame, by=()) -> DataFrame:
     high_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
     h = F.col("hours")
     return (
-        trimmed.join(quart, keys)
+        _attached(trimmed, quart, keys)
         .groupBy(*keys, "n", "q1", "median", "q3", "iqr")
         .agg(
             F.min(F.when(h >= low_fence, h)).alias("lower_whisker"),

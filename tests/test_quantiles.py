@@ -47,6 +47,14 @@ def test_building_runs_no_job(spark):
     assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("building")) == []
 
 
+def test_only_values_near_wanted_ranks_are_shuffled(spark, capsys):
+    quantiles.exact_quantiles(_values(spark), "x", [0.5], "g").explain()
+    before, shuffled, below = capsys.readouterr().out.partition("hashpartitioning(g#")
+    while shuffled and "_x#" not in below.partition(")")[0]:
+        before, shuffled, below = below.partition("hashpartitioning(g#")
+    assert shuffled and "BroadcastHashJoin" in below
+
+
 def test_ungrouped_and_empty(spark):
     df = _values(spark)
     one = quantiles.exact_quantiles(df.where("g = 0"), "x", [0.5]).first()
