op5_pii_surrogates, pipeline: try titles only at their first letters

Symptom: Replacing personal data took over 1200 s of task time a GB, nearly all of it CPU.
Evidence: On sample documents the quick look for anything to replace took 7.7 s, 0.6 s without titles: some forty titles were tried at every letter of a text.
Fix: A look at the letter comes first, and titles are tried only where one of their first letters stands. What is found stays the same.
Effect: at 0.6 GB of input CPU 676 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5294 -> 3551 s, shuffle 0.02 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 18.13 GB, longest task 92 -> 28 s, peak JVM execution memory of a task 78 -> 118 MB; with hot keys, at 0.6 GB of input CPU 342 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -30,7 +30,9 @@ TITLES = {
     "m": "Mr|Sir|Herr|Monsieur|Señor|Господин|Κύριος",
     "n": "Dr|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Profesor|Mx|Rev|Reverend|Доктор|Профессор|Δρ",
 }
-_ONE_TITLE = rf"(?:{'|'.join(TITLES.values())})(?!\p{{L}})\.?"
+#: The letters that titles begin with. Only where one stands are the titles tried, not at every place of a text.
+INITIALS = "".join(sorted({title[0] for titles in TITLES.values() for title in titles.split("|")}))
+_ONE_TITLE = rf"(?=[{INITIALS}])(?:{'|'.join(TITLES.values())})(?!\p{{L}})\.?"
 #: One title or several, as in Frau Prof. Dr.
 _TITLE = rf"{_ONE_TITLE}(?: {_ONE_TITLE})*"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"

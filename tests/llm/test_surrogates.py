@@ -62,6 +62,16 @@ def test_names_are_replaced_without_their_title_too(spark):
     assert inner[1] == 2 and "McDonald" not in inner[0]
 
 
+def test_titles_are_tried_only_at_their_first_letters(spark):
+    titles = [title for group in surrogates.TITLES.values() for title in group.split("|")]
+    assert set(surrogates.INITIALS) == {title[0] for title in titles}
+    assert surrogates.HINT.count(f"(?=[{surrogates.INITIALS}])") == 1
+    result = replaced(spark, [f"so {title} Drake said" for title in titles] + ["so mr Drake said", "M Drake", "", None])
+    for title, (text, n) in zip(titles, result):
+        assert n == 1 and text.startswith(f"so {title} ") and text.endswith(" said") and "Drake" not in text
+    assert result[len(titles) :] == [("so mr Drake said", 0), ("M Drake", 0), ("", 0), (None, 0)]
+
+
 def test_phone_numbers_of_many_forms(spark):
     phones = ["06 12 34 56 78", "0171 1234567", "020 7946 0958", "555 123 4567", "+33 6 12 34 56 78", "0151 12345678", "0171/1234567", "06.12.34.56.78", "0612345678",
               "(020) 7946 0958", "(0171) 1234567", "+44 20 7946 0958", "+49 (0) 171 1234567", "+491711234567", "03-1234-5678", "555-123-4567"]
